@@ -102,3 +102,32 @@ def drop_empty_tokens(tokens: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for text that is empty or only whitespace."""
     return _col(c).rlike(r"^\s*\z")
+
+
+# The same cleaning and tokenizing rules in DuckDB SQL, used by the reference SQL
+# that tests compare the jobs with.  Whitespace is spelled out as Java's \s.
+SQL_WHITESPACE = r"[ \t\n\x0B\f\r]"
+
+
+def sql_clean(expr: str) -> str:
+    """DuckDB expression for ``clean_text``."""
+    newlines = rf"regexp_replace({expr}, '[\r\n]+', ' ', 'g')"
+    urls = rf"regexp_replace({newlines}, 'https?://[^ \t\n\x0B\f\r]+', '', 'g')"
+    return rf"regexp_replace({urls}, '[^a-zA-Z0-9 \t\n\x0B\f\r'']', '', 'g')"
+
+
+def sql_tokenize(expr: str) -> str:
+    """DuckDB expression for ``tokenize``."""
+    return (
+        f"(CASE WHEN {expr} = '' THEN [''] "
+        f"WHEN regexp_full_match({expr}, '{SQL_WHITESPACE}*') THEN []::VARCHAR[] "
+        f"ELSE string_split_regex(lower(regexp_replace({expr}, '{SQL_WHITESPACE}+$', '')), '{SQL_WHITESPACE}') END)"
+    )
+
+
+SQL_STOP_WORDS = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+
+def sql_remove_stop_words(expr: str) -> str:
+    """DuckDB expression for ``remove_stop_words``."""
+    return f"list_filter({expr}, lambda t: NOT list_contains({SQL_STOP_WORDS}, lower(t)))"

@@ -129,3 +129,24 @@ def indexed_accuracy(conf: DataFrame) -> DataFrame:
             / F.sum("n")
         ).alias("indexed_accuracy")
     )
+
+
+def accuracies(conf: DataFrame) -> DataFrame:
+    """Row count, label accuracy and frequency-rank accuracy in one row."""
+    truth_rank = frequency_ranks(
+        conf.groupBy("truth").agg(F.sum("n").alias("cnt")), "truth", "cnt"
+    ).select("truth", F.col("index").alias("truth_index"))
+    pred_rank = frequency_ranks(
+        conf.groupBy("pred").agg(F.sum("n").alias("cnt")), "pred", "cnt"
+    ).select("pred", F.col("index").alias("pred_index"))
+    ranked = conf.join(truth_rank, "truth").join(pred_rank, "pred")
+    total = F.sum("n")
+    return ranked.agg(
+        F.coalesce(total, F.lit(0)).cast("bigint").alias("n"),
+        (F.sum(F.when(F.col("truth") == F.col("pred"), F.col("n")).otherwise(0)) / total).alias(
+            "label_accuracy"
+        ),
+        (F.sum(F.when(F.col("truth_index") == F.col("pred_index"), F.col("n")).otherwise(0)) / total).alias(
+            "indexed_accuracy"
+        ),
+    )

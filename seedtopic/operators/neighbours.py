@@ -10,8 +10,12 @@ are handled in chunks, so a long seed list costs more passes, not more memory.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,3 +127,63 @@ def seed_similarity(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def cosine_to(vec: Sequence[float]) -> Column:
     return vx.cosine("vector", vx.literal_vector(vec))
+
+
+def approximate_nearest_words(
+    vectors: DataFrame,
+    seeds: DataFrame,
+    k: int = 50,
+    candidates_per_neighbour: int = 8,
+    seed: int = 42,
+) -> DataFrame:
+    """Near neighbours of each seed through an inverted-file index.
+
+    The non-zero word vectors are grouped by k-means with cosine distance
+    (about sqrt(n) clusters).  A seed is compared with the cluster centres and
+    then only with the words of its closest clusters, taken in order until they
+    hold ``candidates_per_neighbour * k`` words; the candidates are reached by an
+    equi-join on the cluster id.  Similarities of the returned pairs are exact.
+    Zero vectors (similarity 0 to everything) join the candidates of every seed
+    only when the probed clusters hold fewer than ``k`` words.
+    """
+    found = seed_vectors(seeds, vectors)
+    spark = vectors.sparkSession
+    base = vectors.select("word", vx.as_double("vector").alias("_v")).withColumn("_n", vx.norm("_v"))
+    nonzero = base.where(F.col("_n") > 0).withColumn("_f", array_to_vector("_v"))
+    n_words = nonzero.count()
+    if not found or n_words == 0:
+        return spark.createDataFrame([], "topic string, seed_word string, rank int, word string, similarity double")
+    n_clusters = max(1, min(n_words, int(math.ceil(math.sqrt(n_words)))))
+    km = KMeans(k=n_clusters, seed=seed, distanceMeasure="cosine", featuresCol="_f", predictionCol="cluster", maxIter=20)
+    model = km.fit(nonzero)
+    centres = [c.tolist() for c in model.clusterCenters()]
+    sizes = model.summary.clusterSizes
+    assigned = model.transform(nonzero).select("word", "_v", "_n", "cluster")
+
+    budget = candidates_per_neighbour * k
+    probes = []
+    for topic, seed_word, vec in found:
+        sn = _norm(vec)
+        scored = []
+        for ci, c in enumerate(centres):
+            cn = _norm(c)
+            dotp = sum(a * b for a, b in zip(vec, c))
+            scored.append((dotp / (sn * cn) if sn and cn else 0.0, ci))
+        scored.sort(key=lambda t: (-t[0], t[1]))
+        total = 0
+        for _, ci in scored:
+            probes.append((topic, seed_word, ci))
+            total += sizes[ci]
+            if total >= budget:
+                break
+    probe_df = spark.createDataFrame(probes, "topic string, seed_word string, cluster int")
+    candidates = assigned.join(F.broadcast(probe_df), "cluster").where(F.col("word") != F.col("seed_word"))
+    seed_lookup = spark.createDataFrame(
+        [(t, s, v, _norm(v)) for t, s, v in found], "topic string, seed_word string, sv array<double>, sn double"
+    )
+    with_seed = candidates.join(F.broadcast(seed_lookup), ["topic", "seed_word"])
+    sim = F.when((F.col("_n") == 0) | (F.col("sn") == 0), F.lit(0.0)).otherwise(
+        vx.dot("_v", "sv") / (F.col("_n") * F.col("sn"))
+    )
+    scored = with_seed.select("topic", "seed_word", "word", sim.alias("similarity"))
+    return top_k_per_seed(scored, k)

@@ -1,0 +1,67 @@
+"""Approximate summaries computed in one pass over the data.
+
+* Distinct counts use HyperLogLog++ (``approx_count_distinct``).
+* Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``).
+* Frequent items use a mergeable per-partition summary: each partition keeps
+  the exact counts of its ``capacity`` most frequent values plus a bound, the
+  largest count it dropped (at most ``N_i / (capacity + 1)``).  Merging adds
+  counts and, for a value a partition dropped, that partition's bound, so an
+  estimate never undercounts and overcounts by less than ``N / capacity``.
+  Only the summaries are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, n long, bound long, is_bound boolean"
+
+
+def _summarize(col: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        for pdf in batches:
+            vc = pdf[col].value_counts(dropna=True)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        counts = counts.astype("int64").sort_values(ascending=False, kind="mergesort")
+        kept = counts.iloc[:capacity]
+        bound = int(counts.iloc[capacity]) if len(counts) > capacity else 0
+        out = pd.DataFrame(
+            {"item": kept.index.astype(str), "n": kept.values, "bound": bound, "is_bound": False}
+        )
+        marker = pd.DataFrame({"item": [None], "n": [0], "bound": [bound], "is_bound": [True]})
+        yield pd.concat([out, marker], ignore_index=True)
+
+    return run
+
+
+def frequent_items(df: DataFrame, col: str, capacity: int = 1000) -> DataFrame:
+    """``(item, est_n)`` upper-bound estimates for every item some partition kept.
+
+    ``c(item) <= est_n < c(item) + N / capacity`` for ``N`` non-null values.  The
+    merged summaries are checkpointed (they are small), so the total bound is
+    read once without running the data pass again.
+    """
+    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
+        _summarize(col, capacity), SUMMARY_SCHEMA
+    )
+    per_item = (
+        summaries.groupBy("item", "is_bound")
+        .agg(F.sum(F.col("n") - F.col("bound")).alias("excess"), F.sum("bound").alias("bounds"))
+        .checkpoint()
+    )
+    total_bound = per_item.where(F.col("is_bound")).agg(F.coalesce(F.sum("bounds"), F.lit(0))).first()[0]
+    items = per_item.where(~F.col("is_bound"))
+    return items.select("item", (F.col("excess") + F.lit(int(total_bound))).cast("bigint").alias("est_n"))
+
+
+def top_frequent(df: DataFrame, col: str, k: int = 100, capacity: int = 1000) -> DataFrame:
+    """The ``k`` items with the largest estimates (ties by item)."""
+    est = frequent_items(df, col, capacity)
+    return est.orderBy(F.col("est_n").desc(), F.col("item")).limit(k)

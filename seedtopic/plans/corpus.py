@@ -171,3 +171,88 @@ def comment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_snapshots") - F.col("n_comments")).alias("n_later_snapshots"),
         "n_with_url",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_USABLE = "body IS NOT NULL AND body NOT IN ('[deleted]', '[removed]')"
+_TOPIC_COMMUNITY = "subreddit IN ('Music', 'gaming', 'politics', 'programming', 'science')"
+_TRAINING_TOKENS = (
+    f"SELECT comment_id, retrieved_on, {tx.sql_remove_stop_words(tx.sql_tokenize(tx.sql_clean('body')))} "
+    f"AS filtered_tokens FROM forum_comments WHERE {_USABLE}"
+)
+_SCORING_TEXT = (
+    f"SELECT comment_id, retrieved_on, {tx.sql_clean('body')} AS clean_body, lower(subreddit) AS topic "
+    f"FROM forum_comments WHERE {_USABLE} AND {_TOPIC_COMMUNITY}"
+)
+
+USABLE_COMMENTS_SQL = f"SELECT comment_id, retrieved_on, body FROM forum_comments WHERE {_USABLE}"
+TOPIC_COMMUNITY_COMMENTS_SQL = (
+    f"SELECT comment_id, retrieved_on, subreddit FROM forum_comments WHERE {_TOPIC_COMMUNITY}"
+)
+COLLAPSED_NEWLINES_SQL = (
+    r"SELECT comment_id, retrieved_on, regexp_replace(body, '[\r\n]+', ' ', 'g') AS body_out FROM forum_comments"
+)
+URLS_STRIPPED_SQL = (
+    r"SELECT comment_id, retrieved_on, regexp_replace(body, 'https?://[^ \t\n\x0B\f\r]+', '', 'g') AS body_out "
+    "FROM forum_comments"
+)
+SYMBOLS_STRIPPED_SQL = (
+    r"SELECT comment_id, retrieved_on, regexp_replace(body, '[^a-zA-Z0-9 \t\n\x0B\f\r'']', '', 'g') AS body_out "
+    "FROM forum_comments"
+)
+CLEAN_TEXT_SQL = (
+    f"SELECT comment_id, retrieved_on, {tx.sql_clean('body')} AS clean_body FROM forum_comments WHERE {_USABLE}"
+)
+SCORING_CORPUS_SQL = _SCORING_TEXT
+COMMENT_TOKENS_SQL = (
+    f"SELECT comment_id, retrieved_on, {tx.sql_tokenize(tx.sql_clean('body'))} AS tokens "
+    f"FROM forum_comments WHERE {_USABLE}"
+)
+TRAINING_TOKENS_SQL = _TRAINING_TOKENS
+STOP_WORDS_REMOVED_SQL = (
+    f"SELECT comment_id, retrieved_on, topic, tokens, {tx.sql_remove_stop_words('tokens')} AS kept_tokens "
+    f"FROM (SELECT comment_id, retrieved_on, topic, {tx.sql_tokenize('clean_body')} AS tokens "
+    f"FROM ({_SCORING_TEXT}))"
+)
+TOKEN_OCCURRENCES_SQL = (
+    "SELECT comment_id, retrieved_on, CAST(generate_subscripts(filtered_tokens, 1) - 1 AS INTEGER) AS position, "
+    f"unnest(filtered_tokens) AS token FROM ({_TRAINING_TOKENS})"
+)
+TRAINING_TOKEN_COUNT_SQL = (
+    f"SELECT CAST(coalesce(sum(len(filtered_tokens)), 0) AS BIGINT) AS n_tokens FROM ({_TRAINING_TOKENS})"
+)
+CORPUS_SHAPE_SQL = (
+    f"SELECT count(*) AS n_rows, CAST(2 AS BIGINT) AS n_columns FROM forum_comments WHERE {_USABLE}"
+)
+COMMENTS_PER_TOPIC_SQL = f"SELECT topic, count(*) AS n_comments FROM ({_SCORING_TEXT}) GROUP BY topic"
+TRAINING_VOCABULARY_SQL = (
+    f"SELECT word, count(*) AS n FROM (SELECT unnest(filtered_tokens) AS word FROM ({_TRAINING_TOKENS})) "
+    "GROUP BY word HAVING count(*) >= 5"
+)
+TRAINING_SENTENCES_SQL = (
+    "SELECT comment_id, retrieved_on, CAST(chunk_no AS INTEGER) AS chunk_no, "
+    "filtered_tokens[chunk_no * 1000 + 1 : chunk_no * 1000 + 1000] AS tokens "
+    f"FROM ({_TRAINING_TOKENS}) t, "
+    "LATERAL (SELECT unnest(range(0, CAST(ceil(len(t.filtered_tokens) / 1000.0) AS BIGINT))) AS chunk_no) c"
+)
+TOP_TOKENS_PER_TOPIC_SQL = (
+    "SELECT topic, CAST(rank AS INTEGER) AS rank, token, n FROM ("
+    "SELECT topic, token, n, row_number() OVER (PARTITION BY topic ORDER BY n DESC, token) AS rank FROM ("
+    "SELECT topic, token, count(*) AS n FROM ("
+    f"SELECT topic, unnest({tx.sql_remove_stop_words(tx.sql_tokenize('clean_body'))}) AS token "
+    f"FROM ({_SCORING_TEXT})) WHERE token <> '' GROUP BY topic, token)) WHERE rank <= 20"
+)
+QUALITY_REPORT_SQL = (
+    "SELECT count(*) AS n_rows, "
+    "count(*) FILTER (WHERE body IS NULL) AS n_null_body, "
+    "count(*) FILTER (WHERE body = '[deleted]') AS n_deleted, "
+    "count(*) FILTER (WHERE body = '[removed]') AS n_removed, "
+    "count(*) FILTER (WHERE body NOT IN ('[deleted]', '[removed]') "
+    "AND trim(body, ' ') IN ('[deleted]', '[removed]')) AS n_marker_variants, "
+    f"count(*) FILTER (WHERE {_USABLE} AND regexp_full_match({tx.sql_clean('body')}, "
+    f"'{tx.SQL_WHITESPACE}*')) AS n_blank_after_cleaning, "
+    "count(*) - count(DISTINCT (comment_id, retrieved_on)) AS n_exact_repeats, "
+    "count(DISTINCT (comment_id, retrieved_on)) - count(DISTINCT comment_id) AS n_later_snapshots, "
+    "count(*) FILTER (WHERE body LIKE '%http://%' OR body LIKE '%https://%') AS n_with_url "
+    "FROM forum_comments"
+)

@@ -69,3 +69,53 @@ def annotator_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_comment.select(
         "comment_id", "n_judgments", F.size("topics").cast("bigint").alias("n_topics"), "topics"
     ).where(F.col("n_topics") >= 2)
+
+
+# Reference SQL (DuckDB).
+_PAIRS = (
+    "WITH pairs AS (SELECT j.topic AS truth, CASE WHEN c.subreddit IN "
+    "('Music', 'gaming', 'politics', 'programming', 'science') THEN lower(c.subreddit) ELSE 'other' END AS pred "
+    "FROM topic_judgments j JOIN (SELECT comment_id, any_value(subreddit) AS subreddit FROM forum_comments "
+    "GROUP BY comment_id) c USING (comment_id) WHERE j.topic IS NOT NULL)"
+)
+_CLASSES = (
+    ", tot AS (SELECT count(*) AS big_n FROM pairs), "
+    "t AS (SELECT truth AS c, count(*) AS n FROM pairs GROUP BY 1), "
+    "p AS (SELECT pred AS c, count(*) AS m FROM pairs GROUP BY 1), "
+    "hit AS (SELECT truth AS c, count(*) AS tp FROM pairs WHERE truth = pred GROUP BY 1)"
+)
+JUDGMENT_CONFUSION_SQL = f"{_PAIRS} SELECT truth, pred, count(*) AS n FROM pairs GROUP BY truth, pred"
+JUDGMENT_WEIGHTED_METRICS_SQL = (
+    f"{_PAIRS}{_CLASSES}, cls AS (SELECT t.c, t.n, coalesce(p.m, 0) AS m, coalesce(hit.tp, 0) AS tp "
+    "FROM t LEFT JOIN p USING (c) LEFT JOIN hit USING (c)) "
+    "SELECT sum(tp) / any_value(big_n) AS accuracy, "
+    "CASE WHEN count(*) <= 1 THEN 'nan'::DOUBLE ELSE sum(n / big_n * (m - tp) / (big_n - n)) END "
+    "AS weighted_false_positive_rate, "
+    "sum(n / big_n * tp / n) AS weighted_true_positive_rate, "
+    "sum(n / big_n * 2 * tp / (n + m)) AS weighted_f_measure, "
+    "sum(CASE WHEN m > 0 THEN n / big_n * tp / m ELSE 0 END) AS weighted_precision, "
+    "sum(n / big_n * tp / n) AS weighted_recall FROM cls, tot"
+)
+JUDGMENT_LABEL_ACCURACY_SQL = (
+    f"{_PAIRS} SELECT count(*) AS n, avg(CASE WHEN truth = pred THEN 1.0 ELSE 0.0 END)::DOUBLE "
+    "AS label_accuracy FROM pairs"
+)
+JUDGMENT_INDEXED_ACCURACY_SQL = (
+    f"{_PAIRS}, tr AS (SELECT truth, row_number() OVER (ORDER BY count(*) DESC, truth) AS ti FROM pairs "
+    "GROUP BY truth), pr AS (SELECT pred, row_number() OVER (ORDER BY count(*) DESC, pred) AS pi FROM pairs "
+    "GROUP BY pred) SELECT avg(CASE WHEN ti = pi THEN 1.0 ELSE 0.0 END)::DOUBLE AS indexed_accuracy "
+    "FROM pairs JOIN tr USING (truth) JOIN pr USING (pred)"
+)
+PER_TOPIC_AGREEMENT_SQL = (
+    f"{_PAIRS}{_CLASSES}, labels AS (SELECT c FROM t UNION SELECT c FROM p) "
+    "SELECT labels.c AS topic, coalesce(t.n, 0) AS n_true, coalesce(p.m, 0) AS n_pred, "
+    "coalesce(hit.tp, 0) AS tp, CASE WHEN coalesce(p.m, 0) > 0 THEN coalesce(hit.tp, 0) / p.m END AS precision, "
+    "CASE WHEN coalesce(t.n, 0) > 0 THEN coalesce(hit.tp, 0) / t.n END AS recall, "
+    "2 * coalesce(hit.tp, 0) / (coalesce(t.n, 0) + coalesce(p.m, 0)) AS f1 "
+    "FROM labels LEFT JOIN t USING (c) LEFT JOIN p USING (c) LEFT JOIN hit USING (c)"
+)
+ANNOTATOR_DISAGREEMENT_SQL = (
+    "SELECT comment_id, count(*) AS n_judgments, count(DISTINCT topic) AS n_topics, "
+    "list_sort(list_distinct(list(topic))) AS topics FROM topic_judgments WHERE topic IS NOT NULL "
+    "GROUP BY comment_id HAVING count(DISTINCT topic) >= 2"
+)

@@ -56,3 +56,39 @@ def decode_predicted_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = lb.dictionary_labels(topic_label_dictionary(spark, data_dir))
     scored = score_with_centroids(spark, data_dir)
     return scored.select(*KEYS, "topic", lb.decode(F.col("predicted_index"), labels).alias("predicted_topic"))
+
+
+# Reference SQL (DuckDB).
+LABEL_DICTIONARY_SQL = (
+    "SELECT label, CAST(row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS DOUBLE) AS label_index, "
+    f"count(*) AS n FROM ({vj.SEED_KEYWORDS_SQL}) GROUP BY label"
+)
+INDEXED_KEYWORDS_SQL = (
+    f"SELECT k.word, k.label, d.label_index FROM ({vj.SEED_KEYWORDS_SQL}) k "
+    f"JOIN ({LABEL_DICTIONARY_SQL}) d USING (label)"
+)
+_CENTROID_SCORES = (
+    f"WITH kw AS ({INDEXED_KEYWORDS_SQL}), "
+    "kwf AS (SELECT kw.label_index, coalesce(w.vector::DOUBLE[], list_transform(range(50), lambda i: 0.0)) AS f "
+    "FROM kw LEFT JOIN word_vectors w ON w.word = lower(kw.word)), "
+    "cent AS (SELECT label_index, list(v ORDER BY i) AS c FROM (SELECT label_index, i, avg(f[i + 1]) AS v "
+    "FROM kwf, range(50) r(i) GROUP BY label_index, i) GROUP BY label_index), "
+    f"tok AS (SELECT row_number() OVER () AS rid, * FROM ({vj._SCORING_TOKENS})), "
+    "ex AS (SELECT rid, unnest(tokens) AS t FROM tok), "
+    "sums AS (SELECT ex.rid, r.i, sum(w.vector[r.i + 1]::DOUBLE) AS s FROM ex JOIN word_vectors w ON w.word = ex.t, "
+    "range(50) r(i) GROUP BY ex.rid, r.i), "
+    "marg AS (SELECT tok.rid, cent.label_index, coalesce(sum(sums.s / len(tok.tokens) * cent.c[sums.i + 1]), 0.0) AS m "
+    "FROM tok CROSS JOIN cent LEFT JOIN sums ON sums.rid = tok.rid GROUP BY tok.rid, cent.label_index), "
+    "ranked AS (SELECT rid, label_index, m, row_number() OVER (PARTITION BY rid ORDER BY m DESC, label_index) AS r, "
+    "max(m) OVER (PARTITION BY rid) AS mx FROM marg), "
+    "best AS (SELECT rid, any_value(label_index) FILTER (WHERE r = 1) AS predicted_index, "
+    "1.0 / sum(exp(m - mx)) AS probability FROM ranked GROUP BY rid) "
+)
+CENTROID_SCORES_SQL = (
+    f"{_CENTROID_SCORES} SELECT tok.comment_id, tok.retrieved_on, tok.topic, best.predicted_index, best.probability "
+    "FROM tok JOIN best USING (rid)"
+)
+DECODED_CENTROID_TOPICS_SQL = (
+    f"{_CENTROID_SCORES}, dict AS ({LABEL_DICTIONARY_SQL}) SELECT tok.comment_id, tok.retrieved_on, tok.topic, "
+    "dict.label AS predicted_topic FROM tok JOIN best USING (rid) JOIN dict ON dict.label_index = best.predicted_index"
+)

@@ -56,3 +56,29 @@ def merge_comment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir = workspace.job_dir(spark, "merged-comments")
     merged = merge_updates_into(spark, dump, updates, table_dir)
     return merged.select(*MERGED_COLUMNS)
+
+
+# Reference SQL (DuckDB).
+CURRENT_COMMENTS_SQL = (
+    "SELECT comment_id, subreddit, author, body, created_utc, retrieved_on, score FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY retrieved_on DESC) AS rn "
+    "FROM forum_comments) WHERE rn = 1"
+)
+DISTINCT_SNAPSHOTS_SQL = "SELECT DISTINCT comment_id, retrieved_on, body, score FROM forum_comments"
+HOURLY_VOLUME_SQL = (
+    "SELECT subreddit, to_timestamp(floor(epoch(created_utc) / 3600) * 3600) AS hour_start, "
+    "count(DISTINCT comment_id) AS n_comments FROM forum_comments GROUP BY ALL"
+)
+
+
+MERGED_COMMENTS_SQL = (
+    "SELECT comment_id, subreddit, author, body, created_utc, retrieved_on, score, source FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY retrieved_on DESC, "
+    "CASE WHEN source = 'feed' THEN 1 ELSE 0 END DESC, arrived_at DESC NULLS LAST, "
+    "feed_file DESC NULLS LAST, line_no DESC NULLS LAST) AS rn FROM ("
+    "SELECT comment_id, subreddit, author, body, created_utc, retrieved_on, score, 'dump' AS source, "
+    "NULL::TIMESTAMPTZ AS arrived_at, NULL::VARCHAR AS feed_file, NULL::BIGINT AS line_no FROM forum_comments "
+    "UNION ALL SELECT comment_id, subreddit, author, body, created_utc, retrieved_on, score, 'feed' AS source, "
+    f"arrived_at, feed_file, line_no FROM ({feed_jobs.ACCEPTED_FEED_ROWS_SQL}) "
+    "WHERE comment_id IS NOT NULL AND retrieved_on IS NOT NULL)) WHERE rn = 1"
+)

@@ -247,13 +247,7 @@ def evaluate_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label accuracy and the frequency-rank accuracy of the predictions."""
     preds = TopicModels(spark, data_dir).predictions()
     conf = mt.confusion(preds, "true_topic", "predicted_topic")
-    acc = mt.label_accuracy(conf).select(F.col("n").alias("n_comments"), "label_accuracy")
-    return _one_row(acc, mt.indexed_accuracy(conf))
-
-
-def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two one-row results side by side."""
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return mt.accuracies(conf).select(F.col("n").alias("n_comments"), "label_accuracy", "indexed_accuracy")
 
 
 def top_comments_per_topic(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -13,6 +13,7 @@ from seedtopic.functions import vectors as vx
 from seedtopic.operators import corpus as cp
 from seedtopic.operators import embed as em
 from seedtopic.operators import neighbours as nb
+from seedtopic.plans import corpus as corpus_jobs
 from seedtopic.sources import models, tables
 
 DIM = 50
@@ -34,7 +35,7 @@ def validate_word_vectors(spark: SparkSession, data_dir: str, dim: int = DIM) ->
         F.when(F.size(vec) != dim, F.lit("wrong_length")),
         F.when(non_finite, F.lit("non_finite")),
         F.when(F.forall(vec, lambda x: x == 0), F.lit("zero_norm")),
-        F.when(~F.col("word").rlike("^[a-z0-9']+$"), F.lit("unreachable")),
+        F.when(~F.col("word").rlike(r"^[a-z0-9']+\z"), F.lit("unreachable")),
     )
     return v.select("word", F.explode(issues).alias("issue")).where(F.col("issue").isNotNull())
 
@@ -45,8 +46,6 @@ def check_seed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     The training vocabulary is cut down to the seed words with a semi join
     before it is compared, so only seed-sized tables are joined back.
     """
-    from seedtopic.plans.corpus import vocabulary
-
     seeds = tables.topic_seeds(spark, data_dir)
     words = tables.word_vectors(spark, data_dir).select("word")
     seed_words = seeds.select(F.col("seed_word").alias("word")).where(F.col("word").isNotNull()).distinct()
@@ -209,3 +208,78 @@ def zero_vector_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_comments"),
         F.sum(F.when(vx.is_zero("features"), 1).otherwise(0)).cast("bigint").alias("n_zero"),
     )
+
+
+# Reference SQL (DuckDB).  Cosine similarity in double precision; a zero
+# vector's similarity is 0.
+def _sql_norm(v: str) -> str:
+    return f"sqrt(list_sum(list_transform({v}, lambda x: x::DOUBLE * x::DOUBLE)))"
+
+
+def _sql_cosine(a: str, b: str) -> str:
+    return (
+        f"CASE WHEN {_sql_norm(a)} = 0 OR {_sql_norm(b)} = 0 THEN 0.0 ELSE "
+        f"list_dot_product({a}::DOUBLE[], {b}::DOUBLE[]) / ({_sql_norm(a)} * {_sql_norm(b)}) END"
+    )
+
+
+_ACTIVE_SEEDS = (
+    "SELECT s.topic, s.seed_word, w.vector AS sv FROM topic_seeds s JOIN word_vectors w ON w.word = s.seed_word "
+    "WHERE s.active"
+)
+NEAREST_WORDS_SQL = (
+    "SELECT topic, seed_word, CAST(rank AS INTEGER) AS rank, word, similarity FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY topic, seed_word ORDER BY similarity DESC, word) AS rank FROM ("
+    f"SELECT s.topic, s.seed_word, w.word, {_sql_cosine('w.vector', 's.sv')} AS similarity "
+    f"FROM ({_ACTIVE_SEEDS}) s, word_vectors w WHERE w.word <> s.seed_word)) WHERE rank <= 50"
+)
+SEED_KEYWORDS_SQL = f"SELECT word, topic AS label FROM ({NEAREST_WORDS_SQL})"
+KEYWORD_OVERLAP_SQL = (
+    "SELECT word, count(DISTINCT label) AS n_labels, list_sort(list_distinct(list(label))) AS labels "
+    f"FROM ({SEED_KEYWORDS_SQL}) GROUP BY word HAVING count(DISTINCT label) >= 2"
+)
+SEED_SIMILARITY_SQL = (
+    f"SELECT a.topic AS topic_a, b.topic AS topic_b, {_sql_cosine('a.sv', 'b.sv')} AS similarity "
+    f"FROM ({_ACTIVE_SEEDS}) a, ({_ACTIVE_SEEDS}) b "
+    "WHERE a.topic <> b.topic OR a.seed_word <> b.seed_word"
+)
+VECTOR_ISSUES_SQL = (
+    "SELECT word, issue FROM (SELECT word, unnest(["
+    "CASE WHEN len(vector) <> 50 THEN 'wrong_length' END, "
+    "CASE WHEN list_bool_or(list_transform(vector, lambda x: x IS NULL OR isnan(x) OR isinf(x))) "
+    "THEN 'non_finite' END, "
+    "CASE WHEN list_bool_and(list_transform(vector, lambda x: x = 0)) THEN 'zero_norm' END, "
+    "CASE WHEN NOT regexp_full_match(word, '[a-z0-9'']+') THEN 'unreachable' END]) AS issue "
+    "FROM word_vectors) WHERE issue IS NOT NULL"
+)
+WORD_VECTORS_SQL = "SELECT word, vector FROM word_vectors"
+
+
+SEED_VOCABULARY_CHECK_SQL = (
+    "SELECT s.seed_id, s.topic, s.seed_word, s.active, "
+    "coalesce(s.seed_word IN (SELECT word FROM word_vectors), false) AS in_vectors, "
+    f"coalesce(s.seed_word IN (SELECT word FROM ({corpus_jobs.TRAINING_VOCABULARY_SQL})), false) AS in_vocabulary "
+    "FROM topic_seeds s"
+)
+_SCORING_TOKENS = (
+    f"SELECT comment_id, retrieved_on, topic, {tx.sql_tokenize('clean_body')} AS tokens "
+    f"FROM ({corpus_jobs.SCORING_CORPUS_SQL})"
+)
+VOCABULARY_COVERAGE_SQL = (
+    "SELECT comment_id, retrieved_on, topic, n_tokens, n_known, "
+    "CASE WHEN n_tokens > 0 THEN n_known / n_tokens END AS coverage FROM ("
+    "SELECT comment_id, retrieved_on, topic, CAST(len(tokens) AS INTEGER) AS n_tokens, "
+    "CAST(len(list_filter(tokens, lambda t: list_contains(ws, t))) AS INTEGER) AS n_known "
+    f"FROM ({_SCORING_TOKENS}), (SELECT list(word) AS ws FROM word_vectors))"
+)
+UNKNOWN_TOKEN_RATE_SQL = (
+    "SELECT topic, CAST(sum(n_tokens) AS BIGINT) AS n_tokens, CAST(sum(n_tokens - n_known) AS BIGINT) AS n_unknown, "
+    "CASE WHEN sum(n_tokens) > 0 THEN sum(n_tokens - n_known) / sum(n_tokens) END AS unknown_rate "
+    f"FROM ({VOCABULARY_COVERAGE_SQL}) GROUP BY topic"
+)
+ZERO_VECTOR_COMMENTS_SQL = (
+    "SELECT topic, count(*) AS n_comments, "
+    "count(*) FILTER (WHERE len(list_filter(tokens, lambda t: list_contains(nz, t))) = 0) AS n_zero "
+    f"FROM ({_SCORING_TOKENS}), (SELECT list(word) AS nz FROM word_vectors "
+    "WHERE NOT list_bool_and(list_transform(vector, lambda x: x = 0))) GROUP BY topic"
+)
