@@ -38,7 +38,8 @@ ENGLISH_STOP_WORDS = (
     "what's", "when's", "where's", "who's", "why's", "would",
 )
 
-# The cleaning patterns of the training and scoring notebooks' corpus step.
+# Cleaning patterns: runs of line breaks, lower-case http(s) URLs, and the
+# characters kept by the symbol filter.
 NEWLINE_RUN = r"[\r\n]+"
 URL = r"https?://\S+"
 KEPT_CHARACTERS = r"a-zA-Z0-9\s'"

@@ -29,7 +29,7 @@ from seedtopic.operators.labels import decode
 
 log = logging.getLogger(__name__)
 
-# Classifier settings of the training notebook: elastic net with strength 0.3
+# Standard classifier settings: elastic net with strength 0.3
 # and L1 share 0.8 on standardized features, at most 500 iterations.
 MAX_ITER = 500
 REG_PARAM = 0.3

@@ -33,7 +33,12 @@ from seedtopic.sources import models, tables
 
 @dataclass(frozen=True)
 class Settings:
-    """Training and scoring settings; the defaults are the notebooks' own."""
+    """Training and scoring settings.
+
+    The defaults are the standard setup: 50 dimensions, minimum count 5, one
+    pass, window 5, one training partition, seed 42, 50 keywords per seed,
+    empty tokens kept and stop words kept when scoring.
+    """
 
     dim: int = 50
     min_count: int = 5
@@ -48,7 +53,7 @@ class Settings:
     scoring_without_stop_words: bool = False
 
 
-REFERENCE = Settings()
+DEFAULT = Settings()
 WEAK_LABELING = Settings(drop_empty_tokens=True, scoring_without_stop_words=True)
 
 
@@ -67,7 +72,7 @@ def spread(df: DataFrame) -> DataFrame:
 class TopicModels:
     """Artefacts of one training setup over ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = REFERENCE):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
@@ -204,7 +209,7 @@ def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_word_vectors_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-vector training spread over one training partition per core."""
     parts = spark.sparkContext.defaultParallelism
-    m = TopicModels(spark, data_dir, dataclasses.replace(REFERENCE, partitions=parts))
+    m = TopicModels(spark, data_dir, dataclasses.replace(DEFAULT, partitions=parts))
     return models.word_model_vectors(m.train_word_model())
 
 
@@ -273,7 +278,7 @@ def top_comments_per_topic(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def score_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify with stop words removed before averaging (same trained models)."""
     base = TopicModels(spark, data_dir)
-    scoring = TopicModels(spark, data_dir, dataclasses.replace(REFERENCE, scoring_without_stop_words=True))
+    scoring = TopicModels(spark, data_dir, dataclasses.replace(DEFAULT, scoring_without_stop_words=True))
     scoring.word_model = base.word_model
     scoring.classifier = base.classifier
     return scoring.score(spread(scoring.comments())).select(*PREDICTION_COLUMNS)
