@@ -76,7 +76,8 @@ def tokenize(c: Column | str, drop_empty: bool = False) -> Column:
     Same result as ``pyspark.ml.feature.Tokenizer`` but as a native expression:
     leading or doubled whitespace gives empty tokens, trailing whitespace gives
     none, ``''`` gives ``['']`` and whitespace alone gives ``[]``.  Null stays
-    null.  ``drop_empty`` removes the empty tokens.
+    null.  ``drop_empty`` removes the empty tokens.  The text is referenced by
+    several branches, so pass a column rather than a costly expression.
     """
     text = _col(c)
     stripped = F.regexp_replace(text, r"\s+\z", "")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedtopic.functions import text as tx
@@ -55,9 +55,15 @@ def training_tokens(
     keep: Iterable[str] = ("comment_id", "retrieved_on"),
     drop_empty: bool = False,
 ) -> DataFrame:
-    """Token sequences for word-vector training: cleaned, tokenized, stop words removed."""
-    tokens = tx.tokenize(tx.clean_text("body"), drop_empty=drop_empty)
-    return drop_deleted(comments).select(*keep, tx.remove_stop_words(tokens).alias("filtered_tokens"))
+    """Token sequences for word-vector training: cleaned, tokenized, stop words removed.
+
+    The cleaned text is projected first and tokenized from that column, so the
+    cleaning expressions run once per row.
+    """
+    keep = list(keep)
+    cleaned = drop_deleted(comments).select(*keep, tx.clean_text("body").alias("_clean"))
+    tokens = tx.tokenize("_clean", drop_empty=drop_empty)
+    return cleaned.select(*keep, tx.remove_stop_words(tokens).alias("filtered_tokens"))
 
 
 def scoring_tokens(
@@ -68,11 +74,13 @@ def scoring_tokens(
     communities: Iterable[str] = TOPIC_COMMUNITIES,
 ) -> DataFrame:
     """Topic-community comments with ``topic`` and the ``tokens`` that get embedded."""
+    keep = list(keep)
     kept = filter_communities(drop_deleted(comments), communities=communities)
-    tokens = tx.tokenize(tx.clean_text("body"), drop_empty=drop_empty)
+    cleaned = kept.select(*keep, F.lower("subreddit").alias("topic"), tx.clean_text("body").alias("_clean"))
+    tokens = tx.tokenize("_clean", drop_empty=drop_empty)
     if drop_stop_words:
         tokens = tx.remove_stop_words(tokens)
-    return kept.select(*keep, F.lower("subreddit").alias("topic"), tokens.alias("tokens"))
+    return cleaned.select(*keep, "topic", tokens.alias("tokens"))
 
 
 def sentences(df: DataFrame, col: str, max_length: int = 1000, keep: Iterable[str] = ()) -> DataFrame:
@@ -81,13 +89,32 @@ def sentences(df: DataFrame, col: str, max_length: int = 1000, keep: Iterable[st
     ``chunk_no`` numbers the chunks of one array from 0; empty arrays give none.
     """
     n_chunks = F.ceil(F.size(col) / F.lit(max_length)).cast("int")
-    chunked = df.where(F.size(col) > 0).select(
-        *keep,
-        F.col(col).alias("_tokens"),
-        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk_no"),
+    nonempty = df.where(F.size(col) > 0).select(*keep, F.col(col).alias("_tokens"), n_chunks.alias("_n"))
+    chunked = explode_elements(
+        nonempty, F.sequence(F.lit(0), F.col("_n") - 1), "chunk_no", keep=[*keep, "_tokens"]
     )
     return chunked.select(
         *keep,
         "chunk_no",
         F.slice("_tokens", F.col("chunk_no") * max_length + 1, F.lit(max_length)).alias("tokens"),
     )
+
+
+def explode_elements(
+    df: DataFrame,
+    array: Column | str,
+    alias: str,
+    keep: Iterable[str | Column] = (),
+    position: str | None = None,
+) -> DataFrame:
+    """One row per element of an array (no row for an empty or null array).
+
+    Written as ``posexplode_outer`` followed by dropping its placeholder row:
+    the generated code then evaluates the array expression once per input row,
+    where plain ``explode`` of a computed array can evaluate it again for every
+    element, which is quadratic in the length of long comments.
+    """
+    arr = F.col(array) if isinstance(array, str) else array
+    pos = position or "_pos"
+    out = df.select(*keep, F.posexplode_outer(arr).alias(pos, alias)).where(F.col(pos).isNotNull())
+    return out if position else out.drop(pos)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedtopic.functions import vectors as vx
+from seedtopic.operators.corpus import explode_elements
 
 SEED_CHUNK = 64
 
@@ -60,7 +61,7 @@ def _scored(vectors: DataFrame, chunk: list[tuple]) -> DataFrame:
             F.lit(topic).alias("topic"), F.lit(seed_word).alias("seed_word"), sim.alias("similarity")
         )
         entries.append(F.when(F.col("word") != F.lit(seed_word), entry))
-    exploded = base.select("word", F.explode(F.array(*entries)).alias("_e")).where(F.col("_e").isNotNull())
+    exploded = explode_elements(base, F.array(*entries), "_e", keep=["word"]).where(F.col("_e").isNotNull())
     return exploded.select("_e.topic", "_e.seed_word", "word", "_e.similarity")
 
 
@@ -121,7 +122,7 @@ def seed_similarity(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
         )
         other = (F.col("topic_a") != F.lit(topic)) | (F.col("seed_word") != F.lit(seed_word))
         entries.append(F.when(other, F.struct(F.lit(topic).alias("topic_b"), sim.alias("similarity"))))
-    out = rows.select("topic_a", F.explode(F.array(*entries)).alias("_e")).where(F.col("_e").isNotNull())
+    out = explode_elements(rows, F.array(*entries), "_e", keep=["topic_a"]).where(F.col("_e").isNotNull())
     return out.select("topic_a", "_e.topic_b", "_e.similarity")
 
 

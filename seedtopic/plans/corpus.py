@@ -58,16 +58,14 @@ def training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = cp.scoring_text(tables.forum_comments(spark, data_dir))
-    tokens = tx.tokenize("clean_body")
-    return df.select(
-        *KEYS, "topic", tokens.alias("tokens"), tx.remove_stop_words(tokens).alias("kept_tokens")
-    )
+    df = cp.scoring_tokens(tables.forum_comments(spark, data_dir), keep=KEYS)
+    return df.select(*KEYS, "topic", "tokens", tx.remove_stop_words("tokens").alias("kept_tokens"))
 
 
 def token_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     df = cp.training_tokens(tables.forum_comments(spark, data_dir))
-    return df.select(*KEYS, F.posexplode("filtered_tokens").alias("position", "token"))
+    out = cp.explode_elements(df, "filtered_tokens", "token", keep=KEYS, position="position")
+    return out.select(*KEYS, "position", "token")
 
 
 def training_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +88,7 @@ def comments_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(tokens: DataFrame, col: str = "filtered_tokens", min_count: int = 5) -> DataFrame:
     """Tokens occurring at least ``min_count`` times (occurrences, not rows)."""
-    counts = tokens.select(F.explode(col).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = cp.explode_elements(tokens, col, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= min_count)
 
 
@@ -119,7 +117,7 @@ def top_tokens_per_topic(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     """
     df = cp.scoring_tokens(tables.forum_comments(spark, data_dir), keep=(), drop_stop_words=True)
     counts = (
-        df.select("topic", F.explode("tokens").alias("token"))
+        cp.explode_elements(df, "tokens", "token", keep=["topic"])
         .where(F.col("token") != "")
         .groupBy("topic", "token")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -20,7 +20,7 @@ def _training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct training tokens, beside the exact count of
     words frequent enough to be trained."""
-    tokens = _training_tokens(spark, data_dir).select(F.explode("filtered_tokens").alias("token"))
+    tokens = cp.explode_elements(_training_tokens(spark, data_dir), "filtered_tokens", "token")
     estimate = tokens.agg(F.approx_count_distinct("token", rsd).cast("bigint").alias("n_distinct"))
     vocab = (
         tokens.groupBy("token")
@@ -35,7 +35,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
 def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 100, capacity: int = 1000) -> DataFrame:
     """The ``k`` most frequent non-empty training tokens with count estimates that
     exceed the exact counts by less than ``N / capacity``."""
-    tokens = _training_tokens(spark, data_dir).select(F.explode("filtered_tokens").alias("token"))
+    tokens = cp.explode_elements(_training_tokens(spark, data_dir), "filtered_tokens", "token")
     top = sk.top_frequent(tokens.where(F.col("token") != ""), "token", k, capacity)
     return top.select(F.col("item").alias("token"), "est_n")
 

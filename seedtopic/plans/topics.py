@@ -57,18 +57,6 @@ DEFAULT = Settings()
 WEAK_LABELING = Settings(drop_empty_tokens=True, scoring_without_stop_words=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give small inputs at least one partition per core.
-
-    Large inputs already arrive in many splits and are left alone; a tiny table
-    stored as one row group would otherwise be cleaned by one task.
-    """
-    sc = df.sparkSession.sparkContext
-    if df.rdd.getNumPartitions() < sc.defaultParallelism:
-        return df.repartition(sc.defaultParallelism)
-    return df
-
-
 class TopicModels:
     """Artefacts of one training setup over ``data_dir``."""
 
@@ -104,7 +92,7 @@ class TopicModels:
         makes its passes over stored rows instead of recleaning the comments."""
         path = self._path("training_tokens")
         if not self._ready("training_tokens"):
-            tokens = cp.training_tokens(spread(self.comments()), keep=(), drop_empty=self.settings.drop_empty_tokens)
+            tokens = cp.training_tokens(self.comments(), keep=(), drop_empty=self.settings.drop_empty_tokens)
             tokens.write.mode("overwrite").parquet(path)
             self._mark("training_tokens")
         return self.spark.read.parquet(path)
@@ -192,7 +180,7 @@ class TopicModels:
         """The predictions table of the whole dump, written once."""
         path = self._path("predictions")
         if not self._ready("predictions"):
-            self.score(spread(self.comments())).write.mode("overwrite").parquet(path)
+            self.score(self.comments()).write.mode("overwrite").parquet(path)
             self._mark("predictions")
         return self.spark.read.parquet(path)
 
@@ -281,7 +269,7 @@ def score_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring = TopicModels(spark, data_dir, dataclasses.replace(DEFAULT, scoring_without_stop_words=True))
     scoring.word_model = base.word_model
     scoring.classifier = base.classifier
-    return scoring.score(spread(scoring.comments())).select(*PREDICTION_COLUMNS)
+    return scoring.score(scoring.comments()).select(*PREDICTION_COLUMNS)
 
 
 def weak_topic_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +284,7 @@ def weak_topic_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
     m.extract_keywords()
     m.train_classifier()
     path = f"{m.root}/predictions-{uuid.uuid4().hex[:12]}"
-    m.score(spread(m.comments())).write.parquet(path)
+    m.score(m.comments()).write.parquet(path)
     return spark.read.parquet(path).select("comment_id", "true_topic", "predicted_topic")
 
 
@@ -332,7 +320,7 @@ def rescore_changed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     before_dir = workspace.job_dir(spark, "predictions-before")
     before = eligible(sn.current_snapshots(dump))
-    scored_before = m.score(spread(before.withColumn("_h", body_hash)), keep=("comment_id", "_h"))
+    scored_before = m.score(before.withColumn("_h", body_hash), keep=("comment_id", "_h"))
     scored_before.select(
         "comment_id", F.col("_h").alias("body_sha256"), "predicted_topic"
     ).write.parquet(before_dir)

@@ -37,7 +37,8 @@ def validate_word_vectors(spark: SparkSession, data_dir: str, dim: int = DIM) ->
         F.when(F.forall(vec, lambda x: x == 0), F.lit("zero_norm")),
         F.when(~F.col("word").rlike(r"^[a-z0-9']+\z"), F.lit("unreachable")),
     )
-    return v.select("word", F.explode(issues).alias("issue")).where(F.col("issue").isNotNull())
+    found = cp.explode_elements(v, issues, "issue", keep=["word"])
+    return found.where(F.col("issue").isNotNull())
 
 
 def check_seed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def check_seed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     words = tables.word_vectors(spark, data_dir).select("word")
     seed_words = seeds.select(F.col("seed_word").alias("word")).where(F.col("word").isNotNull()).distinct()
     tokens = cp.training_tokens(tables.forum_comments(spark, data_dir), keep=())
-    exploded = tokens.select(F.explode("filtered_tokens").alias("word")).join(seed_words, "word", "left_semi")
+    exploded = cp.explode_elements(tokens, "filtered_tokens", "word").join(seed_words, "word", "left_semi")
     vocab = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 5)
     in_vectors = words.join(seed_words, "word", "left_semi").select("word", F.lit(True).alias("in_vectors"))
     in_vocab = vocab.select("word", F.lit(True).alias("in_vocabulary"))

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from seedtopic.functions import text as tx
 from seedtopic.operators import corpus as cp
 from seedtopic.operators import snapshots as sn
 from seedtopic.sources import feed as fp
@@ -208,9 +207,8 @@ def hourly_volume(typed: DataFrame) -> DataFrame:
 
 def vocabulary_counts(typed: DataFrame) -> DataFrame:
     """Running occurrence count of every non-empty training token."""
-    usable = cp.drop_deleted(typed)
-    tokens = tx.remove_stop_words(tx.tokenize(tx.clean_text("body")))
-    exploded = usable.select(F.explode(tokens).alias("token")).where(F.col("token") != "")
+    tokens = cp.training_tokens(typed, keep=())
+    exploded = cp.explode_elements(tokens, "filtered_tokens", "token").where(F.col("token") != "")
     return exploded.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
