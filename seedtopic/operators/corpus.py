@@ -89,7 +89,9 @@ def sentences(df: DataFrame, col: str, max_length: int = 1000, keep: Iterable[st
     ``chunk_no`` numbers the chunks of one array from 0; empty arrays give none.
     """
     n_chunks = F.ceil(F.size(col) / F.lit(max_length)).cast("int")
-    nonempty = df.where(F.size(col) > 0).select(*keep, F.col(col).alias("_tokens"), n_chunks.alias("_n"))
+    nonempty = computed_once(df).where(F.size(col) > 0).select(
+        *keep, F.col(col).alias("_tokens"), n_chunks.alias("_n")
+    )
     chunked = explode_elements(
         nonempty, F.sequence(F.lit(0), F.col("_n") - 1), "chunk_no", keep=[*keep, "_tokens"]
     )
@@ -100,6 +102,19 @@ def sentences(df: DataFrame, col: str, max_length: int = 1000, keep: Iterable[st
     )
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Keep later filters from re-running the expressions behind ``df``'s columns.
+
+    Catalyst moves a filter below a projection by substituting each projected
+    column with the expression that computes it.  When that expression is costly
+    and the filter refers to it several times (a JSON parse read by a chain of
+    type checks), the filter evaluates it again and again for every row.  A
+    generator is a boundary that filters do not cross, so re-emitting each row
+    through a one-element ``inline`` makes every value computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def explode_elements(
     df: DataFrame,
     array: Column | str,

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedtopic.operators.corpus import computed_once
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
@@ -88,9 +90,12 @@ def rejection_reason(line: Column, obj: Column) -> Column:
 
 
 def parse_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_obj`` (the parsed object or null) and ``reason`` (null if accepted)."""
+    """Add ``_obj`` (the parsed object or null) and ``reason`` (null if accepted).
+
+    The result is fenced so that filters on ``reason`` do not parse lines again.
+    """
     parsed = feed.withColumn("_obj", parse_object(F.col(line_col)))
-    return parsed.withColumn("reason", rejection_reason(F.col(line_col), F.col("_obj")))
+    return computed_once(parsed.withColumn("reason", rejection_reason(F.col(line_col), F.col("_obj"))))
 
 
 def typed_fields(obj: Column) -> list[Column]:
