@@ -64,6 +64,8 @@ class TopicModels:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
+        self._word_model: Word2VecModel | None = None
+        self._classifier: PipelineModel | None = None
         inputs = [tables.table_path(data_dir, "forum_comments"), tables.table_path(data_dir, "topic_seeds")]
         key = workspace.input_signature(spark, inputs)
         self.root = workspace.keyed_dir(spark, "topic-models", key, dataclasses.astuple(settings))
@@ -114,12 +116,17 @@ class TopicModels:
         model = w2v.fit(self.training_tokens())
         models.save_word_model(model, self._path("word_model"))
         self._mark("word_model")
-        return models.load_word_model(self._path("word_model"))
+        self._word_model = models.load_word_model(self._path("word_model"))
+        return self._word_model
 
     def word_model(self) -> Word2VecModel:
-        if self._ready("word_model"):
-            return models.load_word_model(self._path("word_model"))
-        return self.train_word_model()
+        """The stored word model, loaded once per ``TopicModels`` object."""
+        if self._word_model is None:
+            if self._ready("word_model"):
+                self._word_model = models.load_word_model(self._path("word_model"))
+            else:
+                self.train_word_model()
+        return self._word_model
 
     # -- keywords --------------------------------------------------------------
     def extract_keywords(self) -> DataFrame:
@@ -139,32 +146,50 @@ class TopicModels:
     def train_classifier(self) -> PipelineModel:
         # The keyword table holds seeds x keywords_per_seed rows by construction,
         # so one partition keeps each of the solver's many passes to one task.
+        # The table is cached while the solver makes its passes over it.
         kw = self.keywords().coalesce(1).withColumn("tokens", tx.tokenize("word"))
-        train = em.embed(kw, self.word_model(), as_array=False)
-        model = cl.train_classifier(train, features_col="features", label_col="label")
+        train = em.embed(kw, self.word_model(), as_array=False).select("label", "features").persist()
+        try:
+            model = cl.train_classifier(train, features_col="features", label_col="label")
+            metrics = cl.training_metrics(model, self.spark)
+        finally:
+            train.unpersist()
         models.save_classifier(model, self._path("classifier"))
-        cl.training_metrics(model, self.spark).write.mode("overwrite").parquet(self._path("training_metrics"))
+        metrics.write.mode("overwrite").parquet(self._path("training_metrics"))
         self._mark("classifier")
-        return models.load_classifier(self._path("classifier"))
+        self._classifier = models.load_classifier(self._path("classifier"))
+        return self._classifier
 
     def classifier(self) -> PipelineModel:
-        if self._ready("classifier"):
-            return models.load_classifier(self._path("classifier"))
-        return self.train_classifier()
+        """The stored classifier, loaded once per ``TopicModels`` object."""
+        if self._classifier is None:
+            if self._ready("classifier"):
+                self._classifier = models.load_classifier(self._path("classifier"))
+            else:
+                self.train_classifier()
+        return self._classifier
 
     def training_metrics(self) -> DataFrame:
         self.classifier()
         return self.spark.read.parquet(self._path("training_metrics"))
 
     # -- scoring ---------------------------------------------------------------
-    def score(self, comments: DataFrame, keep=("comment_id", "retrieved_on", "subreddit")) -> DataFrame:
+    def score(
+        self,
+        comments: DataFrame,
+        keep=("comment_id", "retrieved_on", "subreddit"),
+        without_stop_words: bool | None = None,
+    ) -> DataFrame:
         """Predicted topic and its probability for the usable topic-community
-        comments of ``comments`` (repeats kept)."""
+        comments of ``comments`` (repeats kept).  ``without_stop_words``
+        overrides the setting of the same name for this scoring only."""
         s = self.settings
+        if without_stop_words is None:
+            without_stop_words = s.scoring_without_stop_words
         tokens = cp.scoring_tokens(
             comments,
             keep=keep,
-            drop_stop_words=s.scoring_without_stop_words,
+            drop_stop_words=without_stop_words,
             drop_empty=s.drop_empty_tokens,
         )
         vectors = em.embed(tokens, self.word_model(), as_array=False)
@@ -265,11 +290,8 @@ def top_comments_per_topic(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def score_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify with stop words removed before averaging (same trained models)."""
-    base = TopicModels(spark, data_dir)
-    scoring = TopicModels(spark, data_dir, dataclasses.replace(DEFAULT, scoring_without_stop_words=True))
-    scoring.word_model = base.word_model
-    scoring.classifier = base.classifier
-    return scoring.score(scoring.comments()).select(*PREDICTION_COLUMNS)
+    m = TopicModels(spark, data_dir)
+    return m.score(m.comments(), without_stop_words=True).select(*PREDICTION_COLUMNS)
 
 
 def weak_topic_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
