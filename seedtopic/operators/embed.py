@@ -27,8 +27,12 @@ def embed(
     """Add the averaged vector of ``tokens_col`` as ``out_col`` (double array or
     ML vector)."""
     tmp = f"_{out_col}_vec"
-    model = model.copy().setInputCol(tokens_col).setOutputCol(tmp)
-    out = model.transform(df)
+    safe = f"_{out_col}_tokens"
+    model = model.copy().setInputCol(safe).setOutputCol(tmp)
+    # MLlib's embedding function is not null-safe, and Spark may evaluate it
+    # on rows that an earlier filter would drop, so a null array becomes [].
+    staged = df.withColumn(safe, F.coalesce(F.col(tokens_col), F.array().cast("array<string>")))
+    out = model.transform(staged).drop(safe)
     if as_array:
         return out.withColumn(out_col, vector_to_array(F.col(tmp))).drop(tmp)
     return out.withColumnRenamed(tmp, out_col)

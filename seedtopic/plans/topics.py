@@ -194,12 +194,15 @@ class TopicModels:
         )
         vectors = em.embed(tokens, self.word_model(), as_array=False)
         scored = cl.predict(self.classifier(), vectors)
-        return scored.select(
+        # Fenced, so a later filter on the prediction is not rewritten into the
+        # scoring functions and evaluated ahead of the corpus filters.
+        out = scored.select(
             *keep,
             F.col("topic").alias("true_topic"),
             F.col("predicted_label").alias("predicted_topic"),
             "probability",
         )
+        return cp.computed_once(out)
 
     def predictions(self) -> DataFrame:
         """The predictions table of the whole dump, written once."""
