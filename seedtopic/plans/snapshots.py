@@ -39,9 +39,9 @@ def merge_updates_into(spark: SparkSession, current: DataFrame, updates: DataFra
     of the comment table at ``table_dir``; returns the written table."""
     merged = sn.upsert_snapshots(current, updates)
     cols = MERGED_COLUMNS + ["arrived_at", "feed_file", "line_no"]
-    version = f"{table_dir}/v-{workspace.uuid.uuid4().hex[:12]}"
-    merged.select(*cols).write.mode("error").parquet(version)
-    workspace.write_marker(spark, f"{version}/_COMMITTED")
+    version = workspace.new_version(table_dir)
+    merged.select(*cols).write.parquet(version)
+    workspace.mark_ready(spark, version)
     return spark.read.parquet(version)
 
 

@@ -5,7 +5,8 @@ the token table, the word model, the keyword table, the classifier with its
 label dictionary, the training metrics and the predictions table.  They live in
 one folder under the session's shared folder, keyed by the input files and the
 settings, so the jobs below train once and later jobs load what is stored.  Each
-artefact is written completely before a ``_READY`` marker is created.
+artefact is stored as a new version that is marked ready once complete;
+retraining adds a version and readers take the newest.
 """
 
 from __future__ import annotations
@@ -75,10 +76,7 @@ class TopicModels:
         return f"{self.root}/{name}"
 
     def _ready(self, name: str) -> bool:
-        return workspace.path_exists(self.spark, f"{self._path(name)}/_READY")
-
-    def _mark(self, name: str) -> None:
-        workspace.write_marker(self.spark, f"{self._path(name)}/_READY")
+        return workspace.latest_version(self.spark, self._path(name)) is not None
 
     # -- inputs --------------------------------------------------------------
     def comments(self) -> DataFrame:
@@ -95,9 +93,8 @@ class TopicModels:
         path = self._path("training_tokens")
         if not self._ready("training_tokens"):
             tokens = cp.training_tokens(self.comments(), keep=(), drop_empty=self.settings.drop_empty_tokens)
-            tokens.write.mode("overwrite").parquet(path)
-            self._mark("training_tokens")
-        return self.spark.read.parquet(path)
+            models.write_table(tokens, path)
+        return models.read_table(self.spark, path)
 
     def train_word_model(self) -> Word2VecModel:
         s = self.settings
@@ -115,7 +112,6 @@ class TopicModels:
         )
         model = w2v.fit(self.training_tokens())
         models.save_word_model(model, self._path("word_model"))
-        self._mark("word_model")
         self._word_model = models.load_word_model(self._path("word_model"))
         return self._word_model
 
@@ -134,7 +130,6 @@ class TopicModels:
         vectors = models.word_model_vectors(self.word_model())
         neighbours = nb.nearest_words(vectors, self.active_seeds(), self.settings.keywords_per_seed)
         models.write_keywords(nb.label_keywords(neighbours), self._path("keywords"))
-        self._mark("keywords")
         return models.read_keywords(self.spark, self._path("keywords"))
 
     def keywords(self) -> DataFrame:
@@ -154,24 +149,23 @@ class TopicModels:
             metrics = cl.training_metrics(model, self.spark)
         finally:
             train.unpersist()
-        models.save_classifier(model, self._path("classifier"))
-        metrics.write.mode("overwrite").parquet(self._path("training_metrics"))
-        self._mark("classifier")
-        self._classifier = models.load_classifier(self._path("classifier"))
+        models.write_table(metrics, self._path("training_metrics"))
+        models.save_classifier(model, self._path("classifier"), self.spark)
+        self._classifier = models.load_classifier(self._path("classifier"), self.spark)
         return self._classifier
 
     def classifier(self) -> PipelineModel:
         """The stored classifier, loaded once per ``TopicModels`` object."""
         if self._classifier is None:
             if self._ready("classifier"):
-                self._classifier = models.load_classifier(self._path("classifier"))
+                self._classifier = models.load_classifier(self._path("classifier"), self.spark)
             else:
                 self.train_classifier()
         return self._classifier
 
     def training_metrics(self) -> DataFrame:
         self.classifier()
-        return self.spark.read.parquet(self._path("training_metrics"))
+        return models.read_table(self.spark, self._path("training_metrics"))
 
     # -- scoring ---------------------------------------------------------------
     def score(
@@ -208,9 +202,8 @@ class TopicModels:
         """The predictions table of the whole dump, written once."""
         path = self._path("predictions")
         if not self._ready("predictions"):
-            self.score(self.comments()).write.mode("overwrite").parquet(path)
-            self._mark("predictions")
-        return self.spark.read.parquet(path)
+            models.write_table(self.score(self.comments()), path)
+        return models.read_table(self.spark, path)
 
 
 PREDICTION_COLUMNS = ("comment_id", "subreddit", "true_topic", "predicted_topic")

@@ -120,11 +120,9 @@ def table_word_model(spark: SparkSession, data_dir: str, dim: int = DIM) -> Word
     path_in = tables.table_path(data_dir, "word_vectors")
     key = workspace.input_signature(spark, [path_in])
     path = workspace.keyed_dir(spark, "table-word-model", key, dim)
-    done = f"{path}/_READY"
-    if not workspace.path_exists(spark, done):
+    if workspace.latest_version(spark, path) is None:
         vectors = tables.word_vectors(spark, data_dir).where(F.size("vector") == dim)
         models.save_vectors_as_word_model(spark, vectors, path, dim)
-        workspace.write_marker(spark, done)
     return models.load_word_model(path)
 
 
@@ -163,13 +161,11 @@ def vocabulary_indicator_model(spark: SparkSession, data_dir: str) -> Word2VecMo
     path_in = tables.table_path(data_dir, "word_vectors")
     key = workspace.input_signature(spark, [path_in])
     path = workspace.keyed_dir(spark, "vocabulary-indicator", key)
-    done = f"{path}/_READY"
-    if not workspace.path_exists(spark, done):
+    if workspace.latest_version(spark, path) is None:
         words = tables.word_vectors(spark, data_dir).select(
             "word", F.array(F.lit(1.0)).cast("array<float>").alias("vector")
         )
         models.save_vectors_as_word_model(spark, words, path, 1)
-        workspace.write_marker(spark, done)
     return models.load_word_model(path)
 
 
@@ -211,6 +207,35 @@ def zero_vector_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def keyword_coverage_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic community, how many comments contain a keyword of their own
+    topic, and how many contain any keyword.
+
+    Keywords (seeds x 50 rows, lower-cased as tokens are) are fetched once and
+    placed in the plan as hash sets, so comments are checked where they lie and
+    only per-topic counts are shuffled.
+    """
+    kw = seed_keywords(spark, data_dir).select(F.lower("word").alias("w"), "label").distinct().collect()
+    by_label: dict[str, list[str]] = {}
+    for r in kw:
+        by_label.setdefault(r["label"], []).append(r["w"])
+    all_words = sorted({r["w"] for r in kw})
+    tokens = _scoring_tokens(spark, data_dir)
+    def has_any(words: list[str]):
+        return F.exists("tokens", lambda t: t.isin(words)) if words else F.lit(False)
+
+    own = F.lit(False)
+    for label, words in sorted(by_label.items()):
+        own = F.when(F.col("topic") == label, has_any(sorted(words))).otherwise(own)
+    any_kw = has_any(all_words)
+    counts = tokens.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n_comments"),
+        F.sum(F.when(own, 1).otherwise(0)).cast("bigint").alias("n_with_own_keyword"),
+        F.sum(F.when(any_kw, 1).otherwise(0)).cast("bigint").alias("n_with_any_keyword"),
+    )
+    return counts.withColumn("own_keyword_rate", F.col("n_with_own_keyword") / F.col("n_comments"))
+
+
 # Reference SQL (DuckDB).  Cosine similarity in double precision; a zero
 # vector's similarity is 0.
 def _sql_norm(v: str) -> str:
@@ -284,3 +309,16 @@ ZERO_VECTOR_COMMENTS_SQL = (
     f"FROM ({_SCORING_TOKENS}), (SELECT list(word) AS nz FROM word_vectors "
     "WHERE NOT list_bool_and(list_transform(vector, lambda x: x = 0))) GROUP BY topic"
 )
+KEYWORD_COVERAGE_SQL = (
+    f"WITH kw AS (SELECT DISTINCT lower(word) AS w, label FROM ({SEED_KEYWORDS_SQL})), "
+    "own AS (SELECT label, list(w) AS ws FROM kw GROUP BY label), "
+    "allk AS (SELECT list(w) AS ws FROM kw), "
+    f"tok AS ({_SCORING_TOKENS}) "
+    "SELECT tok.topic, count(*) AS n_comments, "
+    "count(*) FILTER (WHERE own.ws IS NOT NULL AND len(list_filter(tokens, lambda t: list_contains(own.ws, t))) > 0) "
+    "AS n_with_own_keyword, "
+    "count(*) FILTER (WHERE len(list_filter(tokens, lambda t: list_contains(allk.ws, t))) > 0) AS n_with_any_keyword, "
+    "count(*) FILTER (WHERE own.ws IS NOT NULL AND len(list_filter(tokens, lambda t: list_contains(own.ws, t))) > 0) "
+    "/ count(*) AS own_keyword_rate "
+    "FROM tok LEFT JOIN own ON own.label = tok.topic CROSS JOIN allk GROUP BY tok.topic"
+)

@@ -1,5 +1,9 @@
 """Storage of word models, classifiers and keyword tables.
 
+Every store writes a new version folder under the given path and marks it
+ready when complete; loads read the newest ready version.  Replacing an earlier
+model therefore never deletes it, and a reader never sees a half-written one.
+
 Word models are MLlib ``Word2VecModel`` objects.  A plain ``(word, vector)``
 table can be stored as such a model: the table is written in the model's
 persisted layout (a one-line JSON metadata file and a Parquet ``data`` folder of
@@ -19,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedtopic import workspace
+
 WORD2VEC_CLASS = "org.apache.spark.ml.feature.Word2VecModel"
 
 
@@ -32,6 +38,7 @@ def save_vectors_as_word_model(
 ) -> None:
     """Store a ``(word, vector array<float>)`` table as a Word2Vec model at
     ``path``, replacing an earlier model there.  Words must be unique."""
+    version = workspace.new_version(path)
     uid = f"Word2Vec_{uuid.uuid4().hex[:12]}"
     metadata = {
         "class": WORD2VEC_CLASS,
@@ -51,20 +58,27 @@ def save_vectors_as_word_model(
             "windowSize": 5,
         },
     }
-    spark.createDataFrame([(json.dumps(metadata),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{path}/metadata")
+    spark.createDataFrame([(json.dumps(metadata),)], "value string").coalesce(1).write.text(
+        f"{version}/metadata"
+    )
     vectors.select(
         F.col("word").cast("string").alias("word"), F.col("vector").cast("array<float>").alias("vector")
-    ).write.mode("overwrite").parquet(f"{path}/data")
+    ).write.parquet(f"{version}/data")
+    workspace.mark_ready(spark, version)
 
 
 def save_word_model(model: Word2VecModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Store a word model at ``path`` as a new version."""
+    spark = model.getVectors().sparkSession
+    version = workspace.new_version(path)
+    model.write().save(version)
+    workspace.mark_ready(spark, version)
 
 
-def load_word_model(path: str) -> Word2VecModel:
-    return Word2VecModel.load(path)
+def load_word_model(path: str, spark: SparkSession | None = None) -> Word2VecModel:
+    """Load the newest stored version of the word model at ``path``."""
+    spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    return Word2VecModel.load(workspace.require_version(spark, path))
 
 
 def word_model_vectors(model: Word2VecModel) -> DataFrame:
@@ -75,18 +89,33 @@ def word_model_vectors(model: Word2VecModel) -> DataFrame:
     )
 
 
-def save_classifier(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_classifier(model: PipelineModel, path: str, spark: SparkSession) -> None:
+    version = workspace.new_version(path)
+    model.write().save(version)
+    workspace.mark_ready(spark, version)
+
+
+def load_classifier(path: str, spark: SparkSession) -> PipelineModel:
+    return PipelineModel.load(workspace.require_version(spark, path))
+
+
+def write_table(df: DataFrame, path: str) -> str:
+    """Store a table at ``path`` as a new version; returns the version folder."""
+    version = workspace.new_version(path)
+    df.write.parquet(version)
+    workspace.mark_ready(df.sparkSession, version)
+    return version
 
 
-def load_classifier(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(workspace.require_version(spark, path))
 
 
 def write_keywords(keywords: DataFrame, path: str) -> None:
     """Store ``(word, label)`` rows as Parquet, replacing earlier output."""
-    keywords.select("word", "label").write.mode("overwrite").parquet(path)
+    write_table(keywords.select("word", "label"), path)
 
 
 def read_keywords(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("word string, label string").parquet(path)
+    return read_table(spark, path, "word string, label string")

@@ -11,7 +11,8 @@ the checkpoint, so a restart recognises repeats delivered before the stop.
 Downstream streams (scoring, hourly volume, vocabulary counts) read the typed
 comment table as a file stream, so each keeps its own checkpoint and can be
 restarted independently.  Sinks are exactly-once: file sinks for appended rows
-and, for running counts, one folder per micro-batch that a replay overwrites.
+and, for running counts, one folder per micro-batch attempt; readers take the
+latest attempt of every micro-batch, so a replayed micro-batch never doubles.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from seedtopic import workspace
 from seedtopic.operators import corpus as cp
 from seedtopic.operators import snapshots as sn
 from seedtopic.sources import feed as fp
@@ -177,7 +179,8 @@ def start_scoring(
 
 def _write_batch(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        attempt = workspace.new_version("x").rsplit("/", 1)[1].replace("v-", "a")
+        batch.write.parquet(f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
@@ -185,8 +188,9 @@ def _write_batch(table_dir: str):
 def start_running_counts(
     counts: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Write the rows a running aggregate changed in each micro-batch to its own
-    folder; a replayed micro-batch overwrites its folder, so counts never double."""
+    """Write the rows a running aggregate changed in each micro-batch to a folder
+    of their own; a replayed micro-batch writes a new attempt, and readers use
+    only the latest attempt of each micro-batch, so counts never double."""
     return _trigger(
         counts.writeStream.outputMode("update")
         .foreachBatch(_write_batch(table_dir))
@@ -213,10 +217,14 @@ def vocabulary_counts(typed: DataFrame) -> DataFrame:
 
 
 def latest_counts(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """The current value of every key: its row from the latest micro-batch."""
+    """The current value of every key: its row from the latest attempt of the
+    latest micro-batch that changed it."""
     df = spark.read.parquet(table_dir)
+    latest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    df = df.join(latest, ["batch_id", "attempt"], "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+    ranked = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return ranked.drop("_rn", "batch_id", "attempt")
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

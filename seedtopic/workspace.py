@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,41 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
         else:
             items.append(f"{p}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(items)).encode()).hexdigest()
+
+
+READY = "_READY"
+
+
+def new_version(base: str) -> str:
+    """A fresh version folder under ``base``; names sort by creation time."""
+    return f"{base.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def mark_ready(spark: SparkSession, version: str) -> None:
+    write_marker(spark, f"{version}/{READY}")
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest completely written version under ``base``, or None.
+
+    Stored artefacts are never overwritten: each write makes a new version and
+    readers take the newest one whose ready marker exists.
+    """
+    fs, jpath = _fs(spark, base)
+    if not fs.exists(jpath):
+        return None
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith("v-") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}/{READY}")):
+            return f"{base.rstrip('/')}/{name}"
+    return None
+
+
+def require_version(spark: SparkSession, base: str) -> str:
+    found = latest_version(spark, base)
+    if found is None:
+        raise FileNotFoundError(f"nothing stored under {base}")
+    return found

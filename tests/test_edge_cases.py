@@ -296,3 +296,18 @@ def test_sentences_restore_tokens(spark):
         by_id.setdefault(r["id"], []).extend(r["tokens"])
     assert by_id == {1: [str(i) for i in range(2500)], 3: ["x"]}
     assert max(len(r["tokens"]) for r in chunks) == 1000
+
+
+def test_join_embedding_equals_broadcast_embedding(spark, sf001):
+    from seedtopic.plans import vectors as vj
+    from seedtopic.sources import tables
+
+    model = vj.table_word_model(spark, sf001)
+    tokens = cp.scoring_tokens(tables.forum_comments(spark, sf001))
+    small = {(r["comment_id"], r["retrieved_on"]): r["features"] for r in em.embed(tokens, model).collect()}
+    joined = em.embed(tokens, model, broadcast_limit=0).collect()
+    assert len(joined) == len(small) or len(joined) == tokens.count()
+    for r in joined:
+        want = small[(r["comment_id"], r["retrieved_on"])]
+        assert len(r["features"]) == len(want)
+        assert max(abs(a - b) for a, b in zip(r["features"], want)) < 1e-9

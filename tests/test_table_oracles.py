@@ -32,6 +32,7 @@ CASES = {
     "comment_vocabulary_coverage": (vectors.comment_vocabulary_coverage, vectors.VOCABULARY_COVERAGE_SQL),
     "unknown_token_rate_per_topic": (vectors.unknown_token_rate_per_topic, vectors.UNKNOWN_TOKEN_RATE_SQL),
     "zero_vector_comments": (vectors.zero_vector_comments, vectors.ZERO_VECTOR_COMMENTS_SQL),
+    "keyword_coverage_per_topic": (vectors.keyword_coverage_per_topic, vectors.KEYWORD_COVERAGE_SQL),
     "topic_label_dictionary": (labels.topic_label_dictionary, labels.LABEL_DICTIONARY_SQL),
     "index_keyword_labels": (labels.index_keyword_labels, labels.INDEXED_KEYWORDS_SQL),
     "score_with_centroids": (labels.score_with_centroids, labels.CENTROID_SCORES_SQL),
