@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +32,23 @@ def keyword_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return emb.select("word", "label", "features", lb.encode(F.col("label"), labels).alias("label_index"))
 
 
-def centroid_coefficients(training_set: DataFrame, dim: int = vj.DIM) -> list[list[float]]:
+def centroid_coefficients(training_set: DataFrame) -> list[list[float]]:
     """Per label index, the element-wise mean of its keyword vectors.
 
-    Computed as one grouped sum per label; only the label-by-dimension matrix
-    reaches the driver.
+    One vector mean per label; only the label-by-dimension matrix reaches the
+    driver.
     """
-    sums = training_set.groupBy("label_index").agg(
-        *[F.avg(F.col("features")[i]).alias(f"c{i}") for i in range(dim)]
+    means = training_set.groupBy("label_index").agg(
+        Summarizer.mean(array_to_vector("features")).alias("c")
     )
-    rows = sums.orderBy("label_index").collect()
-    return [[float(r[f"c{i}"]) for i in range(dim)] for r in rows]
+    rows = means.orderBy("label_index").collect()
+    return [[float(x) for x in r["c"].toArray()] for r in rows]
 
 
 def score_with_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score comment vectors with the centroid stand-in model (zero intercepts)."""
-    coef = centroid_coefficients(keyword_training_set(spark, data_dir))
+    training = keyword_training_set(spark, data_dir)
+    coef = centroid_coefficients(training)
     index, prob = cl.score_linear(F.col("features"), coef)
     emb = vj.embed_comments(spark, data_dir)
     return emb.select(*KEYS, "topic", index.alias("predicted_index"), prob.alias("probability"))
