@@ -1,29 +1,38 @@
 """Snapshot handling: newest row per comment, exact repeats, and upserts.
 
 A comment can appear many times in the dump (exact repeats and later
-snapshots).  Reductions shuffle once on ``comment_id``; no comment has more
-than a handful of rows, so no group is hot.
+snapshots), and one comment's copies may be a large share of all rows.
+Reductions are therefore aggregations (``max_by`` over the ordering keys), which
+Spark combines inside each input partition before the shuffle on
+``comment_id``: a hot comment sends at most one row per partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CURRENT_COLUMNS = ("comment_id", "subreddit", "author", "body", "created_utc", "retrieved_on", "score")
 
 
 def newest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """Keep, per key, the first row in ``order`` (one shuffle on the key)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Keep, per key, the row with the greatest ``order`` values (compared left
+    to right, nulls lowest).  Rows tied on every ordering value must be copies.
+
+    One aggregation on the key, combined before the shuffle.
+    """
+    cols = df.columns
+    best = df.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_best")
+    )
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
 def current_snapshots(comments: DataFrame, columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
     """Newest snapshot (greatest ``retrieved_on``) of every comment, markers kept."""
-    newest = newest_per_key(comments.select(*columns), "comment_id", [F.col("retrieved_on").desc()])
+    newest = newest_per_key(comments.select(*columns), "comment_id", [F.col("retrieved_on")])
     return newest.select(*columns)
 
 
@@ -56,13 +65,7 @@ def upsert_snapshots(current: DataFrame, updates: DataFrame) -> DataFrame:
     feed = feed.withColumn("source", F.lit("feed"))
     candidates = current.select(*cand_cols).unionByName(feed.select(*cand_cols))
     rank = F.when(F.col("source") == "feed", 1).otherwise(0)
-    order = [
-        F.col("retrieved_on").desc(),
-        rank.desc(),
-        F.col("arrived_at").desc_nulls_last(),
-        F.col("feed_file").desc_nulls_last(),
-        F.col("line_no").desc_nulls_last(),
-    ]
+    order = [F.col("retrieved_on"), rank, F.col("arrived_at"), F.col("feed_file"), F.col("line_no")]
     return newest_per_key(candidates, "comment_id", order)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedtopic import workspace
@@ -51,15 +51,23 @@ def accepted_feed_rows(feed: DataFrame) -> DataFrame:
 
     A repeat is a line whose text (trailing whitespace removed) equals an
     earlier accepted line's; the earliest by ``arrived_at``, ``feed_file``,
-    ``line_no`` is kept.  The window is keyed by a hash of the text ahead of the
-    text itself, so sorting rarely compares whole lines.
+    ``line_no`` is kept.  The choice is an aggregation keyed by the text, which
+    Spark combines before the shuffle, so a line delivered very many times sends
+    one row per input partition.
     """
     parsed = fp.parse_lines(feed).where(F.col("reason").isNull())
-    key = fp.trimmed_line(F.col("line"))
-    keyed = parsed.withColumn("_key", key).withColumn("_h", F.xxhash64("_key"))
-    w = Window.partitionBy("_h", "_key").orderBy("arrived_at", "feed_file", "line_no")
-    first = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return first.select("feed_file", "line_no", "arrived_at", *fp.typed_fields(F.col("_obj")))
+    typed = parsed.select(
+        fp.trimmed_line(F.col("line")).alias("_key"),
+        "feed_file",
+        "line_no",
+        "arrived_at",
+        *fp.typed_fields(F.col("_obj")),
+    )
+    cols = [c for c in typed.columns if c != "_key"]
+    first = typed.groupBy("_key").agg(
+        F.min_by(F.struct(*cols), F.struct("arrived_at", "feed_file", "line_no")).alias("_first")
+    )
+    return first.select(*[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:

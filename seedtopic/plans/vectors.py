@@ -44,14 +44,16 @@ def validate_word_vectors(spark: SparkSession, data_dir: str, dim: int = DIM) ->
 def check_seed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seed row with whether its word has a vector and a trained vector.
 
-    The training vocabulary is cut down to the seed words with a semi join
-    before it is compared, so only seed-sized tables are joined back.
+    The seed words (one per seed row) are held as a hash set in the plan, so
+    only their occurrences are taken out of the token arrays and counted.
     """
     seeds = tables.topic_seeds(spark, data_dir)
     words = tables.word_vectors(spark, data_dir).select("word")
     seed_words = seeds.select(F.col("seed_word").alias("word")).where(F.col("word").isNotNull()).distinct()
+    wanted = sorted(r["word"] for r in seed_words.collect())
     tokens = cp.training_tokens(tables.forum_comments(spark, data_dir), keep=())
-    exploded = cp.explode_elements(tokens, "filtered_tokens", "word").join(seed_words, "word", "left_semi")
+    hits = tokens.select(F.filter("filtered_tokens", lambda t: t.isin(wanted)).alias("hits"))
+    exploded = cp.explode_elements(hits, "hits", "word")
     vocab = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 5)
     in_vectors = words.join(seed_words, "word", "left_semi").select("word", F.lit(True).alias("in_vectors"))
     in_vocab = vocab.select("word", F.lit(True).alias("in_vocabulary"))

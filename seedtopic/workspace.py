@@ -40,8 +40,11 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 def keyed_dir(spark: SparkSession, kind: str, *parts: object) -> str:
-    """A stable folder for an artefact derived from the given inputs and settings."""
-    digest = hashlib.sha1("\x1f".join(map(str, parts)).encode()).hexdigest()[:16]
+    """A stable folder for an artefact derived from the given inputs and settings
+    (and the library version, so artefacts of another version are not reused)."""
+    from seedtopic import __version__
+
+    digest = hashlib.sha1("\x1f".join(map(str, (__version__, *parts))).encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/seedtopic/{kind}/{digest}"
 
 
