@@ -97,10 +97,6 @@ def remove_stop_words(tokens: Column | str, words: Iterable[str] = ENGLISH_STOP_
     return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(lowered))
 
 
-def drop_empty_tokens(tokens: Column | str) -> Column:
-    return F.filter(_col(tokens), lambda t: t != "")
-
-
 def is_blank(c: Column | str) -> Column:
     """True for text that is empty or only whitespace."""
     return _col(c).rlike(r"^\s*\z")

@@ -42,9 +42,3 @@ def cosine(a: Column | str, b: Column | str, b_norm: Column | None = None) -> Co
 
 def is_zero(a: Column | str) -> Column:
     return F.forall(as_double(a), lambda x: x == 0)
-
-
-def element_sum(arrays: Column, dim: int) -> Column:
-    """Element-wise sum of an array of equal-length vectors, in double precision."""
-    zero = F.array_repeat(F.lit(0.0), dim)
-    return F.aggregate(arrays, zero, lambda acc, v: F.zip_with(acc, as_double(v), lambda x, y: x + y))

@@ -126,10 +126,6 @@ def seed_similarity(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
     return out.select("topic_a", "_e.topic_b", "_e.similarity")
 
 
-def cosine_to(vec: Sequence[float]) -> Column:
-    return vx.cosine("vector", vx.literal_vector(vec))
-
-
 def approximate_nearest_words(
     vectors: DataFrame,
     seeds: DataFrame,

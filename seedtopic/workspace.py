@@ -54,11 +54,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, used to mark a folder as completely written."""
     fs, jpath = _fs(spark, path)
