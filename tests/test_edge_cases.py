@@ -311,3 +311,13 @@ def test_join_embedding_equals_broadcast_embedding(spark, sf001):
         want = small[(r["comment_id"], r["retrieved_on"])]
         assert len(r["features"]) == len(want)
         assert max(abs(a - b) for a, b in zip(r["features"], want)) < 1e-9
+
+
+def test_explode_elements_equals_explode(spark):
+    rows = [(1, ["a", None, "b"]), (2, []), (3, None), (4, ["c"]), (5, ["", ""])]
+    df = spark.createDataFrame(rows, "id int, arr array<string>")
+    plain = df.select("id", F.posexplode("arr").alias("pos", "x")).collect()
+    ours = cp.explode_elements(df, "arr", "x", keep=["id"], position="pos").select("id", "pos", "x").collect()
+    assert sorted(plain, key=str) == sorted(ours, key=str)
+    no_pos = cp.explode_elements(df, "arr", "x", keep=["id"])
+    assert no_pos.columns == ["id", "x"] and no_pos.count() == len(plain)
