@@ -133,3 +133,21 @@ def explode_elements(
     pos = position or "_pos"
     out = df.select(*keep, F.posexplode_outer(arr).alias(pos, alias)).where(F.col(pos).isNotNull())
     return out if position else out.drop(pos)
+
+
+def token_pipeline(input_col: str = "clean_body", output_col: str = "filtered_tokens"):
+    """Tokenizing and stop-word removal as an MLlib ``Pipeline`` of the stock
+    ``Tokenizer`` and ``StopWordsRemover``, for saving tokenization together
+    with models.  Fitting it learns nothing.  It gives the same tokens as
+    ``training_tokens``, whose native expressions are faster inside jobs.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StopWordsRemover, Tokenizer
+
+    raw = f"_{output_col}_raw"
+    return Pipeline(
+        stages=[
+            Tokenizer(inputCol=input_col, outputCol=raw),
+            StopWordsRemover(inputCol=raw, outputCol=output_col),
+        ]
+    )

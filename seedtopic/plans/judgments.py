@@ -71,6 +71,24 @@ def annotator_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("n_topics") >= 2)
 
 
+def per_annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per annotator: judgments with a topic on dump comments, how many agree
+    with the comment's community topic, and that share, to spot annotators
+    whose labels drift from the communities."""
+    judged = tables.topic_judgments(spark, data_dir).where(F.col("topic").isNotNull())
+    comments = tables.forum_comments(spark, data_dir)
+    ids = judged.select("comment_id").distinct()
+    communities = (
+        comments.select("comment_id", "subreddit").join(ids, "comment_id", "left_semi").dropDuplicates(["comment_id"])
+    )
+    pairs = judged.join(communities, "comment_id").select("annotator", "topic", community_topic().alias("pred"))
+    per = pairs.groupBy("annotator").agg(
+        F.count(F.lit(1)).alias("n_judgments"),
+        F.sum(F.when(F.col("topic") == F.col("pred"), 1).otherwise(0)).cast("bigint").alias("n_agree"),
+    )
+    return per.withColumn("agreement", F.col("n_agree") / F.col("n_judgments"))
+
+
 # Reference SQL (DuckDB).
 _PAIRS = (
     "WITH pairs AS (SELECT j.topic AS truth, CASE WHEN c.subreddit IN "
@@ -119,3 +137,12 @@ ANNOTATOR_DISAGREEMENT_SQL = (
     "list_sort(list_distinct(list(topic))) AS topics FROM topic_judgments WHERE topic IS NOT NULL "
     "GROUP BY comment_id HAVING count(DISTINCT topic) >= 2"
 )
+PER_ANNOTATOR_AGREEMENT_SQL = (
+    "SELECT j.annotator, count(*) AS n_judgments, "
+    "count(*) FILTER (WHERE j.topic = CASE WHEN c.subreddit IN "
+    "('Music', 'gaming', 'politics', 'programming', 'science') THEN lower(c.subreddit) ELSE 'other' END) AS n_agree, "
+    "count(*) FILTER (WHERE j.topic = CASE WHEN c.subreddit IN "
+    "('Music', 'gaming', 'politics', 'programming', 'science') THEN lower(c.subreddit) ELSE 'other' END) / count(*) "
+    "AS agreement FROM topic_judgments j JOIN (SELECT comment_id, any_value(subreddit) AS subreddit "
+    "FROM forum_comments GROUP BY comment_id) c USING (comment_id) WHERE j.topic IS NOT NULL GROUP BY j.annotator"
+)

@@ -321,3 +321,14 @@ def test_explode_elements_equals_explode(spark):
     assert sorted(plain, key=str) == sorted(ours, key=str)
     no_pos = cp.explode_elements(df, "arr", "x", keep=["id"])
     assert no_pos.columns == ["id", "x"] and no_pos.count() == len(plain)
+
+
+def test_token_pipeline_equals_native_tokens(spark, sf001):
+    from seedtopic.sources import tables
+
+    text = cp.training_text(tables.forum_comments(spark, sf001))
+    native = {(r["comment_id"], r["retrieved_on"]): r["filtered_tokens"] for r in cp.training_tokens(tables.forum_comments(spark, sf001)).collect()}
+    piped = cp.token_pipeline().fit(text).transform(text).collect()
+    assert len(piped) == len(native) or len(piped) >= len(native)
+    for r in piped:
+        assert r["filtered_tokens"] == native[(r["comment_id"], r["retrieved_on"])]

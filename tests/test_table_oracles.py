@@ -21,6 +21,7 @@ CASES = {
     "judgment_indexed_accuracy": (judgments.judgment_indexed_accuracy, judgments.JUDGMENT_INDEXED_ACCURACY_SQL),
     "per_topic_agreement": (judgments.per_topic_agreement, judgments.PER_TOPIC_AGREEMENT_SQL),
     "annotator_disagreement": (judgments.annotator_disagreement, judgments.ANNOTATOR_DISAGREEMENT_SQL),
+    "per_annotator_agreement": (judgments.per_annotator_agreement, judgments.PER_ANNOTATOR_AGREEMENT_SQL),
     "validate_word_vectors": (vectors.validate_word_vectors, vectors.VECTOR_ISSUES_SQL),
     "check_seed_vocabulary": (vectors.check_seed_vocabulary, vectors.SEED_VOCABULARY_CHECK_SQL),
     "nearest_words": (vectors.nearest_words, vectors.NEAREST_WORDS_SQL),
