@@ -1,0 +1,58 @@
+"""The current-comments table: one row per comment, bucketed by ``comment_id``.
+
+Each version is a Parquet table written with ``bucketBy``/``sortBy`` and
+registered in the session catalog, so joins on ``comment_id`` read it without a
+shuffle.  Versions are append-only: a merge writes a new version and marks it
+ready; readers register and read the newest ready version.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+
+from seedtopic import workspace
+
+# Buckets of the current-comments table; size them so one bucket is a few
+# hundred megabytes to a few gigabytes at the target scale.
+DEFAULT_BUCKETS = 64
+
+
+class CommentStore:
+    """Versions of the current-comments table under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    def _table_name(self, version: str) -> str:
+        return "seedtopic_comments_" + hashlib.sha1(version.encode()).hexdigest()[:16]
+
+    def _register(self, version: str) -> str:
+        name = self._table_name(version)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(
+                f"CREATE TABLE {name} USING parquet CLUSTERED BY (comment_id) SORTED BY (comment_id) "
+                f"INTO {self.buckets} BUCKETS LOCATION '{version}/data'"
+            )
+        return name
+
+    def latest(self) -> DataFrame | None:
+        version = workspace.latest_version(self.spark, self.root)
+        return None if version is None else self.spark.table(self._register(version))
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the newest version, bucketed by ``comment_id``."""
+        version = workspace.new_version(self.root)
+        name = self._table_name(version)
+        (
+            df.write.bucketBy(self.buckets, "comment_id")
+            .sortBy("comment_id")
+            .option("path", f"{version}/data")
+            .format("parquet")
+            .saveAsTable(name)
+        )
+        workspace.mark_ready(self.spark, version)
+        return self.spark.table(name)
