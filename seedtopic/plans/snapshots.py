@@ -35,17 +35,6 @@ def hourly_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_COLUMNS = list(sn.CURRENT_COLUMNS) + ["source"]
 
 
-def merge_updates_into(spark: SparkSession, current: DataFrame, updates: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert ``updates`` into ``current`` and write the result as a new version
-    of the comment table at ``table_dir``; returns the written table."""
-    merged = sn.upsert_snapshots(current, updates)
-    cols = MERGED_COLUMNS + ["arrived_at", "feed_file", "line_no"]
-    version = workspace.new_version(table_dir)
-    merged.select(*cols).write.parquet(version)
-    workspace.mark_ready(spark, version)
-    return spark.read.parquet(version)
-
-
 def comment_store(spark: SparkSession, data_dir: str) -> CommentStore:
     """The current-comments table kept for the dump of ``data_dir``."""
     dump_path = tables.table_path(data_dir, "forum_comments")

@@ -345,9 +345,9 @@ def rescore_changed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = spark.read.parquet(before_dir)
 
     updates = feed_jobs.accepted_feed_rows(tables.comment_feed(spark, data_dir))
-    from seedtopic.plans.snapshots import merge_updates_into
+    from seedtopic.plans.snapshots import comment_store, merge_feed
 
-    merged = merge_updates_into(spark, dump, updates, workspace.job_dir(spark, "merged-comments"))
+    merged = merge_feed(spark, comment_store(spark, data_dir), dump, updates)
     current = eligible(merged).withColumn("body_sha256", body_hash)
     joined = current.join(previous, ["comment_id", "body_sha256"], "left")
     kept = joined.where(F.col("predicted_topic").isNotNull()).select(
