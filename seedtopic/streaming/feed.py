@@ -232,3 +232,32 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+def start_merge(
+    spark: SparkSession,
+    ingest_dir: str,
+    store,
+    dump: DataFrame,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Upsert every micro-batch of typed feed rows into the current-comments store.
+
+    The first micro-batch starts the store from the dump; later ones join the
+    bucketed store with the micro-batch, shuffling only the micro-batch.  The
+    upsert is idempotent, so a micro-batch replayed after a failure leaves the
+    table as it was.
+    """
+    from seedtopic.plans.snapshots import merge_feed
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_feed(spark, store, dump, batch)
+
+    stream = read_typed_stream(spark, ingest_dir)
+    return _trigger(
+        stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir),
+        available_now,
+        interval,
+    ).start()
