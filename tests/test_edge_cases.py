@@ -2,8 +2,6 @@
 metrics, accuracies and feed parsing.  All rows are made up for these tests."""
 
 import math
-import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F

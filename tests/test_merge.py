@@ -1,6 +1,5 @@
 """Merging feed updates into the bucketed current-comments table."""
 
-import os
 
 from seedtopic.operators import snapshots as sn
 from seedtopic.plans import feed, snapshots

@@ -1,6 +1,5 @@
 """Approximate queries against exact counts computed by brute force."""
 
-import os
 
 from pyspark.sql import functions as F
 

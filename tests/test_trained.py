@@ -1,13 +1,11 @@
 """Properties of the trained word model, keywords, classifier and predictions."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from seedtopic.plans import corpus, snapshots, topics
+from seedtopic.plans import corpus, topics
 from seedtopic.plans import feed as feed_jobs
-from seedtopic.operators import corpus as cp
 from seedtopic.sources import models, tables
 
 TOPICS = {"music", "gaming", "politics", "programming", "science"}
