@@ -330,3 +330,15 @@ def test_token_pipeline_equals_native_tokens(spark, sf001):
     assert len(piped) == len(native) or len(piped) >= len(native)
     for r in piped:
         assert r["filtered_tokens"] == native[(r["comment_id"], r["retrieved_on"])]
+
+
+def test_preview_rows_come_from_the_corpus(spark, sf001):
+    from seedtopic.plans import corpus
+
+    rows = corpus.preview_comments(spark, sf001).collect()
+    assert len(rows) == 5
+    text = {}
+    for r in corpus.clean_comment_text(spark, sf001).collect():
+        text.setdefault(r["comment_id"], set()).add(r["clean_body"][:50])
+    for r in rows:
+        assert r["preview"] in text[r["comment_id"]]
