@@ -118,14 +118,16 @@ def start_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the quarantine and typed-comment streams; returns both queries.
 
     Typed rows are appended to ``out_dir/comments`` and rejected lines with their
-    reason to ``out_dir/quarantine``.
+    reason to ``out_dir/quarantine``.  ``files_per_trigger`` caps the files one
+    micro-batch reads.
     """
     use_rocksdb_state(spark)
-    parsed = fp.parse_lines(read_feed_stream(spark, landing_dir))
+    parsed = fp.parse_lines(read_feed_stream(spark, landing_dir, files_per_trigger))
     bad = parsed.where(F.col("reason").isNotNull()).select("feed_file", "line_no", "reason", "line")
     q1 = _trigger(
         bad.writeStream.format("parquet")
