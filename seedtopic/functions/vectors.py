@@ -20,15 +20,25 @@ def as_double(c: Column | str) -> Column:
     return _col(c).cast("array<double>")
 
 
-def literal_vector(values: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
-
-
 def dot(a: Column | str, b: Column | str) -> Column:
     prods = F.zip_with(as_double(a), as_double(b), lambda x, y: x * y)
     return F.aggregate(prods, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def dot_constant(a: Column | str, values: Sequence[float]) -> Column:
+    """Dot product with a constant vector, written as a flat sum of products.
+
+    Generated code compiles it, where higher-order functions are interpreted
+    row by row; the additions run in the same order as ``dot``, so the result
+    is identical.  A missing element (a shorter vector) gives null.
+    """
+    arr = as_double(a)
+    total = F.lit(0.0)
+    for i, v in enumerate(values):
+        total = total + F.get(arr, i) * F.lit(float(v))
+    return total
+
+
 def norm(a: Column | str) -> Column:
     return F.sqrt(F.aggregate(as_double(a), F.lit(0.0), lambda acc, x: acc + x * x))
 

@@ -143,7 +143,7 @@ def score_linear(
     k = len(coefficients)
     intercepts = intercepts or [0.0] * k
     margins = F.array(
-        *[vx.dot(features, vx.literal_vector(c)) + F.lit(float(b)) for c, b in zip(coefficients, intercepts)]
+        *[vx.dot_constant(features, c) + F.lit(float(b)) for c, b in zip(coefficients, intercepts)]
     )
     best = F.array_max(margins)
     index = F.array_position(margins, best) - 1

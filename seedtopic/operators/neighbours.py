@@ -55,7 +55,7 @@ def _scored(vectors: DataFrame, chunk: list[tuple]) -> DataFrame:
     entries = []
     for topic, seed_word, vec in chunk:
         sim = F.when((F.col("_n") == 0) | F.lit(_norm(vec) == 0), F.lit(0.0)).otherwise(
-            vx.dot("_v", vx.literal_vector(vec)) / (F.col("_n") * F.lit(_norm(vec) or 1.0))
+            vx.dot_constant("_v", vec) / (F.col("_n") * F.lit(_norm(vec) or 1.0))
         )
         entry = F.struct(
             F.lit(topic).alias("topic"), F.lit(seed_word).alias("seed_word"), sim.alias("similarity")
@@ -118,7 +118,7 @@ def seed_similarity(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
     for topic, seed_word, vec in found:
         n = _norm(vec)
         sim = F.when((F.col("_n") == 0) | F.lit(n == 0), F.lit(0.0)).otherwise(
-            vx.dot("_v", vx.literal_vector(vec)) / (F.col("_n") * F.lit(n or 1.0))
+            vx.dot_constant("_v", vec) / (F.col("_n") * F.lit(n or 1.0))
         )
         other = (F.col("topic_a") != F.lit(topic)) | (F.col("seed_word") != F.lit(seed_word))
         entries.append(F.when(other, F.struct(F.lit(topic).alias("topic_b"), sim.alias("similarity"))))
