@@ -15,20 +15,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_CONF_KEY = "spark.checkpoint.dir"
-
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder for this session, setting it only for local runs."""
-    root = spark.conf.get(_CONF_KEY, None)
+    """Return the shared folder for this session, choosing one only for local runs."""
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{_CONF_KEY} must name a shared folder (HDFS, S3, ...) on a cluster"
-            )
+        if not sc.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder (HDFS, S3, ...) on a cluster")
         root = tempfile.mkdtemp(prefix="seedtopic-")
-        spark.conf.set(_CONF_KEY, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
