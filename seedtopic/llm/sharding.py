@@ -19,7 +19,7 @@ from seedtopic.workspace import shared_root
 #: The hash space is first cut into 2**14 ranges, and a range near a cut into 2**6 finer ones.
 FIRST_BITS, MORE_BITS = 14, 6
 #: Parts of each shard in which rows are numbered; the parts' row counts are broadcast.
-SLOT_PARTS = 4096
+SLOT_PARTS = 512
 
 
 class Ranges(NamedTuple):

@@ -83,11 +83,14 @@ def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds about ``CHUNK_BYTES`` of text, and one row at least."""
+def text_chunks(batches: Iterable[pa.RecordBatch], column: str, row_cost: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part holds about ``CHUNK_BYTES`` of text, and one row at least.
+
+    ``row_cost``: bytes that each row counts for besides its text.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-        total = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
+        total = np.cumsum(sizes.to_numpy(zero_copy_only=False) + row_cost, dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = total[start - 1] if start else 0
