@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedtopic.llm import byte_bpe, decontamination, exact_dedup, line_dedup, quality, sharding
+from seedtopic.llm import byte_bpe, decontamination, exact_dedup, line_dedup, near_dedup, quality, sharding
 from seedtopic.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -86,3 +86,8 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     decoded = byte_bpe.decode_ids(counted, ranks_path())
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that are nearly equal, and the document of each class that stays."""
+    return near_dedup.near_copies(_table(spark, data_dir, "documents")).drop("t1", "t2")
