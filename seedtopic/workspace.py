@@ -49,6 +49,14 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def remove_job_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run got from ``job_dir`` and no longer needs."""
+    if not path.startswith(f"{shared_root(spark)}/seedtopic/runs/"):
+        raise ValueError(f"not a folder of a run: {path}")
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, used to mark a folder as completely written."""
     fs, jpath = _fs(spark, path)
