@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedtopic.llm import byte_bpe, decontamination, exact_dedup, line_dedup, near_dedup, quality, sharding
+from seedtopic.llm import byte_bpe, decontamination, exact_dedup, html_text, line_dedup, near_dedup, quality, sharding
 from seedtopic.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -91,3 +91,10 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that are nearly equal, and the document of each class that stays."""
     return near_dedup.near_copies(_table(spark, data_dir, "documents")).drop("t1", "t2")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = _table(spark, data_dir, "pages")
+    found = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train_page_model(pages))
+    return found.select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))
