@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedtopic.llm import byte_bpe, decontamination, exact_dedup, html_text, line_dedup, near_dedup, quality, sharding
+from seedtopic.llm import byte_bpe, decontamination, exact_dedup, html_text, language_model, line_dedup, near_dedup, quality, sharding
+from seedtopic.llm import repeated_passages as passages
 from seedtopic.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -98,3 +99,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     found = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train_page_model(pages))
     return found.select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+#: Documents of this fold (of 7) are scored but never learned from.
+LANGUAGE_FOLDS = 7
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the text of each document is to a model of all other documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = quality.fold("doc_id", LANGUAGE_FOLDS) == HELD_OUT
+    scored = language_model.score_texts(docs, docs.where(~F.coalesce(held_out, F.lit(False))))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -46,7 +46,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    data: bytes  #: the lower-cased texts, a zero byte after each
+    data: bytes  #: the lower-cased texts, a line break after each
     start: np.ndarray  #: first byte of each word in data
     end: np.ndarray  #: byte after each word
     first: np.ndarray  #: first word of each text, and the number of all words at the end
@@ -61,8 +61,8 @@ class Words(NamedTuple):
 
 
 def split_words(texts: list[bytes | None], in_word: np.ndarray = IN_WORD) -> Words:
-    """Find and hash the words of some texts; a null has none."""
-    joined = b"\0".join(t or b"" for t in texts) + b"\0"
+    """Find and hash the words of some texts; a null has none.  ``in_word`` tells for each byte if words hold it."""
+    joined = b"\n".join(t or b"" for t in texts) + b"\n"
     data = LOWER[np.frombuffer(joined, dtype=np.uint8)]
     inside = in_word[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
