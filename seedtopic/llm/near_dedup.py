@@ -139,8 +139,12 @@ def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _with_leaders(keys: DataFrame, depth: int) -> DataFrame:
-    """Pair the members of each bucket with a few of them, chosen by hash."""
-    draws = [F.xxhash64("node", "key"), F.xxhash64("key", "node")]
+    """Pair the members of each bucket with a few of them.
+
+    Leaders are chosen by a hash of their own, so that the buckets of one large
+    class have many leaders in common and its members few different ones.
+    """
+    draws = [F.xxhash64("node"), F.xxhash64(F.lit(1), "node")]
     chosen = F.array_distinct(F.array(*(pick("node", draw) for draw in draws for pick in (F.min_by, F.max_by))))
     buckets = keys.groupBy("key").agg(F.count("*").alias("n"), chosen.alias("leaders")).where("n > 1")
     led = keys.join(buckets, "key").select("node", F.explode("leaders").alias("leader"))
