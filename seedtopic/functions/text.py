@@ -49,6 +49,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: What counts as whitespace: the characters of Java's \\s.
+BLANKS = " \t\n\x0b\f\r"
+
+
 def collapse_newlines(c: Column | str) -> Column:
     """Replace each run of ``\\r``/``\\n`` characters with one space."""
     return F.regexp_replace(_col(c), NEWLINE_RUN, " ")
@@ -80,7 +84,7 @@ def tokenize(c: Column | str, drop_empty: bool = False) -> Column:
     several branches, so pass a column rather than a costly expression.
     """
     text = _col(c)
-    stripped = F.regexp_replace(text, r"\s+\z", "")
+    stripped = F.rtrim(text, F.lit(BLANKS))
     tokens = (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -4,46 +4,27 @@ A text's vector is the sum of the vectors of its tokens that are in the
 vocabulary divided by the number of all its tokens (unknown and empty tokens
 count in the divisor); a text with no tokens gets the zero vector.
 
-Two ways compute it:
-
-* ``Word2VecModel.transform`` broadcasts the vocabulary once with the model and
-  embeds every row where it lies, with no shuffle.  It is used while the
-  vocabulary's vectors fit within ``BROADCAST_LIMIT_BYTES``.
-* Beyond that size the tokens are exploded, joined with the vector table on the
-  token (the join is planned by Spark and splits hot tokens when it skews), the
-  vectors are summed per row and the sums joined back.  Rows get stable ids from
-  a checkpoint of the input, so a re-run task sees the same ids.
+``Word2VecModel.transform`` broadcasts the vocabulary with the model and embeds
+every row where it lies, also in streams.  MLlib keeps the vocabulary on the
+driver while it trains, so a model's size is bounded by ``min_count``.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Vocabulary vectors (as doubles) up to this size are broadcast with the model.
-BROADCAST_LIMIT_BYTES = 1 << 30
-
-
-def vocabulary_bytes(model: Word2VecModel) -> int:
-    """Size of the model's vectors as doubles; the vocabulary lives on the driver."""
-    return model.getVectors().count() * model.getVectorSize() * 8
-
-
 def embed(
     df: DataFrame,
     model: Word2VecModel,
     tokens_col: str = "tokens",
     out_col: str = "features",
     as_array: bool = True,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Add the averaged vector of ``tokens_col`` as ``out_col`` (double array or
     ML vector)."""
-    if vocabulary_bytes(model) > broadcast_limit:
-        return embed_by_join(df, model, tokens_col, out_col, as_array)
     tmp = f"_{out_col}_vec"
     safe = f"_{out_col}_tokens"
     model = model.copy().setInputCol(safe).setOutputCol(tmp)
@@ -54,32 +35,3 @@ def embed(
     if as_array:
         return out.withColumn(out_col, vector_to_array(F.col(tmp))).drop(tmp)
     return out.withColumnRenamed(tmp, out_col)
-
-
-def embed_by_join(
-    df: DataFrame,
-    model: Word2VecModel,
-    tokens_col: str = "tokens",
-    out_col: str = "features",
-    as_array: bool = True,
-) -> DataFrame:
-    """The same vectors as ``embed`` through a join with the vocabulary table."""
-    from seedtopic import workspace
-    from seedtopic.operators.corpus import explode_elements
-
-    workspace.shared_root(df.sparkSession)
-    dim = model.getVectorSize()
-    keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    vectors = model.getVectors().select(F.col("word").alias("_tok"), F.col("vector").alias("_v"))
-    occurrences = explode_elements(keyed, tokens_col, "_tok", keep=["_row"])
-    sums = (
-        occurrences.join(vectors, "_tok")
-        .groupBy("_row")
-        .agg(Summarizer.sum(F.col("_v")).alias("_sum"))
-        .select("_row", vector_to_array("_sum").alias("_sum"))
-    )
-    n = F.size(tokens_col)
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    mean = F.when(F.col("_sum").isNull() | (n <= 0), zeros).otherwise(F.transform("_sum", lambda x: x / n))
-    out = keyed.join(sums, "_row", "left").withColumn(out_col, mean).drop("_row", "_sum")
-    return out if as_array else out.withColumn(out_col, array_to_vector(out_col))

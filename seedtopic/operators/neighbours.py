@@ -13,16 +13,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedtopic.functions import vectors as vx
 from seedtopic.operators.corpus import explode_elements
 
 SEED_CHUNK = 64
+#: Cluster of the words whose vector is zero.
+ZERO_CLUSTER = -1
 
 
 class MissingSeedError(ValueError):
@@ -38,7 +41,7 @@ def seed_vectors(seeds: DataFrame, vectors: DataFrame, seed_col: str = "seed_wor
     found = seeds.join(vectors, seeds[seed_col] == vectors["word"], "left").select(
         "topic", F.col(seed_col).alias("seed_word"), "vector"
     )
-    rows = found.collect()
+    rows = found.distinct().collect()
     missing = sorted({str(r["seed_word"]) for r in rows if r["vector"] is None})
     if missing:
         raise MissingSeedError(f"seed words without a vector: {', '.join(missing)}")
@@ -49,13 +52,18 @@ def _norm(values: Sequence[float]) -> float:
     return sum(v * v for v in values) ** 0.5
 
 
+def cosine(product: Column, norms: Column) -> Column:
+    """Cosine similarity from a dot product and the product of norms; rounding never leads beyond -1 or 1."""
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), product / norms))
+
+
 def _scored(vectors: DataFrame, chunk: list[tuple]) -> DataFrame:
     """One row per (seed, other word) with the cosine similarity."""
     base = vectors.select("word", vx.as_double("vector").alias("_v")).withColumn("_n", vx.norm("_v"))
     entries = []
     for topic, seed_word, vec in chunk:
         sim = F.when((F.col("_n") == 0) | F.lit(_norm(vec) == 0), F.lit(0.0)).otherwise(
-            vx.dot("_v", vx.literal_vector(vec)) / (F.col("_n") * F.lit(_norm(vec) or 1.0))
+            cosine(vx.dot("_v", vx.literal_vector(vec)), F.col("_n") * F.lit(_norm(vec) or 1.0))
         )
         entry = F.struct(
             F.lit(topic).alias("topic"), F.lit(seed_word).alias("seed_word"), sim.alias("similarity")
@@ -118,7 +126,7 @@ def seed_similarity(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
     for topic, seed_word, vec in found:
         n = _norm(vec)
         sim = F.when((F.col("_n") == 0) | F.lit(n == 0), F.lit(0.0)).otherwise(
-            vx.dot("_v", vx.literal_vector(vec)) / (F.col("_n") * F.lit(n or 1.0))
+            cosine(vx.dot("_v", vx.literal_vector(vec)), F.col("_n") * F.lit(n or 1.0))
         )
         other = (F.col("topic_a") != F.lit(topic)) | (F.col("seed_word") != F.lit(seed_word))
         entries.append(F.when(other, F.struct(F.lit(topic).alias("topic_b"), sim.alias("similarity"))))
@@ -141,7 +149,7 @@ def approximate_nearest_words(
     hold ``candidates_per_neighbour * k`` words; the candidates are reached by an
     equi-join on the cluster id.  Similarities of the returned pairs are exact.
     Zero vectors (similarity 0 to everything) join the candidates of every seed
-    only when the probed clusters hold fewer than ``k`` words.
+    only when all clusters together hold fewer words than are to be compared.
     """
     found = seed_vectors(seeds, vectors)
     spark = vectors.sparkSession
@@ -156,6 +164,8 @@ def approximate_nearest_words(
     centres = [c.tolist() for c in model.clusterCenters()]
     sizes = model.summary.clusterSizes
     assigned = model.transform(nonzero).select("word", "_v", "_n", "cluster")
+    zeros = base.where(F.col("_n") == 0).select("word", "_v", "_n", F.lit(ZERO_CLUSTER).alias("cluster"))
+    assigned = assigned.unionByName(zeros)
 
     budget = candidates_per_neighbour * k
     probes = []
@@ -173,6 +183,8 @@ def approximate_nearest_words(
             total += sizes[ci]
             if total >= budget:
                 break
+        if total < budget:
+            probes.append((topic, seed_word, ZERO_CLUSTER))
     probe_df = spark.createDataFrame(probes, "topic string, seed_word string, cluster int")
     candidates = assigned.join(F.broadcast(probe_df), "cluster").where(F.col("word") != F.col("seed_word"))
     seed_lookup = spark.createDataFrame(
@@ -180,7 +192,33 @@ def approximate_nearest_words(
     )
     with_seed = candidates.join(F.broadcast(seed_lookup), ["topic", "seed_word"])
     sim = F.when((F.col("_n") == 0) | (F.col("sn") == 0), F.lit(0.0)).otherwise(
-        vx.dot("_v", "sv") / (F.col("_n") * F.col("sn"))
+        cosine(vx.dot("_v", "sv"), F.col("_n") * F.col("sn"))
     )
     scored = with_seed.select("topic", "seed_word", "word", sim.alias("similarity"))
     return top_k_per_seed(scored, k)
+
+
+def similar_words(words: DataFrame, vectors: DataFrame, k: int = 50) -> DataFrame:
+    """For every row of ``words`` (column ``looked_up``), its ``k`` most similar other words in a trained vocabulary.
+
+    ``vectors`` is the table of a trained model, which MLlib keeps on the driver
+    anyway; it is broadcast as one matrix and each task compares its words with it.
+    Returns ``looked_up, rank, word, similarity``; unknown words give no rows.
+    """
+    known = vectors.orderBy("word").toPandas()
+    matrix = np.array(known["vector"].tolist(), dtype=float).reshape(len(known), -1)
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    names = known["word"].tolist()
+    shared = words.sparkSession.sparkContext.broadcast((names, matrix / np.where(norms > 0, norms, 1)))
+
+    def search(batches):
+        names, unit = shared.value
+        place = {w: i for i, w in enumerate(names)}
+        for batch in batches:
+            for word in batch["looked_up"]:
+                if word in place:
+                    similarity = np.clip(unit @ unit[place[word]], -1, 1)
+                    order = [i for i in np.argsort(-similarity, kind="stable")[: k + 1] if i != place[word]][:k]
+                    yield pd.DataFrame({"looked_up": word, "rank": range(1, len(order) + 1), "word": [names[i] for i in order], "similarity": similarity[order]})
+
+    return words.select("looked_up").mapInPandas(search, "looked_up string, rank int, word string, similarity double")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from seedtopic.functions import text as tx
 from seedtopic.operators import corpus as cp
 from seedtopic.operators import neighbours as nb
-from seedtopic.operators import sketches as sk
 from seedtopic.plans import vectors as vj
 from seedtopic.sources import tables
 
@@ -32,12 +31,14 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
     return estimate.select("n_distinct", F.lit(n_vocabulary).cast("bigint").alias("n_vocabulary"))
 
 
-def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 100, capacity: int = 1000) -> DataFrame:
-    """The ``k`` most frequent non-empty training tokens with count estimates that
-    exceed the exact counts by less than ``N / capacity``."""
+def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 100, tracked: int = 10000) -> DataFrame:
+    """The ``k`` most frequent non-empty training tokens with estimated counts.
+
+    Spark's frequent-items sketch never undercounts, and overcounts by less than
+    a thousandth of all tokens with ``tracked`` items or more."""
     tokens = cp.explode_elements(_training_tokens(spark, data_dir), "filtered_tokens", "token")
-    top = sk.top_frequent(tokens.where(F.col("token") != ""), "token", k, capacity)
-    return top.select(F.col("item").alias("token"), "est_n")
+    top = tokens.where(F.col("token") != "").agg(F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("token"), F.col("count").alias("est_n"))
 
 
 def approx_token_count_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

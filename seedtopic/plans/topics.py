@@ -55,7 +55,12 @@ class Settings:
 
 
 DEFAULT = Settings()
-WEAK_LABELING = Settings(drop_empty_tokens=True, scoring_without_stop_words=True)
+#: Several tasks train at once here; only a single one gives the same vectors in every run.
+WEAK_LABELING = Settings(partitions=4, drop_empty_tokens=True, scoring_without_stop_words=True)
+
+
+#: Artefacts that are only valid for one version of another.
+MADE_FROM = {"keywords": "word_model", "classifier": "keywords", "training_metrics": "keywords", "predictions": "classifier"}
 
 
 class TopicModels:
@@ -65,15 +70,18 @@ class TopicModels:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
-        self._word_model: Word2VecModel | None = None
-        self._classifier: PipelineModel | None = None
+        self._loaded: dict[str, object] = {}  # models by the path of their version
         inputs = [tables.table_path(data_dir, "forum_comments"), tables.table_path(data_dir, "topic_seeds")]
         key = workspace.input_signature(spark, inputs)
         self.root = workspace.keyed_dir(spark, "topic-models", key, dataclasses.astuple(settings))
 
     # -- paths and markers -------------------------------------------------
     def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder of an artefact; what is made from a trained one lies in a folder of that version."""
+        if name not in MADE_FROM:
+            return f"{self.root}/{name}"
+        source = workspace.require_version(self.spark, self._path(MADE_FROM[name]))
+        return f"{self.root}/{name}/{source.rsplit('/', 1)[-1]}"
 
     def _ready(self, name: str) -> bool:
         return workspace.latest_version(self.spark, self._path(name)) is not None
@@ -112,17 +120,16 @@ class TopicModels:
         )
         model = w2v.fit(self.training_tokens())
         models.save_word_model(model, self._path("word_model"))
-        self._word_model = models.load_word_model(self._path("word_model"))
-        return self._word_model
+        return self.word_model()
 
     def word_model(self) -> Word2VecModel:
-        """The stored word model, loaded once per ``TopicModels`` object."""
-        if self._word_model is None:
-            if self._ready("word_model"):
-                self._word_model = models.load_word_model(self._path("word_model"))
-            else:
-                self.train_word_model()
-        return self._word_model
+        """The newest stored word model; each version is loaded once."""
+        if not self._ready("word_model"):
+            return self.train_word_model()
+        version = workspace.require_version(self.spark, self._path("word_model"))
+        if version not in self._loaded:
+            self._loaded[version] = models.load_word_model(self._path("word_model"))
+        return self._loaded[version]
 
     # -- keywords --------------------------------------------------------------
     def extract_keywords(self) -> DataFrame:
@@ -133,6 +140,7 @@ class TopicModels:
         return models.read_keywords(self.spark, self._path("keywords"))
 
     def keywords(self) -> DataFrame:
+        self.word_model()
         if self._ready("keywords"):
             return models.read_keywords(self.spark, self._path("keywords"))
         return self.extract_keywords()
@@ -151,17 +159,17 @@ class TopicModels:
             train.unpersist()
         models.write_table(metrics, self._path("training_metrics"))
         models.save_classifier(model, self._path("classifier"), self.spark)
-        self._classifier = models.load_classifier(self._path("classifier"), self.spark)
-        return self._classifier
+        return self.classifier()
 
     def classifier(self) -> PipelineModel:
-        """The stored classifier, loaded once per ``TopicModels`` object."""
-        if self._classifier is None:
-            if self._ready("classifier"):
-                self._classifier = models.load_classifier(self._path("classifier"), self.spark)
-            else:
-                self.train_classifier()
-        return self._classifier
+        """The classifier of the newest keywords; each version is loaded once."""
+        self.keywords()
+        if not self._ready("classifier"):
+            return self.train_classifier()
+        version = workspace.require_version(self.spark, self._path("classifier"))
+        if version not in self._loaded:
+            self._loaded[version] = models.load_classifier(self._path("classifier"), self.spark)
+        return self._loaded[version]
 
     def training_metrics(self) -> DataFrame:
         self.classifier()
@@ -200,12 +208,15 @@ class TopicModels:
 
     def predictions(self) -> DataFrame:
         """The predictions table of the whole dump, written once."""
+        self.classifier()
         path = self._path("predictions")
         if not self._ready("predictions"):
             models.write_table(self.score(self.comments()), path)
         return models.read_table(self.spark, path)
 
 
+#: Training partitions for a large corpus.
+MANY_PARTITIONS = 16
 PREDICTION_COLUMNS = ("comment_id", "subreddit", "true_topic", "predicted_topic")
 
 
@@ -216,9 +227,8 @@ def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_word_vectors_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word-vector training spread over one training partition per core."""
-    parts = spark.sparkContext.defaultParallelism
-    m = TopicModels(spark, data_dir, dataclasses.replace(DEFAULT, partitions=parts))
+    """Word-vector training spread over many training partitions."""
+    m = TopicModels(spark, data_dir, dataclasses.replace(DEFAULT, partitions=MANY_PARTITIONS))
     return models.word_model_vectors(m.train_word_model())
 
 
@@ -306,19 +316,29 @@ def weak_topic_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("comment_id", "true_topic", "predicted_topic")
 
 
-def seed_keyword_search(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Nearest words in the trained word model for every seed word typed into the
-    seed table, after trimming and lower-casing it as comment text is; words
-    that the model does not know give no rows."""
-    model = TopicModels(spark, data_dir).word_model()
-    vectors = models.word_model_vectors(model)
-    typed = tables.topic_seeds(spark, data_dir).select(F.col("seed_word").alias("query")).where(
-        F.col("query").isNotNull()
+class UnknownWordError(ValueError):
+    """Raised when a word that was asked for is not in the vocabulary."""
+
+
+def seed_keyword_search(spark: SparkSession, data_dir: str, k: int = 50, word: str | None = None) -> DataFrame:
+    """The nearest words of every word that users typed, from the stored word model.
+
+    Typed words are compared without outer whitespace and in lower case.  A lookup
+    without an answer has one row with rank 0.  With ``word``, only that word is
+    looked up, and an unknown one is an error.
+    """
+    vectors = models.word_model_vectors(TopicModels(spark, data_dir).word_model())
+    if word is not None:
+        asked = spark.createDataFrame([(word.strip(tx.BLANKS).lower(),)], "looked_up string")
+        if vectors.join(asked, F.col("word") == F.col("looked_up")).isEmpty():
+            raise UnknownWordError(f"not in the vocabulary: {word!r}")
+        return nb.similar_words(asked, vectors, k).select(F.lit(word).alias("typed_word"), "rank", "word", "similarity")
+    looked_up = F.lower(F.btrim("typed_word", F.lit(tx.BLANKS)))
+    lookups = tables.word_lookups(spark, data_dir).select("lookup_id", "typed_word", looked_up.alias("looked_up"))
+    found = nb.similar_words(lookups.select("looked_up").distinct(), vectors, k)
+    return lookups.join(found, "looked_up", "left").select(
+        "lookup_id", "typed_word", F.coalesce("rank", F.lit(0)).alias("rank"), "word", "similarity"
     )
-    queries = typed.select("query", F.lower(F.trim("query")).alias("seed_word")).distinct()
-    known = queries.join(vectors.select(F.col("word").alias("seed_word")), "seed_word", "left_semi")
-    found = nb.nearest_words(vectors, known.withColumnRenamed("query", "topic"), k)
-    return found.select(F.col("topic").alias("query"), "seed_word", "rank", "word", "similarity")
 
 
 def rescore_changed_comments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Parser for raw comment-feed lines (one JSON object per line).
 
-Each line is parsed once into a Spark VARIANT.  The line is wrapped in ``[`` and
-``]`` before parsing so that trailing text or a second object after the first
-make the parse fail: a line is a JSON object only if the wrapped text is an
-array of exactly one element and that element is an object.  Fields are then
+Each line is parsed once into a Spark VARIANT, as the first element of an array
+whose second element is the line's own digest.  A line that closes the array
+early, or that holds more than one value, doesn't leave the digest in second
+place, so it is recognised as no JSON object.  Fields are then
 read by name with an explicit type check, so a number where a string is expected
 (or the reverse) gives null instead of a silent conversion.
 """
@@ -13,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedtopic.functions.text import BLANKS
 from seedtopic.operators.corpus import computed_once
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
+#: Seconds from 1970 to the first and last second of the years 1 to 9999.
+EPOCH_RANGE = (-62135596800, 253402300799)
+
 REASONS = ("empty", "not_json", "missing_id", "bad_created_utc")
 
 STRING_FIELDS = {
@@ -32,14 +36,15 @@ STRING_FIELDS = {
 
 def trimmed_line(line: Column) -> Column:
     """The line with trailing whitespace removed."""
-    return F.regexp_replace(line, r"\s+\z", "")
+    return F.rtrim(line, F.lit(BLANKS))
 
 
 def parse_object(line: Column) -> Column:
     """VARIANT of the line if it is exactly one JSON object, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed_line(line), F.lit("]")))
+    digest = F.sha2(line, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed_line(line), F.lit(',"'), digest, F.lit('"]')))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    one = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    one = (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == digest)
     is_object = F.schema_of_variant(first).startswith("OBJECT")
     return F.when(one & is_object, first)
 
@@ -52,8 +57,18 @@ def string_field(obj: Column, name: str) -> Column:
     return F.when(field_type(obj, name) == "STRING", F.try_variant_get(obj, f"$.{name}", "string"))
 
 
+def is_integer(kind: Column) -> Column:
+    """Whether a variant's type is an integer; those beyond bigint are decimals without a fraction."""
+    return kind.isin(*INTEGER_TYPES) | kind.rlike(r"^DECIMAL\((19|[23]\d),\s*0\)$")
+
+
+def to_timestamp(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; null outside the years 1 to 9999, such as for microseconds."""
+    return F.timestamp_seconds(F.when(seconds.between(*EPOCH_RANGE), seconds))
+
+
 def integer_field(obj: Column, name: str) -> Column:
-    return F.when(field_type(obj, name).isin(*INTEGER_TYPES), F.try_variant_get(obj, f"$.{name}", "bigint"))
+    return F.when(is_integer(field_type(obj, name)), F.try_variant_get(obj, f"$.{name}", "bigint"))
 
 
 def epoch_field(obj: Column, name: str, allow_digit_string: bool = False) -> Column:
@@ -62,20 +77,20 @@ def epoch_field(obj: Column, name: str, allow_digit_string: bool = False) -> Col
     if allow_digit_string:
         text = string_field(obj, name)
         seconds = F.coalesce(seconds, F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint")))
-    return F.timestamp_seconds(seconds)
+    return to_timestamp(seconds)
 
 
 def numeric_epoch_field(obj: Column, name: str) -> Column:
     """Any JSON number as epoch seconds; other types give null."""
     t = field_type(obj, name)
     is_number = F.greatest(*[t.startswith(p) for p in NUMBER_PREFIXES])
-    return F.timestamp_seconds(F.when(is_number, F.try_variant_get(obj, f"$.{name}", "double")))
+    return to_timestamp(F.when(is_number, F.try_variant_get(obj, f"$.{name}", "double")))
 
 
 def created_utc_ok(obj: Column) -> Column:
     t = field_type(obj, "created_utc")
     digits = (t == "STRING") & F.try_variant_get(obj, "$.created_utc", "string").rlike("^[0-9]+$")
-    return F.coalesce(t.isin(*INTEGER_TYPES) | digits, F.lit(False))
+    return F.coalesce(is_integer(t) | digits, F.lit(False))
 
 
 def rejection_reason(line: Column, obj: Column) -> Column:

@@ -69,11 +69,20 @@ TOPIC_JUDGMENTS_SCHEMA = T.StructType(
     ]
 )
 
+WORD_LOOKUPS_SCHEMA = T.StructType(
+    [
+        T.StructField("lookup_id", T.LongType()),
+        T.StructField("typed_word", T.StringType()),
+        T.StructField("typed_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "forum_comments": FORUM_COMMENTS_SCHEMA,
     "comment_feed": COMMENT_FEED_SCHEMA,
     "topic_seeds": TOPIC_SEEDS_SCHEMA,
     "word_vectors": WORD_VECTORS_SCHEMA,
+    "word_lookups": WORD_LOOKUPS_SCHEMA,
     "topic_judgments": TOPIC_JUDGMENTS_SCHEMA,
 }
 
@@ -87,27 +96,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an input that arrives in fewer splits than there are cores one
-    partition per core.
-
-    Large inputs arrive in many splits and are returned unchanged.  A small
-    table stored as a single row group would otherwise be cleaned and parsed by
-    one task.  Filters and column pruning still reach the scan below the
-    repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def forum_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "forum_comments"))
+    return read_table(spark, data_dir, "forum_comments")
 
 
 def comment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "comment_feed"))
+    return read_table(spark, data_dir, "comment_feed")
 
 
 def topic_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +112,10 @@ def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "word_vectors")
 
 
+def word_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "word_lookups")
+
+
 def topic_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_judgments")
 

@@ -296,21 +296,6 @@ def test_sentences_restore_tokens(spark):
     assert max(len(r["tokens"]) for r in chunks) == 1000
 
 
-def test_join_embedding_equals_broadcast_embedding(spark, sf001):
-    from seedtopic.plans import vectors as vj
-    from seedtopic.sources import tables
-
-    model = vj.table_word_model(spark, sf001)
-    tokens = cp.scoring_tokens(tables.forum_comments(spark, sf001))
-    small = {(r["comment_id"], r["retrieved_on"]): r["features"] for r in em.embed(tokens, model).collect()}
-    joined = em.embed(tokens, model, broadcast_limit=0).collect()
-    assert len(joined) == len(small) or len(joined) == tokens.count()
-    for r in joined:
-        want = small[(r["comment_id"], r["retrieved_on"])]
-        assert len(r["features"]) == len(want)
-        assert max(abs(a - b) for a, b in zip(r["features"], want)) < 1e-9
-
-
 def test_explode_elements_equals_explode(spark):
     rows = [(1, ["a", None, "b"]), (2, []), (3, None), (4, ["c"]), (5, ["", ""])]
     df = spark.createDataFrame(rows, "id int, arr array<string>")
@@ -342,3 +327,40 @@ def test_preview_rows_come_from_the_corpus(spark, sf001):
         text.setdefault(r["comment_id"], set()).add(r["clean_body"][:50])
     for r in rows:
         assert r["preview"] in text[r["comment_id"]]
+
+
+def test_feed_lines_with_odd_endings_and_numbers(spark):
+    """Made-up feed lines: trailing text after an object, huge numbers and a time in microseconds."""
+    from seedtopic.sources.feed import parse_lines, typed_fields
+
+    good = '{"id":"x","created_utc":1280000000'
+    lines = {
+        "plain": good + "}",
+        "blanks": good + "} \t" + " " * 80_000,
+        "bracket": good + "}]",
+        "junk": good + "}] junk",
+        "two": good + "}," + good + "}",
+        "micro": good + "000000}",
+        "huge": good + ',"score":123456789012345678901234}',
+    }
+    rows = parse_lines(spark.createDataFrame(list(lines.items()), "name string, line string"))
+    found = {r["name"]: r for r in rows.select("name", "reason", *typed_fields(F.col("_obj"))).collect()}
+    assert {k: r["reason"] for k, r in found.items()} == dict.fromkeys(lines) | dict.fromkeys(("bracket", "junk", "two"), "not_json")
+    assert found["micro"]["created_utc"] is None
+    assert found["plain"]["created_utc"] == found["huge"]["created_utc"] is not None
+    assert found["huge"]["score"] is None
+
+
+def test_similarity_limits_and_repeated_seeds(spark):
+    """Made-up vectors: equal ones, a zero vector and a seed that is listed twice."""
+    from seedtopic.operators import neighbours as nb
+
+    words = [("a", [0.1, 0.7, 0.3]), ("b", [0.1, 0.7, 0.3]), ("c", [-0.1, -0.7, -0.3]), ("d", [0.5, 0.0, 0.1]), ("zero", [0.0] * 3)]
+    vectors = spark.createDataFrame(words, "word string, vector array<float>")
+    seeds = spark.createDataFrame([("t", "a"), ("t", "a")], "topic string, seed_word string")
+    for search in (nb.nearest_words, nb.approximate_nearest_words):
+        found = search(vectors, seeds, 10).collect()
+        assert sorted(r["word"] for r in found) == ["b", "c", "d", "zero"]
+        assert all(-1 <= r["similarity"] <= 1 for r in found)
+    looked_up = spark.createDataFrame([("a",), ("none",), (None,)], "looked_up string")
+    assert [r["word"] for r in nb.similar_words(looked_up, vectors, 4).orderBy("rank").collect()] == ["b", "d", "zero", "c"]

@@ -38,22 +38,6 @@ def test_top_tokens_error_bounds(spark, sf001):
             assert token in got
 
 
-def test_top_tokens_with_a_small_summary(spark):
-    # Many partitions and a tiny summary force the bound to matter; rows are made up.
-    rows = [("hot",)] * 500 + [(f"w{i % 97}",) for i in range(3000)] + [(f"rare{i}",) for i in range(400)]
-    df = spark.createDataFrame(rows, "token string").repartition(16)
-    from seedtopic.operators import sketches as sk
-
-    est = {r["item"]: r["est_n"] for r in sk.frequent_items(df, "token", capacity=20).collect()}
-    exact = {}
-    for (t,) in rows:
-        exact[t] = exact.get(t, 0) + 1
-    n = len(rows)
-    for t, e in est.items():
-        assert exact[t] <= e < exact[t] + n / 20
-    assert "hot" in est
-
-
 def test_token_count_quantiles_rank_bounds(spark, sf001):
     got = {r["topic"]: r for r in sketches.approx_token_count_quantiles(spark, sf001).collect()}
     df = cp.scoring_text(tables.forum_comments(spark, sf001), keep=())

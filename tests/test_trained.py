@@ -129,12 +129,27 @@ def test_scoring_without_stop_words_rows(spark, data_dir):
     assert out.where(F.col("predicted_topic").isNull()).count() == 0
 
 
-def test_seed_keyword_search(spark, data_dir):
-    out = topics.seed_keyword_search(spark, data_dir).collect()
-    queries = {r["query"] for r in out}
-    assert "music" in queries
-    assert all(r["word"] != r["seed_word"] for r in out)
-    assert all(-1.0 <= r["similarity"] <= 1.0 for r in out)
+def test_word_lookups(spark, data_dir):
+    from seedtopic.sources import tables
+
+    typed = {r["lookup_id"] for r in tables.word_lookups(spark, data_dir).collect()}
+    found = topics.seed_keyword_search(spark, data_dir).collect()
+    assert {r["lookup_id"] for r in found} == typed
+    assert all((r["rank"] == 0) == (r["word"] is None) for r in found)
+    one = topics.seed_keyword_search(spark, data_dir, word=" Music\t").collect()
+    assert sorted(r["rank"] for r in one) == list(range(1, 51))
+    with pytest.raises(topics.UnknownWordError, match="nosuchword"):
+        topics.seed_keyword_search(spark, data_dir, word="nosuchword")
+
+
+def test_retraining_renews_what_was_made_from_the_old_model(spark, data_dir):
+    m = topics.TopicModels(spark, data_dir, topics.Settings(seed=7))
+    m.predictions()
+    before = {name: m._path(name) for name in topics.MADE_FROM}
+    m.train_word_model()
+    assert not m._ready("keywords")
+    m.predictions()
+    assert all(m._path(name) != path for name, path in before.items())
 
 
 def test_missing_active_seed_fails_expansion(spark, tmp_path, data_dir):
