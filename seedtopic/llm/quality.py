@@ -77,7 +77,7 @@ class QualityModel(NamedTuple):
 
 
 def training_features(labelled: DataFrame) -> DataFrame:
-    """``label`` and the distinct features of each text with their share of all its features."""
+    """``label`` and the distinct features of each text with their share of all its features, in thousandths."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "text"):
@@ -86,8 +86,8 @@ def training_features(labelled: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict(
                 {
                     "label": batch.column("label"),
-                    "bucket": pa.array([b.astype(np.int32).tobytes() for b, _ in rows], pa.binary()),
-                    "share": pa.array([(n / max(1, n.sum())).astype(np.float32).tobytes() for _, n in rows], pa.binary()),
+                    "bucket": pa.array([b.astype(np.uint16).tobytes() for b, _ in rows], pa.binary()),
+                    "share": pa.array([(1000 * n / max(1, n.sum())).astype(np.float16).tobytes() for _, n in rows], pa.binary()),
                 }
             )
 
@@ -105,7 +105,7 @@ def train_quality_model(labelled: DataFrame, id_col: str = "doc_id", text_col: s
     chosen = rows.where("label in (0, 1)")
     last = [r["at"] for r in chosen.select("at").orderBy("at").limit(most).tail(1)]
     chosen = chosen.where(F.col("at") <= last[0]) if last else chosen
-    examples = [(r["label"], np.frombuffer(r["bucket"], np.int32), np.frombuffer(r["share"], np.float32)) for r in training_features(chosen.orderBy("at").select("label", "text")).collect()]
+    examples = [(r["label"], np.frombuffer(r["bucket"], np.uint16), np.frombuffer(r["share"], np.float16)) for r in training_features(chosen.orderBy("at").select("label", "text")).toLocalIterator()]
     random = np.random.default_rng(1)
     rows_of = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
@@ -113,6 +113,7 @@ def train_quality_model(labelled: DataFrame, id_col: str = "doc_id", text_col: s
     for epoch in range(EPOCHS):
         for k, at in enumerate(random.permutation(len(examples))):
             label, bucket, share = examples[at]
+            share = share.astype(np.float32) / 1000
             rate = RATE * (1 - (epoch * len(examples) + k) / steps)
             mean = share @ rows_of[bucket]
             logits = weights @ mean + bias

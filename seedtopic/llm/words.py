@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at once; numpy needs about 40 bytes for each of them.
-CHUNK_BYTES = 1 << 21
+#: Text bytes handled at once; numpy needs up to 150 bytes for each of them.
+CHUNK_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
