@@ -105,7 +105,7 @@ def train_quality_model(labelled: DataFrame, id_col: str = "doc_id", text_col: s
     chosen = rows.where("label in (0, 1)")
     last = [r["at"] for r in chosen.select("at").orderBy("at").limit(most).tail(1)]
     chosen = chosen.where(F.col("at") <= last[0]) if last else chosen
-    examples = [(r["label"], np.frombuffer(r["bucket"], np.uint16), np.frombuffer(r["share"], np.float16)) for r in training_features(chosen.orderBy("at").select("label", "text")).toLocalIterator()]
+    examples = [(r["label"], np.frombuffer(r["bucket"], np.uint16), np.frombuffer(r["share"], np.float16)) for r in training_features(chosen.orderBy("at").select("label", "text")).collect()]
     random = np.random.default_rng(1)
     rows_of = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
