@@ -38,7 +38,7 @@ DARTS = COORDINATES * (math.log(COORDINATES) + 3)
 #: Chance of at most 0, 1, 2, ... darts in a region of unit weight and unit time.
 POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(18)])
 #: Offsets of the bands that are joined into finer bucket keys.
-FINER = ((0,), (0, 1), (0, 2), (0, 7), (0, 1, 3))
+FINER = ((0, 1), (0, 2), (0, 7), (0, 1, 3))
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,7 +138,7 @@ def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(sign, f"id {kind}, t1 long, t2 long, bands array<long>").withColumn("row", F.monotonically_increasing_id())
 
 
-def _with_leaders(keys: DataFrame, depth: int) -> DataFrame:
+def _with_leaders(keys: DataFrame) -> DataFrame:
     """Pair the members of each bucket with a few of them.
 
     Leaders are chosen by a hash of their own, so that the buckets of one large
@@ -147,34 +147,32 @@ def _with_leaders(keys: DataFrame, depth: int) -> DataFrame:
     draws = [F.xxhash64("node"), F.xxhash64(F.lit(1), "node")]
     chosen = F.array_distinct(F.array(*(pick("node", draw) for draw in draws for pick in (F.min_by, F.max_by))))
     buckets = keys.groupBy("key").agg(F.count("*").alias("n"), chosen.alias("leaders")).where("n > 1")
-    led = keys.join(buckets, "key").select("node", F.explode("leaders").alias("leader"))
-    return led.where("node <> leader").select("*", F.lit(depth).alias("depth"))
+    led = keys.join(buckets, "key").select("node", F.explode("leaders").alias("leader")).where("node <> leader")
+    return led.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of a node and a leader that share a bucket; ``depth``: most bands in a shared bucket's key."""
-    coarse = _with_leaders(nodes.select("node", F.explode("bands").alias("key")), 1).checkpoint()
-    crowded = coarse.select("node").unionByName(coarse.select(F.col("leader").alias("node"))).distinct()
-    close = nodes.join(crowded, "node")
-    found = coarse
-    for offsets in FINER[1:]:
-        parts = [F.element_at("bands", (F.col("at") + k) % BANDS + 1) for k in offsets]
-        keys = close.select("node", "bands", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("at"))
-        found = found.unionByName(_with_leaders(keys.select("node", F.xxhash64("at", *parts).alias("key")), len(offsets)))
-    return found.groupBy("node", "leader").agg(F.max("depth").alias("depth")).checkpoint()
+    """Pairs ``a`` and ``b`` of a node and a leader that share a bucket."""
+    coarse = _with_leaders(nodes.select("node", F.explode("bands").alias("key"))).checkpoint()
+    crowded = coarse.select(F.col("a").alias("node")).unionByName(coarse.select(F.col("b").alias("node"))).distinct()
+    keys = [F.xxhash64(F.lit(n), "at", *(F.element_at("bands", (F.col("at") + k) % BANDS + 1) for k in offsets)) for n, offsets in enumerate(FINER)]
+    places = nodes.join(crowded, "node").select("node", "bands", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("at"))
+    finer = _with_leaders(places.select("node", F.explode(F.array(*keys)).alias("key")))
+    return coarse.unionByName(finer).distinct().checkpoint()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those pairs whose texts are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, "text"):
-            for part in text_chunks([batch], "leader_text"):
-                enough = similarities(text_bytes(part.column("text")), text_bytes(part.column("leader_text"))) >= similarity
+        for batch in text_chunks(batches, "text_a"):
+            for part in text_chunks([batch], "text_b"):
+                enough = similarities(text_bytes(part.column("text_a")), text_bytes(part.column("text_b"))) >= similarity
                 yield part.select(["a", "b"]).filter(pa.array(enough))
 
-    both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    return both.select(F.col("node").alias("a"), F.col("leader").alias("b"), "text", "leader_text").mapInArrow(compare, "a long, b long")
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -193,25 +191,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     firsts = rows.groupBy("t1", "t2").agg(F.min("row").alias("node"))
     nodes = rows.where("bands is not null").select(F.col("row").alias("node"), "bands").join(firsts.select("node"), "node", "left_semi")
     pairs = _candidates(nodes)
-    wanted = pairs.select("node").unionByName(pairs.select(F.col("leader").alias("node"))).distinct()
+    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = rows.join(wanted, F.col("row") == F.col("node")).select("node", F.xxhash64("id").alias("id_hash"), "t1", "t2")
     texts = docs.select(F.xxhash64(id_col).alias("id_hash"), F.col(text_col).alias("text")).withColumns(_text_key("text"))
     texts = texts.join(wanted.hint("shuffle_hash"), ["id_hash", "t1", "t2"]).select("node", "text").checkpoint()
-    # the closest leader of each document settles most classes; what then still lies between two classes is compared too
-    nearest = pairs.groupBy("node").agg(F.max_by("leader", F.struct("depth", F.xxhash64("leader"))).alias("leader"))
-    edges = _similar(nearest, texts, similarity).checkpoint()
-    classes = connected_components(edges)
-    own, other = (F.coalesce(F.col(f"{x}.component"), F.col(c)) for x, c in (("own", "pairs.node"), ("other", "pairs.leader")))
-    between = (
-        pairs.alias("pairs")
-        .join(classes.alias("own"), F.col("pairs.node") == F.col("own.node"), "left")
-        .join(classes.alias("other"), F.col("pairs.leader") == F.col("other.node"), "left")
-        .where(own != other)
-        .select(F.greatest("pairs.node", "pairs.leader").alias("node"), F.least("pairs.node", "pairs.leader").alias("leader"))
-        .distinct()
-    )
-    edges = edges.unionByName(_similar(between, texts, similarity)).checkpoint()
-    classes = connected_components(edges)
+    classes = connected_components(_similar(pairs, texts, similarity))
     member = rows.select("id", "t1", "t2", "row").join(firsts, ["t1", "t2"]).join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     totals = member.groupBy("class").agg(
         F.max("id").alias("class_id"), F.count("*").alias("class_size"), F.coalesce(F.max_by("row", "id"), F.max("row")).alias("keep_row")
