@@ -41,10 +41,14 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document; ``intact``: they decode to the very same text."""
-    encoded = byte_bpe.encode_texts(docs, queries.ranks_path()).withColumn("token_ids", F.col("ids"))
-    decoded = byte_bpe.decode_ids(encoded, queries.ranks_path())
-    intact = F.col("decoded") == F.coalesce("doc.text", F.lit("")).cast("binary")
-    return decoded.select("doc.doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", intact.alias("intact"))
+    encoded = byte_bpe.encode_texts(docs, queries.ranks_path())
+    digest = F.sha2(F.coalesce("doc.text", F.lit("")).cast("binary"), 256)
+    # the exchange ends the encoding tasks, so that a core never holds an encoder and a decoder at once
+    encoded = encoded.select("doc.doc_id", digest.alias("digest"), "ids").repartition("doc_id", "digest")
+    decoded = byte_bpe.decode_ids(encoded.withColumn("token_ids", F.col("ids")), queries.ranks_path())
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", (F.sha2("decoded", 256) == F.col("digest")).alias("intact")
+    )
 
 
 STAGES = [
