@@ -44,6 +44,18 @@ def distinct_snapshots(comments: DataFrame) -> DataFrame:
 SOURCE_RANK = {"dump": 0, "feed": 1}
 
 
+UPDATE_ORDER = ("retrieved_on", "arrived_at", "feed_file", "line_no")
+
+
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """The feed row of each comment that wins over its other feed rows.
+
+    Rows without ``comment_id`` or ``retrieved_on`` can't update a comment.
+    """
+    usable = updates.where(F.col("comment_id").isNotNull() & F.col("retrieved_on").isNotNull())
+    return newest_per_key(usable, "comment_id", [F.col(c) for c in UPDATE_ORDER])
+
+
 def upsert_snapshots(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge feed rows into a comment table, keeping the newest snapshot per comment.
 
@@ -73,45 +85,3 @@ def hour_start(ts: Column | str) -> Column:
     """Truncate a timestamp to its UTC hour, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
-
-
-def _order_key(source: Column, retrieved_on: Column, arrived_at: Column, feed_file: Column, line_no: Column) -> Column:
-    """Ordering of candidate snapshots: later retrieval, then feed over dump, then
-    later arrival, greater file and line (null parts rank lowest)."""
-    rank = F.when(source == "feed", 1).otherwise(0)
-    return F.struct(retrieved_on, rank, arrived_at, feed_file, line_no)
-
-
-def upsert_into_current(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert feed rows into a table that already holds one row per comment.
-
-    The feed is reduced to its best row per comment (a shuffle of the feed
-    only) and combined with the current table by a full outer join on
-    ``comment_id``; when the current table is bucketed by ``comment_id`` the
-    join shuffles only the feed.  A feed row replaces the current row when its
-    ordering key is greater or equal, so merging the same feed again changes
-    nothing.
-    """
-    cols = list(CURRENT_COLUMNS)
-    extra = ["source", "arrived_at", "feed_file", "line_no"]
-    feed = updates.where(F.col("comment_id").isNotNull() & F.col("retrieved_on").isNotNull())
-    feed = feed.withColumn("source", F.lit("feed")).select(*cols, *extra)
-    best = newest_per_key(
-        feed,
-        "comment_id",
-        [F.col("retrieved_on"), F.lit(1), F.col("arrived_at"), F.col("feed_file"), F.col("line_no")],
-    )
-    c = current.select(*cols, *extra).alias("c")
-    f = best.alias("f")
-    joined = c.join(f, F.col("c.comment_id") == F.col("f.comment_id"), "full_outer")
-
-    def key(side: str) -> Column:
-        return _order_key(
-            F.col(f"{side}.source"), F.col(f"{side}.retrieved_on"), F.col(f"{side}.arrived_at"),
-            F.col(f"{side}.feed_file"), F.col(f"{side}.line_no"),
-        )
-
-    feed_wins = F.col("f.comment_id").isNotNull() & (F.col("c.comment_id").isNull() | (key("f") >= key("c")))
-    return joined.select(
-        *[F.when(feed_wins, F.col(f"f.{x}")).otherwise(F.col(f"c.{x}")).alias(x) for x in cols + extra]
-    )

@@ -17,6 +17,7 @@ INGEST_COLUMNS = [
 
 def parse_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line with typed fields; lines that are not one JSON object give nulls."""
+    fp.accept_repeated_keys(spark)
     feed = tables.comment_feed(spark, data_dir)
     parsed = feed.withColumn("_obj", fp.parse_object(F.col("line")))
     obj = F.col("_obj")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from seedtopic import workspace
 from seedtopic.operators import snapshots as sn
 from seedtopic.plans import feed as feed_jobs
-from seedtopic.sources import tables
-from seedtopic.sources.comment_store import CommentStore
+from seedtopic.sources import models, tables
 
 
 def current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,37 +34,18 @@ def hourly_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_COLUMNS = list(sn.CURRENT_COLUMNS) + ["source"]
 
 
-def comment_store(spark: SparkSession, data_dir: str) -> CommentStore:
-    """The current-comments table kept for the dump of ``data_dir``."""
-    dump_path = tables.table_path(data_dir, "forum_comments")
-    key = workspace.input_signature(spark, [dump_path])
-    return CommentStore(spark, workspace.keyed_dir(spark, "current-comments", key))
-
-
-def merge_feed(spark: SparkSession, store: CommentStore, dump: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into the store and return the new version.
+def merge_comment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the ingested feed into the current comments, newest snapshot per comment.
 
-    The first merge reduces the dump and the updates together (one shuffle of
-    both); later merges join the stored table, bucketed by ``comment_id``, with
-    the updates and shuffle only the updates.
+    The result follows from the dump and the feed alone, so merging the same
+    feed again changes nothing.  It is stored as the newest version of the
+    merged table, which readers take in place of the previous one.
     """
-    current = store.latest()
-    if current is None:
-        merged = sn.upsert_snapshots(dump, updates)
-    else:
-        merged = sn.upsert_into_current(current, updates)
-    cols = MERGED_COLUMNS + ["arrived_at", "feed_file", "line_no"]
-    return store.write(merged.select(*cols))
-
-
-def merge_comment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the ingested feed into the current comments, newest snapshot per
-    comment; the merged table replaces the previous version, and merging the
-    same feed again leaves it unchanged."""
-    dump = tables.forum_comments(spark, data_dir)
     updates = feed_jobs.accepted_feed_rows(tables.comment_feed(spark, data_dir))
-    merged = merge_feed(spark, comment_store(spark, data_dir), dump, updates)
-    return merged.select(*MERGED_COLUMNS)
+    merged = sn.upsert_snapshots(tables.forum_comments(spark, data_dir), updates)
+    path = workspace.keyed_dir(spark, "current-comments", data_dir)
+    models.write_table(merged.select(*MERGED_COLUMNS), path)
+    return models.read_table(spark, path)
 
 
 # Reference SQL (DuckDB).

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seedtopic import workspace
@@ -66,12 +66,14 @@ MADE_FROM = {"keywords": "word_model", "classifier": "keywords", "training_metri
 class TopicModels:
     """Artefacts of one training setup over ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, comments_json: str | None = None):
+        """``comments_json`` names a file or folder of JSON lines to use instead of the ``forum_comments`` table."""
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
         self._loaded: dict[str, object] = {}  # models by the path of their version
-        inputs = [tables.table_path(data_dir, "forum_comments"), tables.table_path(data_dir, "topic_seeds")]
+        self.comments_json = comments_json
+        inputs = [comments_json or tables.table_path(data_dir, "forum_comments"), tables.table_path(data_dir, "topic_seeds")]
         key = workspace.input_signature(spark, inputs)
         self.root = workspace.keyed_dir(spark, "topic-models", key, dataclasses.astuple(settings))
 
@@ -88,6 +90,8 @@ class TopicModels:
 
     # -- inputs --------------------------------------------------------------
     def comments(self) -> DataFrame:
+        if self.comments_json:
+            return tables.read_comment_dump(self.spark, self.comments_json)
         return tables.forum_comments(self.spark, self.data_dir)
 
     def active_seeds(self) -> DataFrame:
@@ -211,7 +215,9 @@ class TopicModels:
         self.classifier()
         path = self._path("predictions")
         if not self._ready("predictions"):
-            models.write_table(self.score(self.comments()), path)
+            comments = self.comments().withColumn("body_sha256", F.sha2("body", 256))
+            keep = ("comment_id", "retrieved_on", "subreddit", "body_sha256")
+            models.write_table(self.score(comments, keep=keep), path)
         return models.read_table(self.spark, path)
 
 
@@ -277,21 +283,14 @@ def evaluate_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_comments_per_topic(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most confident distinct comments per predicted topic.
 
-    The dense rank lets copies of one snapshot share a rank, so the per-partition
-    limit ahead of the shuffle stays exact; copies are removed afterwards.
+    Copies of a snapshot are removed before ranking, so that a comment with very
+    many copies can't fill the ranks of its topic.
     """
-    from pyspark.sql import Window
-
-    preds = TopicModels(spark, data_dir).predictions()
+    columns = ["predicted_topic", "comment_id", "retrieved_on", "probability"]
+    distinct = TopicModels(spark, data_dir).predictions().select(*columns).dropDuplicates(columns[:3])
     order = [F.col("probability").desc(), F.col("comment_id"), F.col("retrieved_on")]
-    w = Window.partitionBy("predicted_topic").orderBy(*order)
-    top = preds.withColumn("_dr", F.dense_rank().over(w)).where(F.col("_dr") <= k)
-    distinct = top.select("predicted_topic", "comment_id", "retrieved_on", "probability").dropDuplicates(
-        ["predicted_topic", "comment_id", "retrieved_on"]
-    )
-    w2 = Window.partitionBy("predicted_topic").orderBy(*order)
-    ranked = distinct.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
-    return ranked.select("predicted_topic", "rank", "comment_id", "retrieved_on", "probability")
+    ranked = distinct.withColumn("rank", F.row_number().over(Window.partitionBy("predicted_topic").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("predicted_topic", "rank", "comment_id", "retrieved_on", "probability")
 
 
 def score_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,42 +340,31 @@ def seed_keyword_search(spark: SparkSession, data_dir: str, k: int = 50, word: s
     )
 
 
+def with_stored_topics(comments: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Add ``predicted_topic`` to comments whose very text was scored before; null for the others."""
+    stored = predictions.groupBy("comment_id", "body_sha256").agg(F.first("predicted_topic").alias("predicted_topic"))
+    return comments.withColumn("body_sha256", F.sha2("body", 256)).join(stored, ["comment_id", "body_sha256"], "left")
+
+
 def rescore_changed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep predictions in step with merged feed updates, scoring only changed text.
 
-    The predictions of the dump's current comments are joined with the merged
-    comment table by ``comment_id``; a prediction whose body hash is unchanged is
-    kept (with the new snapshot time), every other eligible comment is scored,
-    and comments that became deleted, removed or ineligible leave the table.
+    A stored prediction is kept, with the new snapshot time, if the comment still
+    has the text it was made for.  Every other eligible comment is scored, and
+    comments that became deleted, removed or ineligible leave the table.
     """
     m = TopicModels(spark, data_dir)
-    dump = m.comments()
-    body_hash = F.sha2(F.col("body"), 256)
-
-    def eligible(df: DataFrame) -> DataFrame:
-        return cp.filter_communities(cp.drop_deleted(df))
-
-    before_dir = workspace.job_dir(spark, "predictions-before")
-    before = eligible(sn.current_snapshots(dump))
-    scored_before = m.score(before.withColumn("_h", body_hash), keep=("comment_id", "_h"))
-    scored_before.select(
-        "comment_id", F.col("_h").alias("body_sha256"), "predicted_topic"
-    ).write.parquet(before_dir)
-    previous = spark.read.parquet(before_dir)
-
     updates = feed_jobs.accepted_feed_rows(tables.comment_feed(spark, data_dir))
-    from seedtopic.plans.snapshots import comment_store, merge_feed
-
-    merged = merge_feed(spark, comment_store(spark, data_dir), dump, updates)
-    current = eligible(merged).withColumn("body_sha256", body_hash)
-    joined = current.join(previous, ["comment_id", "body_sha256"], "left")
-    kept = joined.where(F.col("predicted_topic").isNotNull()).select(
-        "comment_id", "subreddit", F.col("retrieved_on").alias("body_retrieved_on"), "predicted_topic"
-    )
-    changed = joined.where(F.col("predicted_topic").isNull()).drop("predicted_topic")
-    rescored = m.score(changed, keep=("comment_id", "subreddit", "retrieved_on")).select(
-        "comment_id", "subreddit", F.col("retrieved_on").alias("body_retrieved_on"), "predicted_topic"
-    )
+    current = cp.filter_communities(cp.drop_deleted(sn.upsert_snapshots(m.comments(), updates)))
+    joined = with_stored_topics(current, m.predictions())
+    unscored = F.col("predicted_topic").isNull()
+    joined_dir = workspace.job_dir(spark, "predictions-before")
+    columns = ["comment_id", "subreddit", "retrieved_on", "predicted_topic", F.when(unscored, F.col("body")).alias("body")]
+    joined.select(*columns).write.parquet(joined_dir)
+    joined = spark.read.parquet(joined_dir)
+    rescored = m.score(joined.where(unscored).drop("predicted_topic"), keep=("comment_id", "subreddit", "retrieved_on"))
+    names = ["comment_id", "subreddit", F.col("retrieved_on").alias("body_retrieved_on"), "predicted_topic"]
     out_dir = workspace.job_dir(spark, "predictions-after")
-    kept.unionByName(rescored).write.parquet(out_dir)
+    joined.where(~unscored).select(*names).unionByName(rescored.select(*names)).write.parquet(out_dir)
+    workspace.remove_job_dir(spark, joined_dir)
     return spark.read.parquet(out_dir)

@@ -10,7 +10,7 @@ read by name with an explicit type check, so a number where a string is expected
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedtopic.functions.text import BLANKS
@@ -39,6 +39,11 @@ def trimmed_line(line: Column) -> Column:
     return F.rtrim(line, F.lit(BLANKS))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session's JSON parser take objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(line: Column) -> Column:
     """VARIANT of the line if it is exactly one JSON object, else null."""
     digest = F.sha2(line, 256)
@@ -109,6 +114,7 @@ def parse_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
 
     The result is fenced so that filters on ``reason`` do not parse lines again.
     """
+    accept_repeated_keys(feed.sparkSession)
     parsed = feed.withColumn("_obj", parse_object(F.col(line_col)))
     return computed_once(parsed.withColumn("reason", rejection_reason(F.col(line_col), F.col("_obj"))))
 

@@ -239,27 +239,33 @@ def await_all(queries: list[StreamingQuery]) -> None:
 def start_merge(
     spark: SparkSession,
     ingest_dir: str,
-    store,
-    dump: DataFrame,
+    changes_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert every micro-batch of typed feed rows into the current-comments store.
+    """Append the newest row of every comment in each micro-batch to ``changes_dir``.
 
-    The first micro-batch starts the store from the dump; later ones join the
-    bucketed store with the micro-batch, shuffling only the micro-batch.  The
-    upsert is idempotent, so a micro-batch replayed after a failure leaves the
-    table as it was.
+    A micro-batch writes only what it brings, never the table of all comments;
+    ``merged_comments`` puts both together.  A replayed micro-batch appends its
+    rows once more, which changes no result.
     """
-    from seedtopic.plans.snapshots import merge_feed
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_feed(spark, store, dump, batch)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(changes_dir)(sn.newest_updates(batch), batch_id)
 
     stream = read_typed_stream(spark, ingest_dir)
     return _trigger(
-        stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir),
+        stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir),
         available_now,
         interval,
     ).start()
+
+
+def merged_comments(spark: SparkSession, comments: DataFrame, changes_dir: str) -> DataFrame:
+    """The current comments: ``comments`` with all changes that ``start_merge`` has written.
+
+    Store the result from time to time and start a new folder of changes over it,
+    so that the changes stay few.
+    """
+    return sn.upsert_snapshots(comments, spark.read.parquet(changes_dir))

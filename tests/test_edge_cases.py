@@ -341,6 +341,7 @@ def test_feed_lines_with_odd_endings_and_numbers(spark):
         "junk": good + "}] junk",
         "two": good + "}," + good + "}",
         "micro": good + "000000}",
+        "repeated": good + ',"score":1,"score":2}',
         "huge": good + ',"score":123456789012345678901234}',
     }
     rows = parse_lines(spark.createDataFrame(list(lines.items()), "name string, line string"))
@@ -349,6 +350,7 @@ def test_feed_lines_with_odd_endings_and_numbers(spark):
     assert found["micro"]["created_utc"] is None
     assert found["plain"]["created_utc"] == found["huge"]["created_utc"] is not None
     assert found["huge"]["score"] is None
+    assert found["repeated"]["score"] == 2
 
 
 def test_similarity_limits_and_repeated_seeds(spark):

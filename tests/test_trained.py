@@ -116,6 +116,29 @@ def test_rescoring_equals_scoring_everything(spark, data_dir):
     assert got.count() == got.select("comment_id").distinct().count()
 
 
+def test_only_changed_texts_lack_a_stored_topic(spark):
+    # made-up comments and predictions
+    comments = spark.createDataFrame([("a", "same"), ("b", "changed"), ("c", "new")], "comment_id string, body string")
+    scored = spark.createDataFrame([("a", "same", "music"), ("a", "same", "music"), ("b", "before", "gaming")], "comment_id string, body string, predicted_topic string")
+    found = topics.with_stored_topics(comments, scored.withColumn("body_sha256", F.sha2("body", 256)).drop("body"))
+    assert sorted((r["comment_id"], r["predicted_topic"]) for r in found.collect()) == [("a", "music"), ("b", None), ("c", None)]
+
+
+def test_models_from_json_lines(spark, data_dir, tmp_path):
+    comments = tables.forum_comments(spark, data_dir)
+    path = str(tmp_path / "dump")
+    comments.select(F.col("comment_id").alias("id"), "subreddit", "body", F.unix_seconds("retrieved_on").alias("retrieved_on")).write.json(path)
+    m = topics.TopicModels(spark, data_dir, comments_json=path)
+    assert m.predictions().count() == corpus.prepare_scoring_corpus(spark, data_dir).count()
+    assert m.root != topics.TopicModels(spark, data_dir).root
+
+
+def test_predictions_beat_the_most_frequent_topic(spark, data_dir):
+    out = topics.weak_topic_labeling(spark, data_dir)
+    right = out.where("true_topic = predicted_topic").count()
+    assert right > out.groupBy("true_topic").count().agg(F.max("count")).first()[0]
+
+
 def test_weak_labeling_rows(spark, data_dir):
     out = topics.weak_topic_labeling(spark, data_dir)
     assert out.columns == ["comment_id", "true_topic", "predicted_topic"]
