@@ -1,9 +1,12 @@
 """Vectors and numbered labels of the keywords that the classifier learns from."""
 
 import re
+import warnings
 
 import numpy as np
+import pytest
 
+from seedtopic.operators.classify import AllZeroCoefficientsWarning, train_classifier
 from seedtopic.plans import labels, vectors
 from seedtopic.sources import tables
 
@@ -35,3 +38,14 @@ def test_upper_case_keyword_gets_the_lower_case_vector(spark, tmp_path):
     seeds.write.parquet(tables.table_path(str(tmp_path), "topic_seeds"))
     found = {r["word"]: r["features"] for r in vectors.embed_keywords(spark, str(tmp_path)).collect()}
     assert found["Music"] == found["music"] == vector(0, 1)
+
+
+def test_warning_when_the_penalty_leaves_no_coefficient(spark):
+    # made-up vectors of two labels that are easy to tell apart
+    rows = [("a", [1.0, 0.0]), ("a", [0.9, 0.1]), ("b", [0.0, 1.0]), ("b", [0.1, 0.9])]
+    train = spark.createDataFrame(rows, "label string, features array<double>")
+    with pytest.warns(AllZeroCoefficientsWarning):
+        train_classifier(train, reg_param=100.0)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", AllZeroCoefficientsWarning)
+        train_classifier(train, reg_param=0.01)
