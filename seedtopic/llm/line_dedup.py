@@ -73,7 +73,7 @@ def _drop_frequent(lines: DataFrame, min_docs: int) -> DataFrame:
 
 def _drop_ordered(lines: DataFrame, min_docs: int) -> DataFrame:
     same = Window.partitionBy("h1", "h2")
-    ordered = same.orderBy(F.col("id").desc(), "pos")
+    ordered = same.orderBy(F.col("id").desc())  # without the position, so that the rank counts documents, not lines
     return (
         lines.repartitionByRange("h1", "h2")
         .withColumns({"keep_id": F.first("id").over(ordered), "n": F.dense_rank().over(ordered)})

@@ -55,5 +55,16 @@ def test_ordered_path_alone(table, monkeypatch):
     assert check(rows, table(rows)) > 100
 
 
+def test_ordered_path_counts_documents(table, monkeypatch):
+    """A line that few documents hold stays, however often each of them repeats it."""
+    from seedtopic.llm import line_dedup
+
+    monkeypatch.setattr(line_dedup, "FREQUENT", 1)
+    often = "the most frequent line of all, found in each of the documents"
+    lines = [f"a line that stands several times in {n} documents" for n in range(1, 7)]
+    rows = [(i, "\n".join([often] * 9 + [line for n, line in enumerate(lines, 1) if i < n for _ in range(4)])) for i in range(8)]
+    assert check(rows, table(rows)) == 7 * 9 + 4 * 4 + 5 * 4
+
+
 def test_no_rows(table):
     assert drop_repeated_lines(table([])).count() == 0
