@@ -28,6 +28,8 @@ BLOCKS = frozenset(
 )
 #: Elements whose text is never shown as part of an article.
 HIDDEN = frozenset("head title script style template noscript svg select textarea button iframe object".split())
+#: Elements that a head can hold; anything else ends it, because its end tag can be left out.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta script style template noscript noframes".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: A start tag that closes an open element, up to the nearest element that holds it.
 CLOSES = {
@@ -65,6 +67,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head(anywhere=tag == "body")
         if tag == "br":
             self.handle_data(" ")
         if tag in BLOCKS:
@@ -110,7 +114,18 @@ class Page(HTMLParser):
         del self.open[k:]
         self.block = self.open[-1][1] if self.open else 0
 
+    def _end_head(self, anywhere: bool) -> None:
+        """Close a head that is the innermost open element, or one that is open ``anywhere``."""
+        for k in range(len(self.open) - 1, -1, -1) if self.hidden else ():
+            if self.open[k][0] == "head":
+                self._close_from(k)
+                return
+            if not anywhere:
+                return
+
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._end_head(anywhere=False)
         if self.hidden:
             return
         if self.broken:

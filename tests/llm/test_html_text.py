@@ -65,6 +65,14 @@ def test_unseen_layouts(spark, filler):
     assert extra < 0.05 * shared
 
 
+def test_head_without_end_tag():
+    """Whatever a head can't hold ends it; what it can hold stays hidden."""
+    head = "<html><head><meta charset='utf-8'><title>No</title><noscript><div>no</div></noscript><style>p{}</style>\n"
+    for start in ("<body>", "<body><article>", "<div>", "<p>", "<span>", "", "</head><body>", "<noscript><body>"):
+        page = Page(f"{head}{start}Waves hit the coast.<p>Trains stopped.")
+        assert page.text(np.ones(len(page.tag), bool)) == "Waves hit the coast.\n\nTrains stopped.", start
+
+
 def test_choice_is_consistent():
     page = Page("<div><p>a</p><div><p>b</p></div></div>")
     kept = page.article_blocks(np.array([50.0, 2, 3, -9, 4]))
