@@ -1,11 +1,10 @@
-"""Passages that documents share, found with a sparse suffix array.
-
-A suffix is the text of a document from some word on.  Only suffixes that start
-at minimisers are kept: the least hash of eight words within every stretch of
-43, so any 50 words that two documents share hold a suffix start of both.
-Suffixes whose first eight words occur once are dropped, the others are sorted
-over the cluster, and neighbours in that order are compared and their match is
-extended to the left and to the right.
+"""Passages that documents share, found by the hashes of all runs of words that can repeat.
+
+Two documents share a passage of 50 words if they hold an equal run of 50 words.
+Hashing every run of every document would be wasteful, so runs are first judged by
+their minimiser: the least hash of eight words within them.  Equal runs have equal
+minimisers, so a run whose minimiser no other document holds is unique.  All other
+runs are hashed and counted, each of them, however frequent its parts are.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from seedtopic.llm.words import Words, runs, split_words, text_bytes, text_chunk
 from seedtopic.workspace import shared_root
 
 GRAM_WORDS = 8
-#: Rows that are carried from one batch of sorted suffixes to the next, and from one partition to the next.
-CARRIED, EDGE = 64, 8
 
 
 def _sliding(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -36,7 +33,7 @@ def _sliding(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
 
 
 def minimisers(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words at which a suffix is kept, and the hash of the eight words there.
+    """Words at which a minimiser starts, and the hash of the eight words there.
 
     Any ``least`` consecutive words of a text hold one that depends on these words alone.
     """
@@ -52,7 +49,7 @@ def minimisers(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
     return at, grams[at]
 
 
-def _suffix_starts(rows: DataFrame, least: int) -> DataFrame:
+def _minimiser_starts(rows: DataFrame, least: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "text"):
             words = split_words(text_bytes(batch.column("text")))
@@ -65,94 +62,33 @@ def _suffix_starts(rows: DataFrame, least: int) -> DataFrame:
     return rows.select("doc", "text").mapInArrow(find, "doc long, at int, gram long")
 
 
-def _suffixes(rows: DataFrame, starts: DataFrame, least: int) -> DataFrame:
-    """Up to ``least`` words from each start on, and as many before it (the nearest first), two bytes for each word."""
-    around = np.arange(least)
+def _runs(rows: DataFrame, starts: DataFrame, least: int) -> DataFrame:
+    """Place and hash of each run of ``least`` words that has its minimiser at one of the ``starts``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "text"):
             words = split_words(text_bytes(batch.column("text")))
-            short = np.append((words.hashes >> np.uint64(48)).astype(">u2"), np.uint16(0))
-            counts = [len(x) for x in batch.column("starts").to_pylist()]
-            owner = np.repeat(np.arange(len(counts)), counts)
-            at = batch.column("starts").flatten().to_numpy() + words.first[owner]
-            for part in np.array_split(np.arange(len(at)), len(at) // 20_000 + 1):
-                here, text = at[part], owner[part]
-                after, before = words.first[text + 1] - here, here - words.first[text]
-                right = short[np.minimum(here[:, None] + around, len(short) - 1)] * (around < after[:, None])
-                left = short[np.maximum(here[:, None] - 1 - around, 0)] * (around < before[:, None])
-                cut = [pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * least), len(part), [None, pa.py_buffer(x.astype(">u2").tobytes())]).cast(pa.binary()) for x in (right, left)]
-                yield pa.RecordBatch.from_arrays(
-                    [*cut, batch.column("id").take(pa.array(text)), pa.array((here - words.first[text]).astype(np.int32)), pa.array(np.minimum(after, least).astype(np.int32)), pa.array(np.minimum(before, least).astype(np.int32))],
-                    ["right", "left", "id", "at", "after", "before"],
-                )
+            owner, lists = words.text_of_word(), batch.column("starts")
+            grams, hashes = runs(words.hashes, GRAM_WORDS), runs(words.hashes, least)
+            at = lists.flatten().to_numpy() + np.repeat(words.first[:-1], [len(x) for x in lists.to_pylist()])
+            given = np.full(len(grams), 2**64 - 1, np.uint64)
+            given[at] = grams[at]
+            minimiser = _sliding(grams, least - GRAM_WORDS + 1, np.minimum)
+            found = np.flatnonzero((_sliding(given, least - GRAM_WORDS + 1, np.minimum) == minimiser) & (owner[: len(hashes)] == owner[least - 1 :]))
+            text = owner[found]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": batch.column("id").take(pa.array(text)),
+                    "start": pa.array((found - words.first[text]).astype(np.int32)),
+                    "gram": pa.array(minimiser[found].view(np.int64)),
+                    "run": pa.array(hashes[found].view(np.int64)),
+                }
+            )
 
     kind = rows.schema["id"].dataType.simpleString()
     wanted = starts.groupBy("doc").agg(F.collect_set("at").alias("starts"))
     found = rows.join(wanted.hint("shuffle_hash"), "doc").select("id", "text", "starts")
-    return found.mapInArrow(read, f"right binary, left binary, id {kind}, at int, after int, before int")
-
-
-class _Sides:
-    """The words after and before the starts of some suffixes, to see how far two of them agree."""
-
-    def __init__(self, table: pa.Table, least: int):
-        self.sides = [
-            (np.frombuffer(b"".join(table[side].to_pylist()), np.uint16).reshape(-1, least), table[length].to_numpy())
-            for side, length in (("right", "after"), ("left", "before"))
-        ]
-
-    def shared(self, one: np.ndarray, two: np.ndarray) -> list[np.ndarray]:
-        found = []
-        for words, length in self.sides:
-            differ = np.column_stack([words[one] != words[two], np.ones(len(one), bool)])
-            found.append(np.minimum(differ.argmax(axis=1), np.minimum(length[one], length[two])))
-        return found
-
-
-def _compare_neighbours(sorted_suffixes: DataFrame, least: int) -> DataFrame:
-    """Matches of ``least`` words or more between neighbours that are from different documents.
-
-    The first and last suffixes of each partition are returned too, without
-    ``start``, because their neighbours are in other partitions.
-    """
-    kind = sorted_suffixes.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, start int, end int, other {kind}, right binary, left binary, at int, after int, before int"
-
-    def rows(table: pa.Table, **matched: object) -> Iterator[pa.RecordBatch]:
-        """Complete some columns with nulls."""
-        kinds = {"start": pa.int32(), "end": pa.int32(), "other": table["id"].type}
-        kinds = {"id": table["id"].type, **kinds, "right": pa.binary(), "left": pa.binary(), "at": pa.int32(), "after": pa.int32(), "before": pa.int32()}
-        given = matched or {n: table[n] for n in table.column_names}
-        size = len(given["id"])
-        full = {n: given[n] if n in given else pa.nulls(size, t) for n, t in kinds.items()}
-        yield from pa.table(full).cast(pa.schema(kinds)).combine_chunks().to_batches()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = None
-        for batch in (b for b in batches if b.num_rows):
-            table = pa.Table.from_batches([batch])
-            if carried is None:
-                yield from rows(table.slice(0, EDGE))
-            table = pa.concat_tables([carried, table]) if carried else table
-            _, ids = np.unique(table["id"].to_pandas().fillna(-1), return_inverse=True)
-            place = np.arange(len(ids))
-            run = np.maximum.accumulate(np.where(np.diff(ids, prepend=-1) != 0, place, 0))  # first suffix of the same document in a row
-            one, two = np.concatenate([run - 1, place - 1, place - 2, place - 3]), np.tile(place, 4)
-            good = (one >= 0) & (ids[one] != ids[two])
-            one, two, sides = one[good], two[good], _Sides(table, least)
-            for part in np.array_split(np.arange(len(one)), len(one) // 50_000 + 1):
-                a, b = one[part], two[part]
-                after, before = sides.shared(a, b)
-                enough = after + before >= least
-                for x, y in ((a[enough], b[enough]), (b[enough], a[enough])):
-                    at = table["at"].to_numpy()[x]
-                    yield from rows(table, id=table["id"].take(x), start=at - before[enough], end=at + after[enough], other=table["id"].take(y))
-            carried = table.slice(max(0, len(table) - CARRIED))
-        if carried:
-            yield from rows(carried.slice(max(0, len(carried) - EDGE)))
-
-    return sorted_suffixes.mapInArrow(compare, schema)
+    return found.mapInArrow(read, f"id {kind}, start int, gram long, run long")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
@@ -167,14 +103,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     shared_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc")).where("text is not null")
-    starts = _suffix_starts(rows, least)
-    repeated = starts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    suffixes = _suffixes(rows, starts.join(repeated, "gram").select("doc", "at"), least)
-    order = ["right", "left", "id", "at"]
-    found = _compare_neighbours(suffixes.repartitionByRange(*order).sortWithinPartitions(*order), least).checkpoint()
-    edges = found.where("start is null").select("right", "left", "id", "at", "after", "before")
-    matches = found.where("start is not null").unionByName(_compare_neighbours(edges.coalesce(1).sortWithinPartitions(*order), least).where("start is not null"))
-    matches = matches.groupBy("id", "start", "end").agg(F.max("other").alias("other"))
+    starts = _minimiser_starts(rows, least)
+    repeated = starts.groupBy("gram").agg(F.min("doc").alias("one"), F.max("doc").alias("two")).where("one <> two").select("gram")
+    same = Window.partitionBy("gram", "run")
+    homes = {"low": F.min("id").over(same), "high": F.max("id").over(same), "unnamed": F.max(F.col("id").isNull()).over(same)}
+    found = _runs(rows, starts.join(repeated, "gram").select("doc", "at"), least).withColumns(homes)
+    other = F.when(~F.col("id").eqNullSafe(F.col("high")), F.col("high")).when(F.col("low") != F.col("high"), F.col("low"))
+    shared = found.where("low <> high or (unnamed and low is not null)")
+    matches = shared.select("id", "start", (F.col("start") + least).alias("end"), other.alias("other"))
     own = Window.partitionBy("id").orderBy("start", "end")
     new = F.col("start") > F.coalesce(F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     joined = matches.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(own.rowsBetween(Window.unboundedPreceding, 0)))

@@ -52,6 +52,17 @@ def test_passage_in_most_documents(table):
     assert all(27 <= first <= 30 and 100 <= end <= 103 for first, end in found.values())
 
 
+def test_passage_repeated_within_a_document(table):
+    """Every occurrence counts, also if the only other document follows all of them in any order."""
+    passage = unique_prose(1, 60)
+    for many, once in ((1, 2), (2, 1)):
+        rows = [(many, " ".join(f"{passage} {unique_prose(10 + k, 20)}" for k in range(100))), (once, f"{passage} {unique_prose(5, 20)}")]
+        rows += [(100 + k, unique_prose(100 + k, 90)) for k in range(20)]
+        found = {(r.doc_id, r.first_word, r.end_word) for r in repeated_passages(table(rows)).collect()}
+        assert found == brute_force(rows)
+        assert len(found) == 101
+
+
 def test_odd_rows_and_no_rows(table, odd_rows):
     assert repeated_passages(table(odd_rows)).where("n_words < 50").count() == 0
     assert repeated_passages(table([])).count() == 0
