@@ -63,6 +63,16 @@ def test_passage_repeated_within_a_document(table):
         assert len(found) == 101
 
 
+def test_rare_passages_that_end_in_a_frequent_phrase(table):
+    phrase = unique_prose(1, 20)
+    rare = [f"{unique_prose(10_000 + k, 35)} {phrase}" for k in range(100)]
+    rows = [(k, f"{rare[k % 100]} {unique_prose(20_000 + k, 30)}") for k in range(200)]
+    rows += [(1000 + k, f"{unique_prose(30_000 + k, 30)} {phrase} {unique_prose(40_000 + k, 30)}") for k in range(2000)]
+    found = {(r.doc_id, r.first_word, r.end_word) for r in repeated_passages(table(rows)).collect()}
+    assert found == brute_force(rows)
+    assert len(found) == 200
+
+
 def test_odd_rows_and_no_rows(table, odd_rows):
     assert repeated_passages(table(odd_rows)).where("n_words < 50").count() == 0
     assert repeated_passages(table([])).count() == 0
