@@ -116,14 +116,17 @@ def seed_similarity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_word_model(spark: SparkSession, data_dir: str, dim: int = DIM) -> Word2VecModel:
     """The word-vector table as a Word2Vec model, stored once per input version.
 
-    Rows whose vector is null or not ``dim`` long are left out (they are reported
-    by ``validate_word_vectors``), so every stored vector has the model's size.
+    Raises ``ValueError`` with the first words whose vector is null or not ``dim``
+    long; ``validate_word_vectors`` lists vectors of another length.
     """
     path_in = tables.table_path(data_dir, "word_vectors")
     key = workspace.input_signature(spark, [path_in])
     path = workspace.keyed_dir(spark, "table-word-model", key, dim)
     if workspace.latest_version(spark, path) is None:
-        vectors = tables.word_vectors(spark, data_dir).where(F.size("vector") == dim)
+        vectors = tables.word_vectors(spark, data_dir)
+        wrong = vectors.where(~F.size("vector").eqNullSafe(F.lit(dim))).select("word").orderBy("word").limit(20).collect()
+        if wrong:
+            raise ValueError(f"word vectors that don't have {dim} values, the first 20 at most: {[r['word'] for r in wrong]}")
         models.save_vectors_as_word_model(spark, vectors, path, dim)
     return models.load_word_model(path)
 

@@ -40,6 +40,13 @@ def test_upper_case_keyword_gets_the_lower_case_vector(spark, tmp_path):
     assert found["Music"] == found["music"] == vector(0, 1)
 
 
+def test_vectors_of_another_length_are_named(spark, tmp_path):
+    rows = [("good", [1.0] * 50), ("long", [1.0] * 51), ("short", [1.0]), ("none", None)]
+    spark.createDataFrame(rows, "word string, vector array<float>").write.parquet(tables.table_path(str(tmp_path), "word_vectors"))
+    with pytest.raises(ValueError, match=r"\['long', 'none', 'short'\]"):
+        vectors.table_word_model(spark, str(tmp_path))
+
+
 def test_warning_when_the_penalty_leaves_no_coefficient(spark):
     # made-up vectors of two labels that are easy to tell apart
     rows = [("a", [1.0, 0.0]), ("a", [0.9, 0.1]), ("b", [0.0, 1.0]), ("b", [0.1, 0.9])]
