@@ -83,8 +83,8 @@ def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], column: str, row_cost: int = 0) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds about ``CHUNK_BYTES`` of text, and one row at least.
+def text_chunks(batches: Iterable[pa.RecordBatch], column: str, row_cost: int = 0, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part holds about ``size`` bytes of text, and one row at least.
 
     ``row_cost``: bytes that each row counts for besides its text.
     """
@@ -94,7 +94,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str, row_cost: int =
         start = 0
         while start < batch.num_rows:
             before = total[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(total, before + CHUNK_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(total, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
