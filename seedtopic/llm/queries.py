@@ -1,4 +1,4 @@
-"""The jobs over a folder of tables: ``documents``, ``benchmark``, ``labels`` and ``pages``.
+"""The jobs over a folder of tables: ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``.
 
 Each job applies one operator of this package to the whole table and reduces
 texts and token lists to digests, so that results stay small and comparable.
@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedtopic.llm import byte_bpe, decontamination, exact_dedup, html_text, language_model, line_dedup, near_dedup, quality, sharding
+from seedtopic.llm import byte_bpe, decontamination, exact_dedup, html_text, language_model, line_dedup, near_dedup, nearest_vectors, quality, sharding
 from seedtopic.llm import repeated_passages as passages
+from seedtopic.llm import source_audit
 from seedtopic.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -116,3 +117,19 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = quality.fold("doc_id", LANGUAGE_FOLDS) == HELD_OUT
     scored = language_model.score_texts(docs, docs.where(~F.coalesce(held_out, F.lit(False))))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def word_use_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words typical of each."""
+    found = source_audit.source_divergence(_table(spark, data_dir, "documents"))
+    return found.select("lang", "source", "part", "item", "value", "rank")
+
+
+#: Every so many-th vector is looked up.
+LOOKED_UP = 100
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where(F.col("vec_id") % LOOKED_UP == 0))
