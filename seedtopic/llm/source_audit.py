@@ -24,7 +24,7 @@ BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Text bytes counted at once.  Arrow needs about 20 bytes for each.
 COUNTED_BYTES = 4 << 20
 #: Counts (sources by terms) that a shard holds.
-SHARD_CELLS = 1 << 20
+SHARD_CELLS = 1 << 16
 #: Added to each count, so that a term that a source lacks still has a share.
 SMOOTHING = 5
 #: Shares are whole numbers of this part of all occurrences.
