@@ -15,17 +15,23 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seedtopic import workspace
 from seedtopic.functions import vectors as vx
 from seedtopic.operators.corpus import explode_elements
 
 SEED_CHUNK = 64
-#: Cluster of the words whose vector is zero.
+#: Group of the words whose vector is zero.
 ZERO_CLUSTER = -1
+#: Words that the groups of an index are learned from, at most.
+INDEX_SAMPLE = 200_000
+#: Angles are right to about this much.
+ROUNDING = 1e-6
 
 
 class MissingSeedError(ValueError):
@@ -134,68 +140,99 @@ def seed_similarity(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
     return out.select("topic_a", "_e.topic_b", "_e.similarity")
 
 
-def approximate_nearest_words(
-    vectors: DataFrame,
-    seeds: DataFrame,
-    k: int = 50,
-    candidates_per_neighbour: int = 8,
-    seed: int = 42,
-) -> DataFrame:
-    """Near neighbours of each seed through an inverted-file index.
-
-    The non-zero word vectors are grouped by k-means with cosine distance
-    (about sqrt(n) clusters).  A seed is compared with the cluster centres and
-    then only with the words of its closest clusters, taken in order until they
-    hold ``candidates_per_neighbour * k`` words; the candidates are reached by an
-    equi-join on the cluster id.  Similarities of the returned pairs are exact.
-    Zero vectors (similarity 0 to everything) join the candidates of every seed
-    only when all clusters together hold fewer words than are to be compared.
+def build_word_index(vectors: DataFrame, path: str, seed: int = 42) -> None:
+    """Store an index of ``(word, vector)`` for ``indexed_nearest_words`` as a new version at ``path``.
+
+    Words are grouped around about sqrt(n) centres by k-means on their directions,
+    learned from ``INDEX_SAMPLE`` words at most.  The table ``words`` holds each word
+    with its group and its angle to the centre, in that order, and ``centres`` the
+    direction and the number of words of each group.  Zero vectors form a group of their own.
     """
-    found = seed_vectors(seeds, vectors)
     spark = vectors.sparkSession
-    base = vectors.select("word", vx.as_double("vector").alias("_v")).withColumn("_n", vx.norm("_v"))
-    nonzero = base.where(F.col("_n") > 0).withColumn("_f", array_to_vector("_v"))
-    n_words = nonzero.count()
-    if not found or n_words == 0:
+    base = vectors.select("word", vx.as_double("vector").alias("vector")).withColumn("length", vx.norm("vector"))
+    directed = base.where(F.col("length") > 0).withColumn("features", array_to_vector("vector"))
+    n = directed.count()
+    centres = np.zeros((0, 1))
+    grouped = base.select("word", "vector", F.lit(ZERO_CLUSTER).alias("cluster"), F.lit(0.0).alias("angle")).where("length = 0")
+    if n:
+        sample = directed.sample(min(1.0, INDEX_SAMPLE / n), seed) if n > INDEX_SAMPLE else directed
+        kmeans = KMeans(k=math.ceil(math.sqrt(n)), seed=seed, distanceMeasure="cosine", predictionCol="cluster", maxIter=10)
+        model = kmeans.fit(sample.select("features"))
+        centres = np.array(model.clusterCenters())
+        centres = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+
+        @F.arrow_udf("double")
+        def angle(found: pa.Array, clusters: pa.Array) -> pa.Array:
+            rows = found.flatten().to_numpy().reshape(len(found), -1)
+            cosines = (rows * centres[clusters.to_numpy()]).sum(axis=1) / np.linalg.norm(rows, axis=1)
+            return pa.array(np.arccos(np.clip(cosines, -1, 1)))
+
+        near = model.transform(directed).select("word", "vector", "cluster", angle("vector", "cluster").alias("angle"))
+        grouped = near.unionByName(grouped)
+    version = workspace.new_version(path)
+    grouped.repartitionByRange("cluster", "angle").sortWithinPartitions("cluster", "angle").write.parquet(f"{version}/words")
+    sizes = {row["cluster"]: row["count"] for row in spark.read.parquet(f"{version}/words").groupBy("cluster").count().collect()}
+    rows = [(k, sizes.get(k, 0), centre.tolist()) for k, centre in enumerate(centres)] + [(ZERO_CLUSTER, sizes.get(ZERO_CLUSTER, 0), None)]
+    spark.createDataFrame(rows, "cluster int, n long, centre array<double>").write.parquet(f"{version}/centres")
+    workspace.mark_ready(spark, version)
+
+
+def _in_reach(words: DataFrame, seeds: list[tuple], reach: list[tuple[int, int, float, float]]) -> DataFrame:
+    """Exact similarities of the seeds with words of some groups.
+
+    ``reach``: seed number, group, and the least and largest angle to the centre that a word may have.
+    """
+    spark = words.sparkSession
+    asked = spark.createDataFrame([(k, *seed) for k, seed in enumerate(seeds)], "seed int, topic string, seed_word string, seed_vector array<double>")
+    ranges = spark.createDataFrame(reach, "seed int, cluster int, least double, most double")
+    clusters = sorted({cluster for _, cluster, _, _ in reach})
+    near = words.where(F.col("cluster").between(clusters[0], clusters[-1])).join(F.broadcast(ranges), "cluster").where(F.col("angle").between(F.col("least"), F.col("most")))
+    pairs = near.join(F.broadcast(asked), "seed").where(F.col("word") != F.col("seed_word"))
+    lengths = vx.norm("vector") * vx.norm("seed_vector")
+    similarity = F.when(lengths == 0, 0.0).otherwise(cosine(vx.dot("vector", "seed_vector"), lengths))
+    return pairs.select("topic", "seed_word", "word", similarity.alias("similarity"))
+
+
+def indexed_nearest_words(index: str, seeds: DataFrame, vectors: DataFrame, k: int = 50) -> DataFrame:
+    """The same words as ``nearest_words``, without comparing each seed with every word.
+
+    The words of the groups nearest to a seed, ``k`` at least, tell how far away its
+    k-th neighbour can be.  A word's angle to its centre then shows whether the word can
+    be nearer: the angle between a word and the seed is at least the difference
+    between their angles to any centre.  Only words in reach are compared.
+
+    ``index``: the folder of a version written by ``build_word_index`` from ``vectors``.
+    """
+    spark = vectors.sparkSession
+    found = seed_vectors(seeds, vectors)
+    words = spark.read.parquet(f"{index}/words")
+    groups = spark.read.parquet(f"{index}/centres").orderBy("cluster").collect()
+    if not found or not any(g["n"] for g in groups):
         return spark.createDataFrame([], "topic string, seed_word string, rank int, word string, similarity double")
-    n_clusters = max(1, min(n_words, int(math.ceil(math.sqrt(n_words)))))
-    km = KMeans(k=n_clusters, seed=seed, distanceMeasure="cosine", featuresCol="_f", predictionCol="cluster", maxIter=20)
-    model = km.fit(nonzero)
-    centres = [c.tolist() for c in model.clusterCenters()]
-    sizes = model.summary.clusterSizes
-    assigned = model.transform(nonzero).select("word", "_v", "_n", "cluster")
-    zeros = base.where(F.col("_n") == 0).select("word", "_v", "_n", F.lit(ZERO_CLUSTER).alias("cluster"))
-    assigned = assigned.unionByName(zeros)
-
-    budget = candidates_per_neighbour * k
-    probes = []
-    for topic, seed_word, vec in found:
-        sn = _norm(vec)
-        scored = []
-        for ci, c in enumerate(centres):
-            cn = _norm(c)
-            dotp = sum(a * b for a, b in zip(vec, c))
-            scored.append((dotp / (sn * cn) if sn and cn else 0.0, ci))
-        scored.sort(key=lambda t: (-t[0], t[1]))
-        total = 0
-        for _, ci in scored:
-            probes.append((topic, seed_word, ci))
-            total += sizes[ci]
-            if total >= budget:
-                break
-        if total < budget:
-            probes.append((topic, seed_word, ZERO_CLUSTER))
-    probe_df = spark.createDataFrame(probes, "topic string, seed_word string, cluster int")
-    candidates = assigned.join(F.broadcast(probe_df), "cluster").where(F.col("word") != F.col("seed_word"))
-    seed_lookup = spark.createDataFrame(
-        [(t, s, v, _norm(v)) for t, s, v in found], "topic string, seed_word string, sv array<double>, sn double"
-    )
-    with_seed = candidates.join(F.broadcast(seed_lookup), ["topic", "seed_word"])
-    sim = F.when((F.col("_n") == 0) | (F.col("sn") == 0), F.lit(0.0)).otherwise(
-        cosine(vx.dot("_v", "sv"), F.col("_n") * F.col("sn"))
-    )
-    scored = with_seed.select("topic", "seed_word", "word", sim.alias("similarity"))
-    return top_k_per_seed(scored, k)
+    directions = np.array([g["centre"] for g in groups if g["centre"]]).reshape(len(groups) - 1, -1)
+    sizes = np.array([g["n"] for g in groups if g["centre"]])
+    seed_matrix = np.array([vector for _, _, vector in found])
+    lengths = np.linalg.norm(seed_matrix, axis=1, keepdims=True)
+    unit = seed_matrix / np.where(lengths > 0, lengths, 1)
+    angles = np.arccos(np.clip(unit @ directions.T, -1, 1)) if len(directions) else np.zeros((len(found), 0))
+
+    first = []
+    for seed, order in enumerate(np.argsort(angles, axis=1)):
+        enough = int(np.searchsorted(np.cumsum(sizes[order]), k + 1)) + 1
+        first += [(seed, int(cluster), 0.0, math.pi) for cluster in order[:enough]]
+    least = {}
+    if first:
+        nearest = top_k_per_seed(_in_reach(words, found, first), k).where(F.col("rank") == k)
+        least = {(r["topic"], r["seed_word"]): r["similarity"] for r in nearest.collect()}
+
+    reach = []
+    for seed, (topic, seed_word, _) in enumerate(found):
+        similarity = least.get((topic, seed_word), -1.0) if lengths[seed] else -1.0
+        limit = math.acos(similarity) + ROUNDING
+        reach += [(seed, cluster, float(a - limit), float(a + limit)) for cluster, a in enumerate(angles[seed])]
+        if similarity <= ROUNDING:
+            reach.append((seed, ZERO_CLUSTER, 0.0, 0.0))
+    return top_k_per_seed(_in_reach(words, found, reach), k)
 
 
 def similar_words(words: DataFrame, vectors: DataFrame, k: int = 50) -> DataFrame:
@@ -218,7 +255,11 @@ def similar_words(words: DataFrame, vectors: DataFrame, k: int = 50) -> DataFram
             for word in batch["looked_up"]:
                 if word in place:
                     similarity = np.clip(unit @ unit[place[word]], -1, 1)
-                    order = [i for i in np.argsort(-similarity, kind="stable")[: k + 1] if i != place[word]][:k]
+                    similarity[place[word]] = -np.inf
+                    wanted = min(k, len(names) - 1)
+                    # all words as near as the last one wanted, so that ties go by word
+                    near = np.flatnonzero(similarity >= np.partition(similarity, -wanted)[-wanted]) if wanted else []
+                    order = sorted(near, key=lambda i: (-similarity[i], i))[:wanted]
                     yield pd.DataFrame({"looked_up": word, "rank": range(1, len(order) + 1), "word": [names[i] for i in order], "similarity": similarity[order]})
 
     return words.select("looked_up").mapInPandas(search, "looked_up string, rank int, word string, similarity double")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedtopic import workspace
 from seedtopic.functions import text as tx
 from seedtopic.operators import corpus as cp
 from seedtopic.operators import neighbours as nb
@@ -20,15 +21,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
     """HyperLogLog estimate of distinct training tokens, beside the exact count of
     words frequent enough to be trained."""
     tokens = cp.explode_elements(_training_tokens(spark, data_dir), "filtered_tokens", "token")
-    estimate = tokens.agg(F.approx_count_distinct("token", rsd).cast("bigint").alias("n_distinct"))
-    vocab = (
-        tokens.groupBy("token")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 5)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_vocabulary"))
-    )
-    n_vocabulary = vocab.first()[0]
-    return estimate.select("n_distinct", F.lit(n_vocabulary).cast("bigint").alias("n_vocabulary"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("n"))
+    return counts.agg(F.approx_count_distinct("token", rsd).alias("n_distinct"), F.count_if(F.col("n") >= 5).alias("n_vocabulary"))
 
 
 def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 100, tracked: int = 10000) -> DataFrame:
@@ -60,8 +54,16 @@ def approx_token_count_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
+def word_index(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the index of the word-vector table, built once for each version of the table."""
+    signature = workspace.input_signature(spark, [tables.table_path(data_dir, "word_vectors")])
+    path = workspace.keyed_dir(spark, "word-index", signature)
+    if workspace.latest_version(spark, path) is None:
+        nb.build_word_index(tables.word_vectors(spark, data_dir), path)
+    return workspace.require_version(spark, path)
+
+
 def approx_nearest_words(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """About ``k`` near neighbours of each active seed through a clustered index."""
-    vectors = tables.word_vectors(spark, data_dir)
-    found = nb.approximate_nearest_words(vectors, vj.active_seeds(spark, data_dir), k)
+    """The ``k`` nearest neighbours of each active seed through a stored index of word groups."""
+    found = nb.indexed_nearest_words(word_index(spark, data_dir), vj.active_seeds(spark, data_dir), tables.word_vectors(spark, data_dir), k)
     return found.select("topic", "seed_word", "word", "similarity")

@@ -360,9 +360,20 @@ def test_similarity_limits_and_repeated_seeds(spark):
     words = [("a", [0.1, 0.7, 0.3]), ("b", [0.1, 0.7, 0.3]), ("c", [-0.1, -0.7, -0.3]), ("d", [0.5, 0.0, 0.1]), ("zero", [0.0] * 3)]
     vectors = spark.createDataFrame(words, "word string, vector array<float>")
     seeds = spark.createDataFrame([("t", "a"), ("t", "a")], "topic string, seed_word string")
-    for search in (nb.nearest_words, nb.approximate_nearest_words):
-        found = search(vectors, seeds, 10).collect()
-        assert sorted(r["word"] for r in found) == ["b", "c", "d", "zero"]
-        assert all(-1 <= r["similarity"] <= 1 for r in found)
+    found = nb.nearest_words(vectors, seeds, 10).collect()
+    assert sorted(r["word"] for r in found) == ["b", "c", "d", "zero"]
+    assert all(-1 <= r["similarity"] <= 1 for r in found)
     looked_up = spark.createDataFrame([("a",), ("none",), (None,)], "looked_up string")
     assert [r["word"] for r in nb.similar_words(looked_up, vectors, 4).orderBy("rank").collect()] == ["b", "d", "zero", "c"]
+
+
+def test_comments_from_json_lines(spark, tmp_path):
+    """Made-up lines: one JSON object counts, whatever its order and spacing; a value of another type is null."""
+    lines = [
+        '{"id":"a","subreddit":"Music","body":"one\\ntwo"}', '  { "body" : "caf\\u00e9", "extra": [1], "id": "b" }  ',
+        '{"id":7,"body":5,"subreddit":"gaming"}', '{"id":"c","body":"cut', "", "[1]", '{"id":"d","body":"x"} {"id":"e"}', '{"body":"no id"}\r{"id":"f","body":""}',
+    ]
+    (tmp_path / "lines.jsonl").write_text("\n".join(lines), encoding="utf-8")
+    found = fp.read_comment_lines(spark, str(tmp_path)).collect()
+    rows = [("a", "Music", "one\ntwo"), ("b", None, "café"), (None, "gaming", None), (None, None, "no id"), ("f", None, "")]
+    assert sorted(((r["comment_id"], r["subreddit"], r["body"]) for r in found), key=repr) == sorted(rows + [(None, None, None)] * 4, key=repr)

@@ -1,10 +1,13 @@
 """Approximate queries against exact counts computed by brute force."""
 
-
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from seedtopic import workspace
 from seedtopic.functions import text as tx
 from seedtopic.operators import corpus as cp
+from seedtopic.operators import neighbours as nb
 from seedtopic.plans import corpus, sketches, vectors
 from seedtopic.sources import tables
 
@@ -73,3 +76,45 @@ def test_approximate_neighbours_recall(spark, sf001):
     for topic, words in by_topic.items():
         assert len(got.get(topic, set()) & words) >= 0.9 * len(words), topic
         assert len(got[topic]) <= 50
+
+
+@pytest.fixture(scope="module")
+def many_words(spark, sf001):
+    """80,440 made-up words: 40 with nearly the same vector for each word of the given table."""
+    rows = tables.word_vectors(spark, sf001).orderBy("word").collect()
+    rng = np.random.default_rng(3)
+    noisy = [(f"{r['word']}{k}" if k else r["word"], (np.array(r["vector"]) * (1 + 0.3 * rng.normal(size=50) * bool(k))).tolist()) for r in rows for k in range(40)]
+    return spark.createDataFrame(noisy, "word string, vector array<float>").repartition(8).persist()
+
+
+def test_indexed_neighbours_in_a_large_vocabulary(spark, sf001, many_words, tmp_path):
+    seeds = vectors.active_seeds(spark, sf001)
+    nb.build_word_index(many_words, str(tmp_path))
+    index = workspace.require_version(spark, str(tmp_path))
+    found = nb.indexed_nearest_words(index, seeds, many_words)
+    assert_same_neighbours(found, nb.nearest_words(many_words, seeds))
+    compared = []
+    within = nb._in_reach
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(nb, "_in_reach", lambda *args: compared.append(within(*args)) or compared[-1])
+        nb.indexed_nearest_words(index, seeds, many_words)
+    assert sum(rows.count() for rows in compared) < 0.5 * 5 * many_words.count()
+
+
+def assert_same_neighbours(found, expected):
+    def key(r):
+        return r["topic"], r["seed_word"], r["rank"], r["word"]
+
+    found, expected = (sorted(rows.collect(), key=key) for rows in (found, expected))
+    assert [key(r) for r in found] == [key(r) for r in expected]
+    assert np.allclose([r["similarity"] for r in found], [r["similarity"] for r in expected], atol=1e-9)
+
+
+@pytest.mark.parametrize("k", [1, 3, 20])
+def test_indexed_neighbours_of_odd_vectors(spark, tmp_path, k):
+    """Zero vectors, opposite and equal ones, a zero seed and fewer words than asked for."""
+    rows = [("a", [1.0, 0.0]), ("b", [2.0, 0.0]), ("c", [-1.0, 0.0]), ("d", [0.0, 0.0]), ("e", [0.0, 0.0]), ("f", [1.0, 1.0]), ("g", [0.0, -3.0])]
+    words = spark.createDataFrame(rows, "word string, vector array<float>")
+    seeds = spark.createDataFrame([("t", "a"), ("t", "d"), ("u", "g")], "topic string, seed_word string")
+    nb.build_word_index(words, str(tmp_path))
+    assert_same_neighbours(nb.indexed_nearest_words(workspace.require_version(spark, str(tmp_path)), seeds, words, k), nb.nearest_words(words, seeds, k))
