@@ -5,10 +5,10 @@ together with its label dictionary (a ``StringIndexerModel``) as one
 ``PipelineModel``.  Scoring is ``transform``: the coefficients travel with the
 plan and every row is scored where it lies, without a shuffle.
 
-A stand-in linear model (per-label centroids of keyword vectors, zero
-intercepts) is scored with the same rules through native array expressions:
-margin = dot product, probability = softmax, best class = largest margin with
-ties going to the smallest index.
+Linear models held as constants, such as the centroids of keyword vectors or
+many candidate classifiers, are scored with the same rules: margin = dot product,
+probability = softmax, best class = largest margin with ties going to the smallest
+index.  One matrix product over an Arrow batch gives all margins.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import logging
 import warnings
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
@@ -24,7 +26,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedtopic.functions import vectors as vx
 from seedtopic.operators.labels import decode
 
 log = logging.getLogger(__name__)
@@ -50,10 +51,12 @@ def train_classifier(
     elastic_net: float = ELASTIC_NET,
     standardize: bool = True,
     tol: float = TOLERANCE,
+    weight_col: str | None = None,
 ) -> PipelineModel:
     """Fit the label dictionary and a multinomial logistic regression.
 
-    ``features_col`` may hold an ML vector or a double array.  Warns when every
+    ``features_col`` may hold an ML vector or a double array.  ``weight_col``: how
+    much each row counts, in relation to the others.  Warns when every
     coefficient is zero, which a strong penalty causes without any error.
     """
     if dict(train.dtypes)[features_col].startswith("array"):
@@ -71,7 +74,10 @@ def train_classifier(
         standardization=standardize,
         tol=tol,
         family="multinomial",
-    ).fit(indexed)
+    )
+    if weight_col:
+        lr = lr.setWeightCol(weight_col)
+    lr = lr.fit(indexed)
     if not lr.coefficientMatrix.toArray().any():
         msg = "every classifier coefficient is zero; predictions come from the intercepts alone"
         warnings.warn(msg, AllZeroCoefficientsWarning, stacklevel=2)
@@ -135,17 +141,36 @@ def predict(model: PipelineModel, df: DataFrame, features_col: str = "features")
     )
 
 
-def score_linear(
-    features: Column, coefficients: Sequence[Sequence[float]], intercepts: Sequence[float] | None = None
-) -> tuple[Column, Column]:
-    """Best class index (double) and its softmax probability for a linear model
-    held as constants; ties in margin go to the smallest index."""
-    k = len(coefficients)
-    intercepts = intercepts or [0.0] * k
-    margins = F.array(
-        *[vx.dot(features, vx.literal_vector(c)) + F.lit(float(b)) for c, b in zip(coefficients, intercepts)]
-    )
-    best = F.array_max(margins)
-    index = F.array_position(margins, best) - 1
-    denom = F.aggregate(margins, F.lit(0.0), lambda acc, m: acc + F.exp(m - best))
-    return index.cast("double"), (F.lit(1.0) / denom)
+def margins(features: pa.Array, coefficients: np.ndarray, intercepts: np.ndarray) -> np.ndarray:
+    """The margin of each class for each row of double arrays, by one matrix product."""
+    width = coefficients.shape[1]
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width) @ coefficients.T + intercepts
+
+
+def score_linear(features: Column, coefficients: Sequence[Sequence[float]], intercepts: Sequence[float] | None = None) -> Column:
+    """Best class and its softmax probability, ``struct<index double, probability double>``, for a
+    linear model held as constants; ties in margin go to the smallest index."""
+    matrix = np.array(coefficients, dtype=float)
+    offsets = np.zeros(len(matrix)) if intercepts is None else np.array(intercepts, dtype=float)
+
+    @F.arrow_udf("struct<index: double, probability: double>")
+    def score(vectors: pa.Array) -> pa.Array:
+        found = margins(vectors, matrix, offsets)
+        share = 1 / np.exp(found - found.max(axis=1, keepdims=True)).sum(axis=1)
+        return pa.StructArray.from_arrays([pa.array(found.argmax(axis=1).astype(float)), pa.array(share)], ["index", "probability"])
+
+    return score(features)
+
+
+def best_classes(features: Column, models: Sequence[LogisticRegressionModel]) -> Column:
+    """The class that each of several models gives an ML vector, ``array<int>``, by one matrix product for all of them."""
+    matrix = np.concatenate([m.coefficientMatrix.toArray() for m in models])
+    offsets = np.concatenate([m.interceptVector.toArray() for m in models])
+    n = len(models)
+
+    @F.arrow_udf("array<int>")
+    def classify(vectors: pa.Array) -> pa.Array:
+        best = margins(vectors, matrix, offsets).reshape(len(vectors), n, -1).argmax(axis=2).astype(np.int32)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * n, best.ravel())
+
+    return classify(vector_to_array(features))

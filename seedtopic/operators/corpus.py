@@ -71,11 +71,13 @@ def scoring_tokens(
     keep: Iterable[str] = ("comment_id", "retrieved_on"),
     drop_stop_words: bool = False,
     drop_empty: bool = False,
-    communities: Iterable[str] = TOPIC_COMMUNITIES,
+    communities: Iterable[str] | None = TOPIC_COMMUNITIES,
 ) -> DataFrame:
-    """Topic-community comments with ``topic`` and the ``tokens`` that get embedded."""
+    """Comments of some communities (None: of all) with ``topic`` and the ``tokens`` that get embedded."""
     keep = list(keep)
-    kept = filter_communities(drop_deleted(comments), communities=communities)
+    kept = drop_deleted(comments)
+    if communities is not None:
+        kept = filter_communities(kept, communities=communities)
     cleaned = kept.select(*keep, F.lower("subreddit").alias("topic"), tx.clean_text("body").alias("_clean"))
     tokens = tx.tokenize("_clean", drop_empty=drop_empty)
     if drop_stop_words:

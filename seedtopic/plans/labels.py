@@ -7,6 +7,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedtopic import workspace
 from seedtopic.operators import classify as cl
 from seedtopic.operators import labels as lb
 from seedtopic.plans import vectors as vj
@@ -27,7 +28,8 @@ def index_keyword_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords with their vectors and numbered labels: the classifier's rows."""
-    emb = vj.embed_keywords(spark, data_dir)
+    workspace.shared_root(spark)
+    emb = vj.embed_keywords(spark, data_dir).checkpoint()  # read for the labels and for the rows
     labels = lb.dictionary_labels(lb.label_dictionary(emb))
     return emb.select("word", "label", "features", lb.encode(F.col("label"), labels).alias("label_index"))
 
@@ -47,11 +49,10 @@ def centroid_coefficients(training_set: DataFrame) -> list[list[float]]:
 
 def score_with_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score comment vectors with the centroid stand-in model (zero intercepts)."""
-    training = keyword_training_set(spark, data_dir)
-    coef = centroid_coefficients(training)
-    index, prob = cl.score_linear(F.col("features"), coef)
+    coef = centroid_coefficients(keyword_training_set(spark, data_dir))
     emb = vj.embed_comments(spark, data_dir)
-    return emb.select(*KEYS, "topic", index.alias("predicted_index"), prob.alias("probability"))
+    scored = emb.select(*KEYS, "topic", cl.score_linear(F.col("features"), coef).alias("best"))
+    return scored.select(*KEYS, "topic", F.col("best.index").alias("predicted_index"), "best.probability")
 
 
 def decode_predicted_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Word2Vec, Word2VecModel
+from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,10 @@ from seedtopic.operators import corpus as cp
 from seedtopic.operators import embed as em
 from seedtopic.operators import metrics as mt
 from seedtopic.operators import neighbours as nb
+from seedtopic.operators import skipgram as sg
 from seedtopic.operators import snapshots as sn
 from seedtopic.plans import feed as feed_jobs
+from seedtopic.sources import feed as fp
 from seedtopic.sources import models, tables
 
 
@@ -37,17 +41,19 @@ class Settings:
     """Training and scoring settings.
 
     The defaults are the standard setup: 50 dimensions, minimum count 5, one
-    pass, window 5, one training partition, seed 42, 50 keywords per seed,
-    empty tokens kept and stop words kept when scoring.
+    pass, window 5, seed 42, 50 keywords per seed, empty tokens kept and stop words
+    kept when scoring.  ``partitions`` tasks train at the same time (None: as many
+    as suit the size of the text, 2 at least) and share what they learned after
+    each of ``rounds`` parts of the text.
     """
 
     dim: int = 50
     min_count: int = 5
-    epochs: int = 1
     window: int = 5
-    step_size: float = 0.025
+    step_size: float = 0.4
     max_sentence_length: int = 1000
-    partitions: int = 1
+    partitions: int | None = None
+    rounds: int = 4
     seed: int = 42
     keywords_per_seed: int = 50
     drop_empty_tokens: bool = False
@@ -55,25 +61,83 @@ class Settings:
 
 
 DEFAULT = Settings()
-#: Several tasks train at once here; only a single one gives the same vectors in every run.
-WEAK_LABELING = Settings(partitions=4, drop_empty_tokens=True, scoring_without_stop_words=True)
+WEAK_LABELING = Settings(drop_empty_tokens=True, scoring_without_stop_words=True)
 
 
 #: Artefacts that are only valid for one version of another.
-MADE_FROM = {"keywords": "word_model", "classifier": "keywords", "training_metrics": "keywords", "predictions": "classifier"}
+MADE_FROM = {
+    "keywords": "word_model",
+    "classifier": "keywords",
+    "training_metrics": "keywords",
+    "tuned_classifier": "keywords",
+    "predictions": "classifier",
+}
 
 
-class TopicModels:
+class Labeller:
+    """Labels comments with a word model and the classifier made from it."""
+
+    spark: SparkSession
+    settings: Settings
+
+    def word_model(self) -> Word2VecModel:
+        raise NotImplementedError
+
+    def classifier(self) -> PipelineModel:
+        raise NotImplementedError
+
+    def comment_vectors(
+        self, comments: DataFrame, keep: Iterable[str], communities: Iterable[str] | None = cp.TOPIC_COMMUNITIES, without_stop_words: bool | None = None
+    ) -> DataFrame:
+        """The usable comments of some communities (None: of all) with ``topic``, ``tokens`` and their vector ``features``."""
+        s = self.settings
+        if without_stop_words is None:
+            without_stop_words = s.scoring_without_stop_words
+        tokens = cp.scoring_tokens(comments, keep=keep, drop_stop_words=without_stop_words, drop_empty=s.drop_empty_tokens, communities=communities)
+        return em.embed(tokens, self.word_model(), as_array=False)
+
+    def score(
+        self,
+        comments: DataFrame,
+        keep: Iterable[str] = ("comment_id", "retrieved_on", "subreddit"),
+        without_stop_words: bool | None = None,
+        communities: Iterable[str] | None = cp.TOPIC_COMMUNITIES,
+        classifier: PipelineModel | None = None,
+    ) -> DataFrame:
+        """Predicted topic and its probability for the usable comments of some
+        communities (repeats kept).  ``without_stop_words`` overrides the setting
+        of the same name for this scoring only, ``classifier`` the stored one."""
+        scored = cl.predict(classifier or self.classifier(), self.comment_vectors(comments, keep, communities, without_stop_words))
+        # Fenced, so a later filter on the prediction is not rewritten into the
+        # scoring functions and evaluated ahead of the corpus filters.
+        out = scored.select(
+            *keep,
+            F.col("topic").alias("true_topic"),
+            F.col("predicted_label").alias("predicted_topic"),
+            "probability",
+        )
+        return cp.computed_once(out)
+
+
+class TopicModels(Labeller):
     """Artefacts of one training setup over ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, comments_json: str | None = None):
-        """``comments_json`` names a file or folder of JSON lines to use instead of the ``forum_comments`` table."""
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, comments_json: str | None = None, with_feed: bool = False
+    ):
+        """``comments_json`` names a file or folder of JSON lines to use instead of the ``forum_comments`` table.
+
+        ``with_feed``: use the current comments after all updates of ``comment_feed``.
+        """
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
         self._loaded: dict[str, object] = {}  # models by the path of their version
         self.comments_json = comments_json
+        self.with_feed = with_feed
         inputs = [comments_json or tables.table_path(data_dir, "forum_comments"), tables.table_path(data_dir, "topic_seeds")]
+        if with_feed:
+            inputs.append(tables.table_path(data_dir, "comment_feed"))
         key = workspace.input_signature(spark, inputs)
         self.root = workspace.keyed_dir(spark, "topic-models", key, dataclasses.astuple(settings))
 
@@ -90,9 +154,18 @@ class TopicModels:
 
     # -- inputs --------------------------------------------------------------
     def comments(self) -> DataFrame:
-        if self.comments_json:
-            return tables.read_comment_dump(self.spark, self.comments_json)
-        return tables.forum_comments(self.spark, self.data_dir)
+        """The comments to learn from; those that take parsing or merging are stored first."""
+        dump = tables.forum_comments(self.spark, self.data_dir)
+        if not self.comments_json and not self.with_feed:
+            return dump
+        path = self._path("comments")
+        if not self._ready("comments"):
+            if self.comments_json:
+                comments = fp.read_comment_lines(self.spark, self.comments_json)
+            else:
+                comments = sn.upsert_snapshots(dump, feed_jobs.accepted_feed_rows(tables.comment_feed(self.spark, self.data_dir)))
+            models.write_table(comments, path)
+        return models.read_table(self.spark, path)
 
     def active_seeds(self) -> DataFrame:
         seeds = tables.topic_seeds(self.spark, self.data_dir)
@@ -110,20 +183,9 @@ class TopicModels:
 
     def train_word_model(self) -> Word2VecModel:
         s = self.settings
-        w2v = Word2Vec(
-            vectorSize=s.dim,
-            minCount=s.min_count,
-            maxIter=s.epochs,
-            windowSize=s.window,
-            stepSize=s.step_size,
-            maxSentenceLength=s.max_sentence_length,
-            numPartitions=s.partitions,
-            seed=s.seed,
-            inputCol="filtered_tokens",
-            outputCol="features",
-        )
-        model = w2v.fit(self.training_tokens())
-        models.save_word_model(model, self._path("word_model"))
+        tokens = cp.sentences(self.training_tokens(), "filtered_tokens", s.max_sentence_length)
+        vectors = sg.train_word_vectors(tokens, "tokens", s.dim, s.min_count, s.window, s.partitions, s.rounds, s.step_size, s.seed)
+        models.save_vectors_as_word_model(self.spark, vectors, self._path("word_model"), s.dim)
         return self.word_model()
 
     def word_model(self) -> Word2VecModel:
@@ -137,10 +199,10 @@ class TopicModels:
 
     # -- keywords --------------------------------------------------------------
     def extract_keywords(self) -> DataFrame:
-        """Nearest vocabulary words of every active seed, stored as ``(word, label)``."""
+        """Nearest vocabulary words of every active seed, stored as ``(word, label, similarity)``."""
         vectors = models.word_model_vectors(self.word_model())
         neighbours = nb.nearest_words(vectors, self.active_seeds(), self.settings.keywords_per_seed)
-        models.write_keywords(nb.label_keywords(neighbours), self._path("keywords"))
+        models.write_table(neighbours.select("word", F.col("topic").alias("label"), "similarity"), self._path("keywords"))
         return models.read_keywords(self.spark, self._path("keywords"))
 
     def keywords(self) -> DataFrame:
@@ -150,12 +212,17 @@ class TopicModels:
         return self.extract_keywords()
 
     # -- classifier ------------------------------------------------------------
-    def train_classifier(self) -> PipelineModel:
+    def keyword_features(self) -> DataFrame:
+        """The training rows of the classifier: ``label``, ``similarity`` to the seed and ``features``."""
+        self.keywords()
         # The keyword table holds seeds x keywords_per_seed rows by construction,
         # so one partition keeps each of the solver's many passes to one task.
+        kw = models.read_table(self.spark, self._path("keywords"), "word string, label string, similarity double").coalesce(1)
+        return em.embed(kw.withColumn("tokens", tx.tokenize("word")), self.word_model(), as_array=False).select("label", "similarity", "features")
+
+    def train_classifier(self) -> PipelineModel:
         # The table is cached while the solver makes its passes over it.
-        kw = self.keywords().coalesce(1).withColumn("tokens", tx.tokenize("word"))
-        train = em.embed(kw, self.word_model(), as_array=False).select("label", "features").persist()
+        train = self.keyword_features().persist()
         try:
             model = cl.train_classifier(train, features_col="features", label_col="label")
             metrics = cl.training_metrics(model, self.spark)
@@ -179,37 +246,22 @@ class TopicModels:
         self.classifier()
         return models.read_table(self.spark, self._path("training_metrics"))
 
-    # -- scoring ---------------------------------------------------------------
-    def score(
-        self,
-        comments: DataFrame,
-        keep=("comment_id", "retrieved_on", "subreddit"),
-        without_stop_words: bool | None = None,
-    ) -> DataFrame:
-        """Predicted topic and its probability for the usable topic-community
-        comments of ``comments`` (repeats kept).  ``without_stop_words``
-        overrides the setting of the same name for this scoring only."""
-        s = self.settings
-        if without_stop_words is None:
-            without_stop_words = s.scoring_without_stop_words
-        tokens = cp.scoring_tokens(
-            comments,
-            keep=keep,
-            drop_stop_words=without_stop_words,
-            drop_empty=s.drop_empty_tokens,
-        )
-        vectors = em.embed(tokens, self.word_model(), as_array=False)
-        scored = cl.predict(self.classifier(), vectors)
-        # Fenced, so a later filter on the prediction is not rewritten into the
-        # scoring functions and evaluated ahead of the corpus filters.
-        out = scored.select(
-            *keep,
-            F.col("topic").alias("true_topic"),
-            F.col("predicted_label").alias("predicted_topic"),
-            "probability",
-        )
-        return cp.computed_once(out)
+    def save_tuned_classifier(self, model: PipelineModel) -> None:
+        """Store a classifier with other settings beside the standard one, for ``score(..., classifier=...)``."""
+        models.save_classifier(model, self._path("tuned_classifier"), self.spark)
+
+    def tuned_classifier(self) -> PipelineModel:
+        return models.load_classifier(self._path("tuned_classifier"), self.spark)
 
+    def model_set(self) -> models.ModelSet:
+        """The newest stored models, trained if they are not, where each is made from the one before."""
+        self.classifier()
+        word_model = workspace.require_version(self.spark, f"{self.root}/word_model")
+        keywords = workspace.require_version(self.spark, f"{self.root}/keywords/{word_model.rsplit('/', 1)[-1]}")
+        classifier = workspace.require_version(self.spark, f"{self.root}/classifier/{keywords.rsplit('/', 1)[-1]}")
+        return models.ModelSet(word_model, keywords, classifier)
+
+    # -- scoring ---------------------------------------------------------------
     def predictions(self) -> DataFrame:
         """The predictions table of the whole dump, written once."""
         self.classifier()
@@ -221,8 +273,28 @@ class TopicModels:
         return models.read_table(self.spark, path)
 
 
+class StoredModels(Labeller):
+    """The word model, keywords and classifier of one stored set."""
+
+    def __init__(self, spark: SparkSession, stored: models.ModelSet, settings: Settings = DEFAULT):
+        self.spark, self.stored, self.settings = spark, stored, settings
+
+    @cached_property
+    def _models(self) -> tuple[Word2VecModel, PipelineModel]:
+        return Word2VecModel.load(self.stored.word_model), PipelineModel.load(self.stored.classifier)
+
+    def word_model(self) -> Word2VecModel:
+        return self._models[0]
+
+    def classifier(self) -> PipelineModel:
+        return self._models[1]
+
+    def keywords(self) -> DataFrame:
+        return self.spark.read.schema("word string, label string").parquet(self.stored.keywords)
+
+
 #: Training partitions for a large corpus.
-MANY_PARTITIONS = 16
+MANY_PARTITIONS = 8
 PREDICTION_COLUMNS = ("comment_id", "subreddit", "true_topic", "predicted_topic")
 
 
@@ -315,6 +387,17 @@ def weak_topic_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("comment_id", "true_topic", "predicted_topic")
 
 
+def label_comment_lines(spark: SparkSession, lines: str, data_dir: str) -> DataFrame:
+    """From raw JSON lines to labelled comments: train every model on the lines of the
+    file or folder ``lines`` and label those of the topic communities.
+
+    Only the seeds come from ``data_dir``.  Bad lines and those without usable text are
+    left out; a line without an id is a comment like any other.  Everything trained
+    is stored, and the predictions are written.
+    """
+    return TopicModels(spark, data_dir, comments_json=lines).predictions().select("comment_id", "true_topic", "predicted_topic")
+
+
 class UnknownWordError(ValueError):
     """Raised when a word that was asked for is not in the vocabulary."""
 

@@ -129,3 +129,16 @@ def typed_fields(obj: Column) -> list[Column]:
         numeric_epoch_field(obj, "edited").alias("edited_utc"),
     ]
     return cols
+
+
+def read_comment_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Comments stored as JSON lines, in a file or a folder, with the columns that training and scoring need.
+
+    Every line gives a row; one that isn't a single JSON object has only nulls.
+    A value of another type than its field's is null.
+    """
+    accept_repeated_keys(spark)
+    parsed = computed_once(spark.read.text(path).select(parse_object(F.col("value")).alias("_obj")))
+    obj = F.col("_obj")
+    fields = [string_field(obj, source).alias(name) for name, source in (("comment_id", "id"), ("subreddit", "subreddit"), ("body", "body"))]
+    return parsed.select(*fields, epoch_field(obj, "retrieved_on").alias("retrieved_on"))

@@ -13,9 +13,11 @@ its input and output column names and ``transform`` embeds text with it.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Word2VecModel
@@ -119,3 +121,25 @@ def write_keywords(keywords: DataFrame, path: str) -> None:
 
 def read_keywords(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "word string, label string")
+
+
+@dataclass(frozen=True)
+class ModelSet:
+    """The folders of a word model, of the keywords found in it and of the classifier trained on these."""
+
+    word_model: str
+    keywords: str
+    classifier: str
+
+
+def publish_models(spark: SparkSession, chosen: ModelSet, path: str) -> None:
+    """Make ``chosen`` the current set of models at ``path``.
+
+    The three folders are named in one record that counts once it is complete, so
+    readers switch from all old models to all new ones, also if a job stops halfway.
+    """
+    write_table(spark.createDataFrame([dataclasses.astuple(chosen)], "word_model string, keywords string, classifier string"), path)
+
+
+def published_models(spark: SparkSession, path: str) -> ModelSet:
+    return ModelSet(**read_table(spark, path).first().asDict())

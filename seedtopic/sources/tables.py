@@ -8,7 +8,6 @@ inference and column pruning and filters reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORUM_COMMENTS_SCHEMA = T.StructType(
@@ -133,9 +132,3 @@ def read_comments_json(spark: SparkSession, path: str, schema: T.StructType | st
     which the deletion filter then drops.
     """
     return spark.read.schema(schema or RAW_COMMENT_SCHEMA).json(path)
-
-
-def read_comment_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Comments stored as JSON lines, with the columns that training and scoring need."""
-    raw = read_comments_json(spark, path, "id string, subreddit string, body string, retrieved_on long")
-    return raw.select(F.col("id").alias("comment_id"), "subreddit", "body", F.timestamp_seconds("retrieved_on").alias("retrieved_on"))
