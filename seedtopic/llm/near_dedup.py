@@ -8,10 +8,13 @@ coordinate with the probability of their weighted Jaccard similarity.  A documen
 needs about as many darts as a signature has coordinates (times a logarithm),
 however long it is.
 
-Groups of coordinates (bands) are bucket keys.  Members of a bucket are compared
-with up to four leaders of the bucket, never all with each other, and by their
-texts, never by their signatures alone.  Finer buckets, keyed by several bands, pair each
-document with leaders that are closer to it.
+Groups of coordinates (bands) are bucket keys.  First each document is compared
+with one leader of each of its buckets, which puts the members of a large class
+together at the cost of a few pairs for each.  What a bucket still holds of different
+classes is then compared whole, in tiles: matrix products count the shared runs of all
+pairs of a tile, and only links between classes leave it.  So every two documents
+that share a bucket are compared or in one class, and by their texts, never by
+their signatures alone.
 """
 
 from __future__ import annotations
@@ -37,8 +40,8 @@ COORDINATES = BANDS * BAND_SIZE
 DARTS = COORDINATES * (math.log(COORDINATES) + 3)
 #: Chance of at most 0, 1, 2, ... darts in a region of unit weight and unit time.
 POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(18)])
-#: Offsets of the bands that are joined into finer bucket keys.
-FINER = ((0, 1), (0, 2), (0, 7), (0, 1, 3))
+#: Documents in each half of a tile, and runs of words counted at once.
+TILE, TILE_RUNS = 256, 8192
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,27 +141,110 @@ def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(sign, f"id {kind}, t1 long, t2 long, bands array<long>").withColumn("row", F.monotonically_increasing_id())
 
 
-def _with_leaders(keys: DataFrame) -> DataFrame:
-    """Pair the members of each bucket with a few of them.
+def _with_leaders(nodes: DataFrame) -> DataFrame:
+    """Pairs ``a`` and ``b`` of each node and the leader of each of its buckets.
 
-    Leaders are chosen by a hash of their own, so that the buckets of one large
-    class have many leaders in common and its members few different ones.
+    One hash for all buckets chooses the leaders, so that the buckets of a large
+    class have mostly the same ones.
     """
-    draws = [F.xxhash64("node"), F.xxhash64(F.lit(1), "node")]
-    chosen = F.array_distinct(F.array(*(pick("node", draw) for draw in draws for pick in (F.min_by, F.max_by))))
-    buckets = keys.groupBy("key").agg(F.count("*").alias("n"), chosen.alias("leaders")).where("n > 1")
-    led = keys.join(buckets, "key").select("node", F.explode("leaders").alias("leader")).where("node <> leader")
-    return led.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    buckets = keys.groupBy("key").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("leader")).where("n > 1")
+    led = keys.join(buckets, "key").where("node <> leader")
+    return led.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct().checkpoint()
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a`` and ``b`` of a node and a leader that share a bucket."""
-    coarse = _with_leaders(nodes.select("node", F.explode("bands").alias("key"))).checkpoint()
-    crowded = coarse.select(F.col("a").alias("node")).unionByName(coarse.select(F.col("b").alias("node"))).distinct()
-    keys = [F.xxhash64(F.lit(n), "at", *(F.element_at("bands", (F.col("at") + k) % BANDS + 1) for k in offsets)) for n, offsets in enumerate(FINER)]
-    places = nodes.join(crowded, "node").select("node", "bands", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("at"))
-    finer = _with_leaders(places.select("node", F.explode(F.array(*keys)).alias("key")))
-    return coarse.unionByName(finer).distinct().checkpoint()
+def _tiles(nodes: DataFrame) -> DataFrame:
+    """Deal the buckets that hold several classes into tiles: ``key, i, j, node, class``.
+
+    The members of the largest class of a bucket only meet those of other classes,
+    so a bucket costs the number of others times the number of all.
+    """
+    keys = nodes.select("node", "class", F.explode("bands").alias("key"))
+    counts = keys.groupBy("key", "class").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    buckets = counts.groupBy("key").agg(
+        F.count("*").alias("classes"), F.sum("n").alias("n"), F.max("n").alias("n_main"), F.max_by("class", "n").alias("main"), F.bit_xor("members").alias("members")
+    )
+    # texts that are alike share several buckets; those with the same members are compared once
+    buckets = buckets.where("classes > 1").groupBy("members", "n").agg(F.min(F.struct("key", "n_main", "main")).alias("bucket")).select("n", "bucket.*")
+    small = F.col("n") <= 2 * TILE
+    others = F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("n_main")) / TILE)).alias("others")
+    mains = F.when(small, 0).otherwise(F.ceil(F.col("n_main") / TILE)).alias("mains")
+    members = keys.join(buckets.select("key", "main", others, mains), "key")
+    among_others = F.pmod(F.xxhash64("node"), F.col("others"))
+    in_main = (F.col("class") == F.col("main")) & (F.col("mains") > 0)
+    part = F.when(in_main, F.col("others") + F.pmod(F.xxhash64("node"), F.greatest("mains", F.lit(1)))).otherwise(among_others)
+    met = F.sequence(F.lit(0).cast("long"), F.when(in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1).cast("long"))
+    dealt = members.select("key", "node", "class", part.alias("part"), F.explode(met).alias("met"))
+    return dealt.select("key", F.least("part", "met").alias("i"), F.greatest("part", "met").alias("j"), "node", "class")
+
+
+def shared_runs(found: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two of some sets share."""
+    owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    _, place, count = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    common = count[place] > 1
+    owner, place = owner[common], (np.cumsum(count > 1) - 1)[place[common]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    shared = np.zeros((len(found), len(found)))
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, TILE_RUNS):
+        part = slice(*np.searchsorted(place, [start, start + TILE_RUNS]))
+        holds = np.zeros((len(found), TILE_RUNS), dtype=np.float32)
+        holds[owner[part], place[part] - start] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def _joined(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """As few of the pairs as connect the same classes."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while x in above:
+            x = above[x]
+        return x
+
+    needed = []
+    for a, b in pairs:
+        x, y = top(a), top(b)
+        if x != y:
+            above[max(x, y)] = min(x, y)
+            needed.append((a, b))
+    return needed
+
+
+def _links_between_classes(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Classes ``a`` and ``b`` that hold similar texts, found by comparing all texts of each tile."""
+
+    def links(classes: list[int], found: list[np.ndarray]) -> list[tuple[int, int]]:
+        names, size = np.array(classes), np.array([len(f) for f in found])
+        shared = shared_runs(found)
+        alike = shared / np.maximum(size[:, None] + size - shared, 1) >= similarity
+        one, other = np.nonzero(alike & (names[:, None] > names))
+        return _joined(np.unique(np.stack([names[one], names[other]]), axis=1).T.tolist())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, classes, found = None, [], []
+        for batch in batches:
+            done = []
+            for part in text_chunks([batch], "text"):
+                hashes, owner = regions(text_bytes(part.column("text")))
+                cuts = np.searchsorted(owner, np.arange(1, part.num_rows))
+                for place, own in zip(zip(*(part.column(c).to_pylist() for c in ("key", "i", "j", "class"))), np.split(hashes, cuts), strict=True):
+                    if place[:3] != tile:
+                        done += links(classes, found) if found else []
+                        tile, classes, found = place[:3], [], []
+                    classes.append(place[3])
+                    found.append(own)
+            yield _pairs_batch(done)
+        yield _pairs_batch(links(classes, found) if found else [])
+
+    rows = tiles.join(texts, "node").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    return rows.select("key", "i", "j", "class", "text").mapInArrow(compare, "a long, b long")
+
+
+def _pairs_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -175,6 +261,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def _with_classes(nodes: DataFrame, col: str, components: DataFrame) -> DataFrame:
+    """Add the ``class`` of the node in ``col``: its component, or itself if it has no links."""
+    found = components.select(F.col("node").alias(col), "component")
+    return nodes.join(found, col, "left").withColumn("class", F.coalesce("component", col)).drop("component")
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Put documents into classes that are linked by a similarity of at least ``similarity``.
 
@@ -190,13 +282,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = _signed(docs, id_col, text_col).checkpoint()
     firsts = rows.groupBy("t1", "t2").agg(F.min("row").alias("node"))
     nodes = rows.where("bands is not null").select(F.col("row").alias("node"), "bands").join(firsts.select("node"), "node", "left_semi")
-    pairs = _candidates(nodes)
+    pairs = _with_leaders(nodes)
     wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = rows.join(wanted, F.col("row") == F.col("node")).select("node", F.xxhash64("id").alias("id_hash"), "t1", "t2")
     texts = docs.select(F.xxhash64(id_col).alias("id_hash"), F.col(text_col).alias("text")).withColumns(_text_key("text"))
     texts = texts.join(wanted.hint("shuffle_hash"), ["id_hash", "t1", "t2"]).select("node", "text").checkpoint()
-    classes = connected_components(_similar(pairs, texts, similarity))
-    member = rows.select("id", "t1", "t2", "row").join(firsts, ["t1", "t2"]).join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    led = _with_classes(nodes, "node", connected_components(_similar(pairs, texts, similarity))).checkpoint()
+    links = _links_between_classes(_tiles(led), texts, similarity)
+    classes = _with_classes(led.select("node", F.col("class").alias("led")), "led", connected_components(links)).select("node", "class")
+    member = rows.select("id", "t1", "t2", "row").join(firsts, ["t1", "t2"]).join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     totals = member.groupBy("class").agg(
         F.max("id").alias("class_id"), F.count("*").alias("class_size"), F.coalesce(F.max_by("row", "id"), F.max("row")).alias("keep_row")
     )

@@ -3,7 +3,8 @@ from collections import Counter
 
 import numpy as np
 
-from seedtopic.llm.near_dedup import drop_near_copies, near_copies, signatures, similarities
+from seedtopic.llm import near_dedup
+from seedtopic.llm.near_dedup import drop_near_copies, near_copies, regions, shared_runs, signatures, similarities
 from tests.llm.conftest import prose
 from tests.llm.test_decontamination import words
 
@@ -77,3 +78,47 @@ def test_signatures_agree_as_often_as_texts_are_similar():
 def test_no_rows(table):
     assert near_copies(table([])).count() == 0
     assert drop_near_copies(table([])).count() == 0
+
+
+def labels_of(similar):
+    """The least row that each row is linked to, directly or by others."""
+    label = np.arange(len(similar))
+    while True:
+        least = np.where(similar, label, len(label)).min(axis=1)
+        if (least == label).all():
+            return label
+        label = least
+
+
+def test_close_copies_in_a_large_family(table):
+    """2,000 made-up form letters, most just below the threshold, with copies at 0.81 to 0.9 among them."""
+    base, draw = [f"w{k}" for k in range(420)], random.Random(1)
+    letters = []
+    for k in range(1000):
+        letter = list(base)
+        for place in draw.sample(range(420), 6):
+            letter[place] = f"own{k}x{place}"
+        near = list(letter)
+        for place in draw.sample(range(420), draw.choice([5, 9, 11])):
+            near[place] = f"copy{k}x{place}"
+        letters += [" ".join(letter), " ".join(near)]
+    hashes = [regions([t.encode()])[0] for t in letters]
+    size, shared = np.array([len(h) for h in hashes]), shared_runs(hashes)
+    exact = shared / (size[:, None] + size - shared)
+    family = exact[::2, ::2][np.triu_indices(1000, 1)]
+    assert 0.73 < np.quantile(family, 0.05) and np.quantile(family, 0.95) < 0.79
+    found = {r.doc_id: r.class_id for r in near_copies(table(list(enumerate(letters)))).collect()}
+    label = labels_of(exact >= 0.8)
+    one, other = np.nonzero(np.triu(exact >= 0.8, 1))
+    linked = np.mean([found[a] == found[b] for a, b in zip(one.tolist(), other.tolist())])
+    assert linked > 0.999
+    assert all(label[a] == label[b] for a, b in found.items())
+
+
+def test_small_tiles_find_the_same(table, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 3)
+    monkeypatch.setattr(near_dedup, "TILE_RUNS", 50)
+    rows = [(1000 * k + c, edited(prose(70 + k, 90), c % 12, c)) for k in range(4) for c in range(25)]
+    label = classes_by_brute_force(rows)
+    found = [r.class_id for r in near_copies(table(rows)).orderBy("doc_id").collect()]
+    assert len(set(zip(label, found))) == len(set(label)) == len(set(found))
