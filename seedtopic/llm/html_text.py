@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -49,8 +52,8 @@ AROUND = frozenset(
 )
 ARTICLE = frozenset("article articlebody blog body content entry main page post story text".split())
 NAMED = {"nav": 1, "footer": 1, "aside": 1, "form": 1, "header": 1, "menu": 1, "fieldset": 1, "article": -1, "main": -1}
-#: Pages whose text fills the layouts that the trees learn from: those with the smallest hash.
-TRAINING_PAGES, LAYOUTS = 200, 600
+#: Made-up pages that the trees learn from, and made-up texts that fill them.
+LAYOUTS, FILLERS = 600, 60
 
 
 class Page(HTMLParser):
@@ -62,6 +65,7 @@ class Page(HTMLParser):
         self.chars, self.link_chars, self.commas, self.inline = [0], [0], [0], [0]
         self.stretches: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = []  # elements that are open, and the block each belongs to
+        self.places: dict[str, list[int]] = defaultdict(list)  # of each tag in open, and of all blocks under ""
         self.block, self.hidden, self.link, self.broken = 0, 0, False, True
         self.feed(html)
         self.close()
@@ -74,11 +78,10 @@ class Page(HTMLParser):
         if tag in BLOCKS:
             self.broken = True
             closed, within = CLOSES[tag]
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] in within or self.open[k][0] == "table":
-                    break
-                if self.open[k][0] in closed:
-                    self._close_from(k)
+            border = max(self._last(t) for t in (*within, "table"))
+            above = [self.places[t][k] for t in closed if (k := bisect_right(self.places[t], border)) < len(self.places[t])]
+            if above:
+                self._close_from(min(above))
         if tag in EMPTY:
             return
         if tag == "a":
@@ -95,6 +98,8 @@ class Page(HTMLParser):
         else:
             self.inline[self.block] += 1
         self.hidden += tag in HIDDEN
+        for name in (tag, "") if tag in BLOCKS else (tag,):
+            self.places[name].append(len(self.open))
         self.open.append((tag, self.block))
 
     def handle_endtag(self, tag: str) -> None:
@@ -102,26 +107,26 @@ class Page(HTMLParser):
             self.link = False
         if tag in BLOCKS:
             self.broken = True
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self._close_from(k)
-                return
-            if self.open[k][0] in BLOCKS and tag not in BLOCKS:
-                return
+        if (last := self._last(tag)) >= 0 and (tag in BLOCKS or last > self._last("")):
+            self._close_from(last)
+
+    def _last(self, tag: str) -> int:
+        """The place of the innermost open element with this tag; -1 if there is none."""
+        return self.places[tag][-1] if self.places[tag] else -1
 
     def _close_from(self, k: int) -> None:
-        self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[k:])
-        del self.open[k:]
+        while len(self.open) > k:
+            tag, _ = self.open.pop()
+            self.hidden -= tag in HIDDEN
+            for name in (tag, "") if tag in BLOCKS else (tag,):
+                self.places[name].pop()
         self.block = self.open[-1][1] if self.open else 0
 
     def _end_head(self, anywhere: bool) -> None:
         """Close a head that is the innermost open element, or one that is open ``anywhere``."""
-        for k in range(len(self.open) - 1, -1, -1) if self.hidden else ():
-            if self.open[k][0] == "head":
-                self._close_from(k)
-                return
-            if not anywhere:
-                return
+        last = self._last("head")
+        if last >= 0 and (anywhere or last == len(self.open) - 1):
+            self._close_from(last)
 
     def handle_data(self, data: str) -> None:
         if self.hidden and data.strip():
@@ -236,21 +241,18 @@ class _MarkedPage(Page):
             self.__dict__.setdefault("marks", []).append(dict(attrs).get("data-mark", "body"))
 
 
-def train_page_model(pages: DataFrame, html_col: str = "html") -> BoostedTrees:
-    """Train on layouts that are composed from usual page parts and filled with text of ``TRAINING_PAGES`` of the pages."""
+def _made_up_text(draw: random.Random) -> str:
+    words = ["".join(draw.choices("aeiounrstlmdk", k=draw.randint(1, 9))) for _ in range(300)]
+    return " ".join(word + draw.choice(("", "", "", "", "", "", "", ",", ".")) for word in words)
 
-    def visible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [Page(h) for h in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_pydict({"text": [p.text(np.ones(len(p.tag), bool))[:4000] for p in texts]})
 
-    chosen = pages.where(F.col(html_col).isNotNull()).select(F.xxhash64(html_col).alias("at"), F.col(html_col).alias("html"))
-    last = [r["at"] for r in chosen.select("at").orderBy("at").limit(TRAINING_PAGES).tail(1)]
-    chosen = chosen.where(F.col("at") <= last[0]) if last else chosen
-    texts = sorted(r["text"] for r in chosen.dropDuplicates(["at"]).select("html").mapInArrow(visible, "text string").collect() if r["text"].strip())
+@cache
+def train_page_model() -> BoostedTrees:
+    """Train on layouts that are composed from usual page parts; always gives the same trees."""
     draw, rows, labels = random.Random(1), [], []
+    texts = [_made_up_text(draw) for _ in range(FILLERS)]
     for _ in range(LAYOUTS):
-        html, good = _layout(draw, texts or ["text"])
+        html, good = _layout(draw, texts)
         page = _MarkedPage(html)
         rows.append(page.features()[1:])
         labels += [mark in good or mark == "body" for mark in page.marks]

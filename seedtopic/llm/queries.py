@@ -98,7 +98,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     pages = _table(spark, data_dir, "pages")
-    found = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train_page_model(pages))
+    found = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train_page_model())
     return found.select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -39,7 +40,7 @@ def filler(spark):
 
 
 def test_articles_of_odd_and_usual_pages(spark, filler):
-    model = train_page_model(filler)
+    model = train_page_model()
     rows = [(k, html, "x") for k, (html, _) in enumerate(PAGES)] + [(99, "<p>" * 20_000 + "deep", "x"), (98, f"<article><p>{prose(1, 100_000)}</p></article>", "x")]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, html string, page string"), model).select("page.page_id", "text").collect()}
     assert [found[k] for k in range(len(PAGES))] == [text for _, text in PAGES]
@@ -47,9 +48,9 @@ def test_articles_of_odd_and_usual_pages(spark, filler):
     assert extract_text(filler.limit(0), model).count() == 0
 
 
-def test_unseen_layouts(spark, filler):
+def test_unseen_layouts():
     """Words of the article that are kept, and words kept that are not from it, over layouts the model hasn't seen."""
-    model = train_page_model(filler)
+    model = train_page_model()
     draw, texts = random.Random(99), [prose(k, 300) for k in range(100, 130)]
     shared = missed = extra = 0
     for _ in range(150):
@@ -65,6 +66,15 @@ def test_unseen_layouts(spark, filler):
     assert extra < 0.05 * shared
 
 
+@pytest.mark.parametrize("part", ["<div>", "<p><div>x", "<li><b>x", "<b>x</i>", "<td>x<table>", "<div></p>"])
+def test_unclosed_tags_take_linear_time(part):
+    """A page of 1 MB takes seconds, not minutes."""
+    start = time.process_time()
+    page = Page(part * (1_000_000 // len(part)))
+    assert page.features().shape[0] == len(page.tag)
+    assert time.process_time() - start < 20
+
+
 def test_head_without_end_tag():
     """Whatever a head can't hold ends it; what it can hold stays hidden."""
     head = "<html><head><meta charset='utf-8'><title>No</title><noscript><div>no</div></noscript><style>p{}</style>\n"
