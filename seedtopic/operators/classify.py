@@ -141,7 +141,7 @@ def predict(model: PipelineModel, df: DataFrame, features_col: str = "features")
     )
 
 
-def margins(features: pa.Array, coefficients: np.ndarray, intercepts: np.ndarray) -> np.ndarray:
+def margins(features: pa.Array, coefficients: np.ndarray, intercepts: np.ndarray | float) -> np.ndarray:
     """The margin of each class for each row of double arrays, by one matrix product."""
     width = coefficients.shape[1]
     return features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width) @ coefficients.T + intercepts

@@ -1,6 +1,9 @@
 """Topics of threads and of all communities."""
 
+import random
+
 import numpy as np
+import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -58,3 +61,51 @@ def test_topic_mix(spark, sf001):
     for r in rows:
         n = counts.get((r["subreddit"], r["topic"]), 0)
         assert (r["n_comments"], r["n_topic"], r["topic_share"]) == (totals[r["subreddit"]], n, n / totals[r["subreddit"]])
+
+
+def right_answers(rows, limit):
+    return sum((best if p >= limit else "other") == topic for topic, best, p in rows)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_best_limit(spark, seed):
+    """Made-up judgments, some with equal probabilities."""
+    draw = random.Random(seed)
+    rows = [(draw.choice(["a", "b"] + ["other"] * (seed % 4)), draw.choice("ab"), draw.randrange(2000) / 2000) for _ in range((5, 60, 400)[seed % 3])]
+    limits = [0.0, 2.0, *(p for _, _, p in rows)]
+    expected = max(limits, key=lambda x: (right_answers(rows, x), -x))
+    assert discussions.best_limit(spark.createDataFrame(rows, "topic string, best_topic string, probability double")) == expected
+
+
+def test_best_limit_without_judgments(spark):
+    assert discussions.best_limit(spark.createDataFrame([], "topic string, best_topic string, probability double")) == 0
+
+
+def test_topic_or_other(spark, sf001):
+    rows = {r["comment_id"]: r for r in discussions.label_comments_or_other(spark, sf001).collect()}
+    assert len(rows) == cp.drop_deleted(snapshots.current_comments(spark, sf001)).count()
+    limit = {r["min_probability"] for r in rows.values()}
+    assert len(limit) == 1
+    assert all(r["final_topic"] == (r["best_topic"] if r["probability"] >= r["min_probability"] else "other") for r in rows.values())
+    judged = [(j["topic"], rows[j["comment_id"]]) for j in tables.topic_judgments(spark, sf001).collect() if j["topic"] and j["comment_id"] in rows]
+    judged = [(topic, r["best_topic"], r["probability"]) for topic, r in judged]
+    assert right_answers(judged, limit.pop()) == max(right_answers(judged, x) for x in [0, 2, *(p for _, _, p in judged)])
+
+
+def test_contributions_add_up_to_the_margin(spark, sf001):
+    found = discussions.explain_comment_topics(spark, sf001)
+    sums = {r["comment_id"]: r for r in found.groupBy("comment_id").agg(F.sum("contribution").alias("sum"), F.first("predicted_topic").alias("topic")).collect()}
+    m = TopicModels(spark, sf001)
+    indexer, regression = cl.parts(m.classifier())
+    coefficients = regression.coefficientMatrix.toArray()
+    vectors = m.comment_vectors(snapshots.current_comments(spark, sf001), keep=("comment_id",)).collect()
+    assert found.count() == found.select("comment_id", "word").distinct().count() > 0
+    for row in vectors:
+        values = coefficients @ row["features"].toArray()
+        if row["comment_id"] in sums:
+            got = sums[row["comment_id"]]
+            assert abs(got["sum"] - (values[indexer.labels.index(got["topic"])] - values.mean())) < 1e-6
+        else:
+            assert not values.any()
+    words = {r["word"] for r in found.where(F.col("comment_id") == vectors[0]["comment_id"]).collect()}
+    assert words <= set(vectors[0]["tokens"])
