@@ -1,6 +1,9 @@
 import random
 from collections import defaultdict
 
+import pytest
+
+from seedtopic.llm import repeated_passages as module
 from seedtopic.llm.repeated_passages import repeated_passages
 from tests.llm.test_decontamination import words
 
@@ -31,7 +34,10 @@ def brute_force(rows, least=50):
     return found
 
 
-def test_same_passages_as_a_plain_search(table, odd_rows):
+@pytest.mark.parametrize("group_rows", [1 << 14, 4])
+def test_same_passages_as_a_plain_search(table, monkeypatch, group_rows):
+    """The result is the same if frequent passages are dealt to several tasks."""
+    monkeypatch.setattr(module, "GROUP_ROWS", group_rows)
     shared = [unique_prose(10_000 + k, n) for k, n in enumerate((49, 50, 51, 60, 75, 120, 400))]
     rows = [(k, unique_prose(k, 20 + 9 * (k % 50))) for k in range(150)]
     for k in range(90):
@@ -73,6 +79,14 @@ def test_rare_passages_that_end_in_a_frequent_phrase(table):
     assert len(found) == 200
 
 
+def test_passages_of_another_length(table):
+    rows = [(k, f"{unique_prose(k, 10)} {unique_prose(900 + k % 3, 8 + 4 * (k % 3))} {unique_prose(100 + k, 10)}") for k in range(30)]
+    found = {(r.doc_id, r.first_word, r.end_word) for r in repeated_passages(table(rows), least=12).collect()}
+    assert found == brute_force(rows, 12)
+    with pytest.raises(ValueError, match="12 words"):
+        repeated_passages(table(rows), least=11)
+
+
 def test_odd_rows_and_no_rows(table, odd_rows):
     assert repeated_passages(table(odd_rows)).where("n_words < 50").count() == 0
     assert repeated_passages(table([])).count() == 0
