@@ -7,7 +7,6 @@ compare the words themselves before they count a hit.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,17 +15,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedtopic.llm.words import BASE, mix, split_words, text_bytes, text_chunks
+from seedtopic.llm.words import BASE, CHUNK_BYTES, Words, mix, split_words, text_bytes, text_chunks
+from seedtopic.workspace import shared_root
 
-#: Benchmark text that is broadcast at once.  A larger benchmark is looked up in several passes.
-BLOCK_BYTES = 32 << 20
+#: Benchmark text that is broadcast at once, with about six times its size in hashes and places of words.
+#: A larger benchmark is looked up in several passes; each is written before the next one starts.
+BLOCK_BYTES = 16 << 20
 
 
 class Windows(NamedTuple):
-    """All windows of some items, by their number of words."""
-
-    items: dict[int, dict[bytes, set[str]]]  #: ids of the items that hold a window, by its words joined with blanks
-    hashes: dict[int, np.ndarray]  #: sorted window hashes
+    """All windows of some items, as places in the text of the items."""
+
+    names: list[str | None]  #: id of each item
+    data: bytes  #: words of all items
+    start: np.ndarray  #: first byte of each word
+    end: np.ndarray  #: byte after each word
+    words: np.ndarray  #: hash of each word
+    item: np.ndarray  #: item of each word
+    hashes: dict[int, np.ndarray]  #: sorted window hashes, by number of words
+    first: dict[int, np.ndarray]  #: first word of each of these windows
+
+    def items_with(self, words: Words, k: int, n: int, window: np.uint64) -> np.ndarray:
+        """The items that hold the ``n`` words from word ``k`` on."""
+        first = self.first[n][slice(*(np.searchsorted(self.hashes[n], window, side) for side in ("left", "right")))]
+        first = first[np.all([self.words[first + j] == words.hashes[k + j] for j in range(n)], axis=0)]
+        if not len(first) or any(
+            self.data[self.start[first[0] + j] : self.end[first[0] + j]] != words.data[words.start[k + j] : words.end[k + j]] for j in range(n)
+        ):
+            return first[:0]
+        return np.unique(self.item[first])
 
 
 def chain_hashes(hashes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -42,19 +59,28 @@ def chain_hashes(hashes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int,
 
 def item_windows(items: list[tuple[str | None, str | None]], size: int) -> Windows:
     """Windows of ``size`` words; an item of fewer words, but not none, is one window."""
-    found: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-    hashes: dict[int, list[np.ndarray]] = defaultdict(list)
-    for item, text in items:
-        words = split_words([text.encode() if text else None])
-        count = len(words.start)
-        n = min(size, count)
-        if not n:
-            continue
-        names = [words.data[s:e] for s, e in zip(words.start, words.end, strict=True)]
-        for k in range(count - n + 1):
-            found[n][b" ".join(names[k : k + n])].update([item] if item is not None else [])
-        hashes[n] += [h for _, h in chain_hashes(words.hashes, [n])]
-    return Windows({n: dict(x) for n, x in found.items()}, {n: np.unique(np.concatenate(x)) for n, x in hashes.items()})
+    parts, texts, held, n_bytes = [], [], 0, 0
+    for number, (_, text) in enumerate(items, 1):
+        texts.append((text or "").encode())
+        held += len(texts[-1])
+        if held >= CHUNK_BYTES or number == len(items):
+            words = split_words(texts)
+            parts.append((words.data, words.start + n_bytes, words.end + n_bytes, words.hashes, np.diff(words.first)))
+            n_bytes += len(words.data)
+            texts, held = [], 0
+    if not parts:
+        return Windows([], b"", *(np.zeros(0, np.int32),) * 4, {}, {})
+    data, *columns = zip(*parts, strict=True)
+    start, end, hashes, count = map(np.concatenate, columns)
+    item = np.repeat(np.arange(len(items), dtype=np.int32), count)
+    before = np.cumsum(count) - count
+    window_hashes, first = {}, {}
+    lengths = np.unique(np.minimum(count, size))
+    for n, found in chain_hashes(hashes, lengths[lengths > 0].tolist()):
+        at = before[count == n] if n < size else np.flatnonzero(item[: len(found)] == item[n - 1 :])
+        order = np.argsort(found[at], kind="stable")
+        window_hashes[n], first[n] = found[at][order], at[order].astype(np.int32)
+    return Windows([name for name, _ in items], b"".join(data), start.astype(np.int32), end.astype(np.int32), hashes, item, window_hashes, first)
 
 
 def _mark(windows: Windows, texts: list[bytes | None], known: list[list[int] | None], items: list[list[str] | None]):
@@ -63,6 +89,7 @@ def _mark(windows: Windows, texts: list[bytes | None], known: list[list[int] | N
     owner = words.text_of_word()
     hit = np.zeros(len(words.start) + 1, dtype=np.int64)  # +1 where a run starts, -1 where it ends
     named = [set(x or ()) for x in items]
+    places: list[list[np.ndarray]] = [[] for _ in texts]  # numbers of the items found
     for text, runs in enumerate(known):
         for first, end in zip((runs or [])[::2], (runs or [])[1::2], strict=True):
             hit[words.first[text] + first] += 1
@@ -74,11 +101,14 @@ def _mark(windows: Windows, texts: list[bytes | None], known: list[list[int] | N
         maybe = np.flatnonzero(coarse[hashes >> np.uint64(44)])
         maybe = maybe[wanted[np.minimum(np.searchsorted(wanted, hashes[maybe]), len(wanted) - 1)] == hashes[maybe]]
         for k in maybe[owner[maybe] == owner[maybe + n - 1]]:
-            window = b" ".join([words.data[s:e] for s, e in zip(words.start[k : k + n], words.end[k : k + n], strict=True)])
-            if window in windows.items[n]:
+            found = windows.items_with(words, k, n, hashes[k])
+            if len(found):
                 hit[k] += 1
                 hit[k + n] -= 1
-                named[owner[k]] |= windows.items[n][window]
+                places[owner[k]].append(found)
+    for text, found in enumerate(places):
+        if found:
+            named[text].update(windows.names[i] for i in np.unique(np.concatenate(found)) if windows.names[i] is not None)
     inside = np.cumsum(hit[:-1]) > 0
     marked = np.zeros(len(texts), dtype=bool)
     marked[owner[inside]] = True
@@ -103,6 +133,7 @@ def find_benchmark_passages(
     * An empty benchmark marks nothing.
     """
     spark = docs.sparkSession
+    shared_root(spark)
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).head()[0] or 1) // BLOCK_BYTES)
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(text_col).alias("text"))
@@ -122,7 +153,11 @@ def find_benchmark_passages(
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct()
         windows = item_windows([tuple(x) for x in part.collect()], size)
-        marked = marked.mapInArrow(looked_up(spark.sparkContext.broadcast(windows)), marked.schema)
+        shared = spark.sparkContext.broadcast(windows)
+        marked = marked.mapInArrow(looked_up(shared), marked.schema)
+        if block < blocks - 1:
+            marked = marked.checkpoint()
+            shared.unpersist()
     n_hit = F.expr("aggregate(coalesce(hit_runs, array()), 0L, (a, x) -> x - a)")  # ends minus starts: the runs alternate
     return marked.select("doc", "n_words", "hit_runs", n_hit.alias("n_hit"), "items", "clean_text")
 

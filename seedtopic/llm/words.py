@@ -60,6 +60,20 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def _hash_each(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each word, wherever it stands; long texts are read in pieces to save memory."""
+    out, done = np.empty(len(start), dtype=np.uint64), 0
+    while done < len(start):
+        base = start[done]
+        stop = max(done + 1, int(np.searchsorted(end, base + 2 * CHUNK_BYTES, side="right")))
+        size, first, after = end[stop - 1] - base, start[done:stop] - base, end[done:stop] - base
+        sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum((data[base : base + size].astype(np.uint64) + np.uint64(1)) * powers(BASE, size), out=sums[1:])
+        out[done:stop] = (sums[after] - sums[first]) * powers(BASE_INVERSE, size)[first]
+        done = stop
+    return mix(out)
+
+
 def split_words(texts: list[bytes | None], in_word: np.ndarray = IN_WORD) -> Words:
     """Find and hash the words of some texts; a null has none.  ``in_word`` tells for each byte if words hold it."""
     joined = b"\n".join(t or b"" for t in texts) + b"\n"
@@ -67,11 +81,8 @@ def split_words(texts: list[bytes | None], in_word: np.ndarray = IN_WORD) -> Wor
     inside = in_word[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     start, end = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * powers(BASE_INVERSE, len(data))[start])
     offset = np.cumsum([0, *(len(t or b"") + 1 for t in texts)])
-    return Words(data.tobytes(), start, end, np.searchsorted(start, offset), hashes, offset[:-1])
+    return Words(data.tobytes(), start, end, np.searchsorted(start, offset), _hash_each(data, start, end), offset[:-1])
 
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
