@@ -33,6 +33,8 @@ GRAM_WORDS = 8
 GROUP_ROWS = 1 << 14
 #: Suffixes compared at once, besides the rest of a core.
 BATCH_ROWS = 1 << 15
+#: Cores with more than one in so many of the repeated suffixes are broadcast: fewer than this number.
+FREQUENT_CORES = 1 << 12
 
 
 def _sliding(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -93,6 +95,19 @@ def _suffix_starts(rows: DataFrame, least: int) -> DataFrame:
     return rows.select("doc", "own", "text").mapInArrow(find, "doc long, own long, at int, core long")
 
 
+def _with_partners(starts: DataFrame) -> DataFrame:
+    """The suffixes whose core another document has too, and the number of ``parts`` it is dealt to."""
+    cores = starts.groupBy("core").agg(F.min("own").alias("one"), F.max("own").alias("two"), F.count("*").alias("n"))
+    cores = cores.where("one <> two").select("core", "n").checkpoint()
+    least = (cores.agg(F.sum("n")).head()[0] or 0) / FREQUENT_CORES
+    frequent = cores.where(F.col("n") > least).select("core", F.col("n").alias("n_frequent"))
+    # suffixes with a frequent core are known already and go to any task of the second join
+    key = F.when(F.col("n_frequent").isNull(), F.col("core")).otherwise(F.xxhash64("doc", "at"))
+    found = starts.join(F.broadcast(frequent), "core", "left").select("doc", "at", "n_frequent", key.alias("core")).join(cores, "core", "left")
+    n = F.coalesce("n_frequent", "n")
+    return found.where(n.isNotNull()).select("doc", "at", F.ceil(n / GROUP_ROWS).cast("int").alias("parts"))
+
+
 def _binary(rows: np.ndarray) -> pa.Array:
     """Each row of a matrix as bytes."""
     ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1] * rows.itemsize)
@@ -252,9 +267,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("own"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc"))
     rows = rows.where("text is not null")
     starts = _suffix_starts(rows, least)
-    cores = starts.groupBy("core").agg(F.min("own").alias("one"), F.max("own").alias("two"), F.count("*").alias("n")).where("one <> two")
-    cores = cores.select("core", F.ceil(F.col("n") / GROUP_ROWS).cast("int").alias("parts"))
-    found = _matches(_suffixes(rows, starts.join(cores, "core").select("doc", "at", "parts"), least), least).checkpoint()
+    found = _matches(_suffixes(rows, _with_partners(starts), least), least).checkpoint()
     matches = found.where("run is null").select("id", "start", "end", "other").unionByName(_matches_of_other_tasks(found.where("run is not null")))
     own = Window.partitionBy("id").orderBy("start", "end")
     new = F.col("start") > F.coalesce(F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))

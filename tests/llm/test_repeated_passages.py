@@ -34,10 +34,11 @@ def brute_force(rows, least=50):
     return found
 
 
-@pytest.mark.parametrize("group_rows", [1 << 14, 4])
-def test_same_passages_as_a_plain_search(table, monkeypatch, group_rows):
+@pytest.mark.parametrize(("group_rows", "frequent"), [(1 << 14, 1 << 12), (4, 20)])
+def test_same_passages_as_a_plain_search(table, monkeypatch, group_rows, frequent):
     """The result is the same if frequent passages are dealt to several tasks."""
     monkeypatch.setattr(module, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(module, "FREQUENT_CORES", frequent)
     shared = [unique_prose(10_000 + k, n) for k, n in enumerate((49, 50, 51, 60, 75, 120, 400))]
     rows = [(k, unique_prose(k, 20 + 9 * (k % 50))) for k in range(150)]
     for k in range(90):
