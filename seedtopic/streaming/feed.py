@@ -3,10 +3,10 @@
 The feed arrives as files of ``(feed_file, line_no, line, arrived_at)`` rows in a
 landing folder.  ``start_ingest`` parses each line with the batch parser, sends
 rejected lines to a quarantine table and keeps the first delivery of every
-accepted line: rows are grouped by a SHA-256 of the trimmed line and a stateful
-step emits a line only the first time its key is seen, choosing the earliest
-``(arrived_at, feed_file, line_no)`` within a micro-batch.  The state lives in
-the checkpoint, so a restart recognises repeats delivered before the stop.
+accepted line, recognised by a SHA-256 of the trimmed line: of equal lines in a
+micro-batch the earliest by ``(arrived_at, feed_file, line_no)`` stays, and Spark's
+streaming de-duplication drops it if an earlier micro-batch had it.  That state lives
+in the checkpoint, so a restart recognises repeats delivered before the stop.
 
 Downstream streams (scoring, hourly volume, vocabulary counts) read the typed
 comment table as a file stream, so each keeps its own checkpoint and can be
@@ -19,12 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from seedtopic import workspace
 from seedtopic.operators import corpus as cp
@@ -52,6 +52,8 @@ TYPED_SCHEMA = T.StructType(
     ]
 )
 _ORDER = ["arrived_at", "feed_file", "line_no"]
+#: Groups of keys whose equal lines are compared together; one group is one call, whatever number of lines it has.
+KEY_GROUPS = 1024
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -70,20 +72,21 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def _first_delivery_fn(order: list[str], columns: list[str]):
-    """Build the stateful step as a closure, so executors need only pandas."""
+def _earliest_of_each(order: list[str]):
+    """Build the step as a closure, so executors need only Arrow."""
 
-    def first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        state.update((True,))
-        yield rows.sort_values(order, kind="mergesort").head(1)[columns]
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if kept is None else pa.concat_tables([kept, rows])
+            rows = rows.sort_by([(c, "ascending") for c in ["_key", *order]])
+            keys = rows["_key"].combine_chunks()
+            kept = rows.filter(pa.concat_arrays([pa.array([True]), pc.not_equal(keys[1:], keys[:-1])])) if len(keys) else rows
+        if kept is not None:
+            yield from kept.to_batches()
 
-    return first_delivery
+    return earliest
 
 
 def first_deliveries(parsed: DataFrame) -> DataFrame:
@@ -96,13 +99,9 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
         "arrived_at",
         *fp.typed_fields(F.col("_obj")),
     )
-    return typed.groupBy("_key").applyInPandasWithState(
-        _first_delivery_fn(_ORDER, [f.name for f in TYPED_SCHEMA.fields]),
-        outputStructType=TYPED_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    keyed = T.StructType([T.StructField("_key", T.StringType()), *TYPED_SCHEMA.fields])
+    groups = typed.groupBy(F.pmod(F.xxhash64("_key"), F.lit(KEY_GROUPS)))
+    return groups.applyInArrow(_earliest_of_each(_ORDER), keyed).dropDuplicates(["_key"]).drop("_key")
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
