@@ -15,8 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +29,14 @@ LISTED_WORDS = 4096
 
 #: Tasks that train at the same time: one for each so many tokens, and so many at least.
 TASK_TOKENS, LEAST_TASKS = 250_000, 2
+#: A task also has at least so many tokens for each word of the vocabulary, since it may send a change of every word.
+TOKENS_PER_WORD = 20
+#: Vectors whose changes are sent and averaged together.
+BLOCK = 1024
 
 ENCODED_SCHEMA = "words array<int>"
-CHANGES_SCHEMA = "word int, n double, change array<float>, learned array<float>"
+CHANGES_SCHEMA = "block int, word array<int>, n array<double>, change array<float>, learned array<float>"
+CHANGES_COLUMNS = ["block", "word", "n", "change", "learned"]
 
 
 def vocabulary(tokens: DataFrame, col: str, min_count: int) -> DataFrame:
@@ -42,6 +45,13 @@ def vocabulary(tokens: DataFrame, col: str, min_count: int) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
+def sums_of_runs(first: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums of neighbouring rows; ``first`` tells where a new sum starts.  For short runs much faster than ``add.reduceat``."""
+    width = values.shape[1]
+    cells = ((np.cumsum(first) - 1) * width)[:, None] + np.arange(width)
+    return np.bincount(cells.ravel(), values.ravel()).astype(np.float32).reshape(-1, width)
+
+
 class Vectors:
     """Vectors of the words (first half of the rows) and of the words as neighbours (second half)."""
 
@@ -60,10 +70,12 @@ class Vectors:
     def add(self, rows: np.ndarray, gradients: np.ndarray, step: float) -> None:
         order = np.argsort(rows, kind="stable")
         rows = rows[order]
-        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        rows, sums = rows[starts], np.add.reduceat(gradients[order], starts, axis=0)
-        self.learned[rows] += (sums * sums).mean(axis=1)
-        self.values[rows] += step * sums / np.sqrt(self.learned[rows] + 1e-8)[:, None]
+        first = np.append(True, rows[1:] != rows[:-1])
+        self.add_distinct(rows[first], sums_of_runs(first, gradients.take(order, axis=0)), step)
+
+    def add_distinct(self, rows: np.ndarray, sums: np.ndarray, step: float) -> None:
+        self.learned[rows] += np.einsum("ij,ij->i", sums, sums) / np.float32(sums.shape[1])
+        self.values[rows] = self.values.take(rows, axis=0) + sums * (step / np.sqrt(self.learned[rows] + 1e-8))[:, None]
 
 
 def neighbour_pairs(words: np.ndarray, sentence: np.ndarray, reach: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,13 +103,43 @@ def train_on(vectors: Vectors, sentences: list[np.ndarray], often: np.ndarray, w
         word, near = neighbour_pairs(words, sentence, reach, np.arange(start, min(start + LISTED_WORDS, len(words))))
         for k in range(0, len(word), PAIRS):
             one, other = word[k : k + PAIRS], near[k : k + PAIRS] + n_words
+            order = np.argsort(one, kind="stable")
+            one, other = one[order], other[order]
+            first = np.append(True, one[1:] != one[:-1])
+            starts = np.flatnonzero(first)
+            times = np.diff(np.append(starts, len(one)))
             drawn = np.searchsorted(often, draw.random(DRAWN)) + n_words
-            v, u, w = vectors.values[one], vectors.values[other], vectors.values[drawn]
-            true = 1 / (1 + np.exp(np.clip((v * u).sum(axis=1), -8, 8)))
-            false = -DRAWN_WEIGHT / DRAWN / (1 + np.exp(-np.clip(v @ w.T, -8, 8)))
-            change = true[:, None] * u + false @ w
-            vectors.add(np.concatenate([other, drawn]), np.concatenate([true[:, None] * v, false.T @ v]), step)
-            vectors.add(one, change, step)
+            # the drawn words are the same for all pairs of a word, so they are compared with it once
+            centre, u, w = (vectors.values.take(rows, axis=0) for rows in (one[starts], other, drawn))
+            v = np.repeat(centre, times, axis=0)
+            true = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", v, u), -8, 8)))
+            false = times[:, None].astype(np.float32) * (-DRAWN_WEIGHT / DRAWN) / (1 + np.exp(-np.clip(centre @ w.T, -8, 8)))
+            change = sums_of_runs(first, true[:, None] * u) + false @ w
+            vectors.add(np.concatenate([other, drawn]), np.concatenate([true[:, None] * v, false.T @ centre]), step)
+            vectors.add_distinct(one[starts], change, step)
+
+
+def changes_in_blocks(before: Vectors, after: Vectors, seen: np.ndarray) -> pa.RecordBatch:
+    """What a task changed, one row for each block of vectors; ``seen``: how often it saw each word."""
+    changed = np.flatnonzero(after.learned != before.learned)
+    blocks, starts = np.unique(changed // BLOCK, return_index=True)
+    ends = np.append(starts, len(changed)).astype(np.int32)
+    width = after.values.shape[1]
+    lists = [changed.astype(np.int32), np.tile(seen, 2)[changed] + 1.0, (after.values[changed] - before.values[changed]).ravel(), after.learned[changed] - before.learned[changed]]
+    columns = [pa.ListArray.from_arrays(ends * (width if k == 2 else 1), values) for k, values in enumerate(lists)]
+    return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), *columns], CHANGES_COLUMNS)
+
+
+def average_changes(changes: pa.Table) -> pa.Table:
+    """The changes of one block by all tasks as one row: averages by how often a task saw the word, and sums of ``learned``."""
+    word, n, change, learned = (np.concatenate([c.flatten().to_numpy() for c in changes[name].chunks]) for name in CHANGES_COLUMNS[1:])
+    words, place = np.unique(word, return_inverse=True)
+    order = np.argsort(place, kind="stable")
+    starts = np.searchsorted(place[order], np.arange(len(words)))
+    total = np.add.reduceat(n[order], starts)
+    sums = np.add.reduceat((change.reshape(len(word), -1) * n[:, None])[order], starts, axis=0)
+    values = [words, total, (sums / total[:, None]).ravel().astype(np.float32), np.add.reduceat(learned[order], starts)]
+    return pa.table([changes["block"][:1].combine_chunks(), *(pa.array([v]) for v in values)], CHANGES_COLUMNS)
 
 
 def dealt_sentences(tokens: DataFrame, col: str, words: list[str], slices: int) -> DataFrame:
@@ -125,6 +167,11 @@ def dealt_sentences(tokens: DataFrame, col: str, words: list[str], slices: int)
     return counted.select("words", F.pmod(F.col("first") + F.col("k"), F.lit(slices)).cast("int").alias("slice"), times.cast("int").alias("times"))
 
 
+def training_tasks(n_tokens: int, n_words: int) -> int:
+    """How many tasks train at the same time; all their changes together grow no faster than the text."""
+    return max(LEAST_TASKS, -(-n_tokens // max(TASK_TOKENS, TOKENS_PER_WORD * n_words)))
+
+
 def train_word_vectors(
     tokens: DataFrame, col: str, dim: int = 50, min_count: int = 5, window: int = 5, partitions: int | None = None, rounds: int = 4, step: float = 0.4, seed: int = 42
 ) -> DataFrame:
@@ -140,7 +187,7 @@ def train_word_vectors(
     known = vocabulary(tokens, col, min_count).orderBy(F.col("n").desc(), "word").toArrow()
     words = known["word"].to_pylist()
     vectors = Vectors.new(len(words), dim, seed)
-    partitions = partitions or max(LEAST_TASKS, -(-sum(known["n"].to_pylist()) // TASK_TOKENS))
+    partitions = partitions or training_tasks(sum(known["n"].to_pylist()), len(words))
     often = np.cumsum(known["n"].to_numpy() ** 0.75)
     often /= often[-1] if len(words) else 1
     sentences = dealt_sentences(tokens, col, words, partitions * rounds).checkpoint()
@@ -158,20 +205,14 @@ def train_word_vectors(
                     draw = draw or np.random.default_rng([seed, batch.column("slice")[0].as_py()])
                     seen += np.bincount(np.concatenate(rows), minlength=len(seen))
                     train_on(after, rows, often, window, step * (1 - number / rounds), draw)
-            changed = np.flatnonzero(after.learned != before.learned)
-            change, learned = after.values[changed] - before.values[changed], after.learned[changed] - before.learned[changed]
-            lists = [pa.ListArray.from_arrays(np.arange(len(changed) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (change, learned[:, None])]
-            columns = [pa.array(changed, pa.int32()), pa.array(np.tile(seen, 2)[changed] + 1.0), *lists]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "change", "learned"])
-
-        changes = part.mapInArrow(train, CHANGES_SCHEMA).groupBy("word").agg(
-            vector_to_array(Summarizer.mean(array_to_vector("change"), F.col("n")), "float32").alias("change"), F.sum(F.col("learned")[0]).alias("learned")
-        )
-        merged = changes.toArrow().combine_chunks()
-        rows = merged["word"].to_numpy()
+            yield changes_in_blocks(before, after, seen)
+
+        merged = part.mapInArrow(train, CHANGES_SCHEMA).groupBy("block").applyInArrow(average_changes, CHANGES_SCHEMA).toArrow()
         vectors = vectors.copy()
-        vectors.values[rows] += merged["change"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
-        vectors.learned[rows] += merged["learned"].to_numpy().astype(np.float32)
+        for block in merged.to_batches():
+            rows = block["word"].flatten().to_numpy()
+            vectors.values[rows] += block["change"].flatten().to_numpy().reshape(-1, dim)
+            vectors.learned[rows] += block["learned"].flatten().to_numpy()
         shared.destroy()
     values = vectors.values[: len(words)]
     # what all words have in common tells none of them apart

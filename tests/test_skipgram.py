@@ -1,6 +1,8 @@
 """Training word vectors in many tasks."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +55,24 @@ def test_neighbour_pairs():
 @pytest.mark.parametrize("rows", [[], [(None,)], [(["rare", "words"],)]])
 def test_no_frequent_words(spark, rows):
     assert sg.train_word_vectors(spark.createDataFrame(rows, "tokens array<string>"), "tokens").collect() == []
+
+
+def test_changes_sent_grow_no_faster_than_the_text():
+    for n_tokens, n_words in ((10**6, 3_000), (10**7, 18_000), (10**8, 110_000), (10**9, 10**6)):
+        assert sg.training_tasks(n_tokens, n_words) * n_words <= n_tokens / sg.TOKENS_PER_WORD + n_words
+
+
+def test_changes_are_averaged_by_how_often_a_task_saw_the_word():
+    before = sg.Vectors.new(1500, 2, 1)
+    tasks = []
+    for seen, change in ((3, 1.0), (0, 5.0)):
+        after = before.copy()
+        after.values[[7, 2000]] += change
+        after.learned[[7, 2000]] += change
+        tasks.append(sg.changes_in_blocks(before, after, np.full(1500, seen)))
+    blocks = pa.Table.from_batches(tasks)
+    assert blocks.num_rows == 4
+    for block, word in ((0, 7), (1, 2000)):
+        found = sg.average_changes(blocks.filter(pc.equal(blocks["block"], block))).to_pylist()[0]
+        assert (found["word"], found["learned"]) == ([word], [6.0])
+        assert np.allclose(found["change"], (4 * 1.0 + 1 * 5.0) / 5)
