@@ -18,6 +18,7 @@ latest attempt of every micro-batch, so a replayed micro-batch never doubles.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -54,6 +55,9 @@ TYPED_SCHEMA = T.StructType(
 _ORDER = ["arrived_at", "feed_file", "line_no"]
 #: Groups of keys whose equal lines are compared together; one group is one call, whatever number of lines it has.
 KEY_GROUPS = 1024
+#: Partitions of a stream's rows and state.  Each stores its state in every micro-batch, which takes a third of a
+#: second however few rows it has.  A stream keeps the number that it first started with.
+STATE_PARTITIONS = 24
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -64,12 +68,27 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int = STATE_PARTITIONS) -> Iterator[None]:
+    """Streams that start inside deal their rows and state into ``n`` partitions; they copy the setting when they start."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, n)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of feed rows, oldest files first."""
+    """The landing folder as a stream of feed rows, oldest files first.
+
+    The lines are dealt to all tasks, since only one task can read a file of a single row group.
+    """
     reader = spark.readStream.schema(tables.COMMENT_FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing_dir).repartition(STATE_PARTITIONS)
 
 
 def _earliest_of_each(order: list[str]):
@@ -128,23 +147,24 @@ def start_ingest(
     use_rocksdb_state(spark)
     parsed = fp.parse_lines(read_feed_stream(spark, landing_dir, files_per_trigger))
     bad = parsed.where(F.col("reason").isNotNull()).select("feed_file", "line_no", "reason", "line")
-    q1 = _trigger(
-        bad.writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantine")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .outputMode("append"),
-        available_now,
-        interval,
-    ).start()
-    q2 = _trigger(
-        first_deliveries(parsed)
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/comments")
-        .option("checkpointLocation", f"{checkpoint_dir}/comments")
-        .outputMode("append"),
-        available_now,
-        interval,
-    ).start()
+    with state_partitions(spark):
+        q1 = _trigger(
+            bad.writeStream.format("parquet")
+            .option("path", f"{out_dir}/quarantine")
+            .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+            .outputMode("append"),
+            available_now,
+            interval,
+        ).start()
+        q2 = _trigger(
+            first_deliveries(parsed)
+            .writeStream.format("parquet")
+            .option("path", f"{out_dir}/comments")
+            .option("checkpointLocation", f"{checkpoint_dir}/comments")
+            .outputMode("append"),
+            available_now,
+            interval,
+        ).start()
     return [q1, q2]
 
 
@@ -192,13 +212,14 @@ def start_running_counts(
     """Write the rows a running aggregate changed in each micro-batch to a folder
     of their own; a replayed micro-batch writes a new attempt, and readers use
     only the latest attempt of each micro-batch, so counts never double."""
-    return _trigger(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_write_batch(table_dir))
-        .option("checkpointLocation", checkpoint_dir),
-        available_now,
-        interval,
-    ).start()
+    with state_partitions(counts.sparkSession):
+        return _trigger(
+            counts.writeStream.outputMode("update")
+            .foreachBatch(_write_batch(table_dir))
+            .option("checkpointLocation", checkpoint_dir),
+            available_now,
+            interval,
+        ).start()
 
 
 def hourly_volume(typed: DataFrame) -> DataFrame:

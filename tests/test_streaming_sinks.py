@@ -35,6 +35,8 @@ def test_first_delivery_of_each_line_stays(spark, tmp_path):
     progress = arrive([("b", 1, line("x"), 3), ("b", 2, line("x") + " ", 2), ("a", 9, line("x"), 2), ("a", 3, line("y"), 4), ("a", 4, "no comment", 1)])
     # Spark's own de-duplication, as one Python call for each line is too slow for a large feed
     assert [state.operatorName for state in progress.stateOperators] == ["dedupe"]
+    # each partition stores its state in every micro-batch, so the session's number, meant for batch jobs, is too slow
+    assert progress.stateOperators[0].numShufflePartitions == sf.STATE_PARTITIONS
     arrive([("0", 1, line("x"), 1), ("c", 1, line("z"), 5), ("c", 2, line("z"), 5)])
     found = spark.read.parquet(f"{out}/comments").select("feed_file", "line_no", "comment_id").collect()
     assert sorted(map(tuple, found)) == [("a", 3, "y"), ("a", 9, "x"), ("c", 1, "z")]
