@@ -24,6 +24,8 @@ from seedtopic.operators.corpus import explode_elements
 PAIRS = 256
 #: Words drawn for each group of pairs, and how much they count in all, as in 5 drawn words for each pair.
 DRAWN, DRAWN_WEIGHT = 64, 5
+#: Margins beyond this, either way, change no more than this one.
+LEAST_MARGIN = np.float32(-8)
 #: Words whose neighbours are listed at once.
 LISTED_WORDS = 4096
 
@@ -45,13 +47,6 @@ def vocabulary(tokens: DataFrame, col: str, min_count: int) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
-def sums_of_runs(first: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sums of neighbouring rows; ``first`` tells where a new sum starts.  For short runs much faster than ``add.reduceat``."""
-    width = values.shape[1]
-    cells = ((np.cumsum(first) - 1) * width)[:, None] + np.arange(width)
-    return np.bincount(cells.ravel(), values.ravel()).astype(np.float32).reshape(-1, width)
-
-
 class Vectors:
     """Vectors of the words (first half of the rows) and of the words as neighbours (second half)."""
 
@@ -67,15 +62,13 @@ class Vectors:
     def copy(self) -> Vectors:
         return Vectors(self.values.copy(), self.learned.copy())
 
-    def add(self, rows: np.ndarray, gradients: np.ndarray, step: float) -> None:
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        first = np.append(True, rows[1:] != rows[:-1])
-        self.add_distinct(rows[first], sums_of_runs(first, gradients.take(order, axis=0)), step)
-
-    def add_distinct(self, rows: np.ndarray, sums: np.ndarray, step: float) -> None:
-        self.learned[rows] += np.einsum("ij,ij->i", sums, sums) / np.float32(sums.shape[1])
-        self.values[rows] = self.values.take(rows, axis=0) + sums * (step / np.sqrt(self.learned[rows] + 1e-8))[:, None]
+    def change(self, rows: np.ndarray, values: np.ndarray, gradients: np.ndarray, step: float) -> None:
+        """Move distinct ``rows``, which have these ``values``, along their gradients."""
+        learned = self.learned[rows] + np.einsum("ij,ij->i", gradients, gradients) / np.float32(gradients.shape[1])
+        self.learned[rows] = learned
+        gradients *= (step / np.sqrt(learned + 1e-8))[:, None]
+        gradients += values
+        self.values[rows] = gradients
 
 
 def neighbour_pairs(words: np.ndarray, sentence: np.ndarray, reach: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,29 +87,48 @@ def neighbour_pairs(words: np.ndarray, sentence: np.ndarray, reach: np.ndarray,
 
 
 def train_on(vectors: Vectors, sentences: list[np.ndarray], often: np.ndarray, window: int, step: float, draw: np.random.Generator) -> None:
-    """Change ``vectors`` so that each word predicts its neighbours better than words drawn by ``often``."""
+    """Change ``vectors`` so that each word predicts its neighbours better than words drawn by ``often``.
+
+    Pairs that change the vectors together share most of their words.  So each such group
+    becomes one small matrix, which tells how often each word meets each neighbour.
+    """
     n_words = len(often)
     words = np.concatenate(sentences)
     sentence = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
     reach = draw.integers(1, window + 1, len(words))
     for start in range(0, len(words), LISTED_WORDS):
         word, near = neighbour_pairs(words, sentence, reach, np.arange(start, min(start + LISTED_WORDS, len(words))))
-        for k in range(0, len(word), PAIRS):
-            one, other = word[k : k + PAIRS], near[k : k + PAIRS] + n_words
-            order = np.argsort(one, kind="stable")
-            one, other = one[order], other[order]
-            first = np.append(True, one[1:] != one[:-1])
-            starts = np.flatnonzero(first)
-            times = np.diff(np.append(starts, len(one)))
-            drawn = np.searchsorted(often, draw.random(DRAWN)) + n_words
-            # the drawn words are the same for all pairs of a word, so they are compared with it once
-            centre, u, w = (vectors.values.take(rows, axis=0) for rows in (one[starts], other, drawn))
-            v = np.repeat(centre, times, axis=0)
-            true = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", v, u), -8, 8)))
-            false = times[:, None].astype(np.float32) * (-DRAWN_WEIGHT / DRAWN) / (1 + np.exp(-np.clip(centre @ w.T, -8, 8)))
-            change = sums_of_runs(first, true[:, None] * u) + false @ w
-            vectors.add(np.concatenate([other, drawn]), np.concatenate([true[:, None] * v, false.T @ centre]), step)
-            vectors.add_distinct(one[starts], change, step)
+        n_pairs, n_groups = len(word), -(-len(word) // PAIRS)
+        drawn = np.searchsorted(often, draw.random(n_groups * DRAWN))
+        group, drawing = np.arange(n_pairs) // PAIRS, np.arange(n_groups).repeat(DRAWN)
+        keys = np.concatenate([2 * group * n_words + word, (2 * group + 1) * n_words + near, (2 * drawing + 1) * n_words + drawn])
+        rows, place = np.unique(keys, return_inverse=True)
+        # each group has its words first, then its neighbours and drawn words
+        edges = np.searchsorted(rows, np.arange(2 * n_groups + 1) * n_words)
+        rows %= 2 * n_words
+        width = np.diff(edges)[1::2]
+        cell = (place[:n_pairs] - edges[2 * group]) * width[group] + place[n_pairs : 2 * n_pairs] - edges[2 * group + 1]
+        drawn_at = place[2 * n_pairs :] - edges[2 * drawing + 1]
+        edges = edges.tolist()
+        for k in range(n_groups):
+            first, middle, last = edges[2 * k : 2 * k + 3]
+            n, shape = middle - first, (middle - first, last - middle)
+            met = np.bincount(cell[k * PAIRS : (k + 1) * PAIRS], minlength=shape[0] * shape[1]).reshape(shape).astype(np.float32)
+            against = np.bincount(drawn_at[k * DRAWN : (k + 1) * DRAWN], minlength=shape[1]) * (DRAWN_WEIGHT / DRAWN)
+            values = vectors.values.take(rows[first:last], axis=0)
+            # becomes 1 / the probability that two words are neighbours
+            inverse = values[:n] @ values[n:].T
+            np.clip(inverse, LEAST_MARGIN, -LEAST_MARGIN, out=inverse)
+            np.exp(-inverse, out=inverse)
+            inverse += 1
+            error = met.sum(axis=1)[:, None] * against.astype(np.float32)
+            error += met
+            error /= inverse
+            np.subtract(met, error, out=error)
+            gradients = np.empty_like(values)
+            np.matmul(error, values[n:], out=gradients[:n])
+            np.matmul(error.T, values[:n], out=gradients[n:])
+            vectors.change(rows[first:last], values, gradients, step)
 
 
 def changes_in_blocks(before: Vectors, after: Vectors, seen: np.ndarray) -> pa.RecordBatch:

@@ -52,6 +52,36 @@ def test_neighbour_pairs():
     assert pairs == sorted(expected)
 
 
+def test_training_step_equals_a_loop_over_pairs(monkeypatch):
+    """Each group of pairs looks every vector up once and changes it once."""
+    draw, changed = np.random.default_rng(5), []
+    sentences = [draw.integers(0, 30, n) for n in (40, 1, 2, 60, 25)]
+    often = np.cumsum(np.full(30, 1 / 30))
+    found, expected = sg.Vectors.new(30, 6, 1), sg.Vectors.new(30, 6, 1)
+    change = sg.Vectors.change
+    monkeypatch.setattr(sg.Vectors, "change", lambda self, rows, *rest: (changed.append(rows.copy()), change(self, rows, *rest)))
+    sg.train_on(found, sentences, often, 3, 0.4, np.random.default_rng(9))
+
+    draw, words = np.random.default_rng(9), np.concatenate(sentences)
+    sentence = np.repeat(np.arange(5), [len(s) for s in sentences])
+    word, near = sg.neighbour_pairs(words, sentence, draw.integers(1, 4, len(words)), np.arange(len(words)))
+    groups = range(0, len(word), sg.PAIRS)
+    drawn = np.searchsorted(often, draw.random(len(groups) * sg.DRAWN)).reshape(-1, sg.DRAWN)
+    for k, start in enumerate(groups):
+        gradients = np.zeros_like(expected.values)
+        for a, b in zip(word[start : start + sg.PAIRS], near[start : start + sg.PAIRS]):
+            for other, true, weight in [(b, 1, 1), *((d, 0, sg.DRAWN_WEIGHT / sg.DRAWN) for d in drawn[k])]:
+                v, u = expected.values[a], expected.values[30 + other]
+                error = weight * (true - 1 / (1 + np.exp(-np.clip(v @ u, -8, 8))))
+                gradients[a] += error * u
+                gradients[30 + other] += error * v
+        expected.learned += (gradients**2).mean(axis=1)
+        expected.values += gradients * (0.4 / np.sqrt(expected.learned + 1e-8))[:, None]
+    assert len(groups) > 1 and len(changed) == len(groups)
+    assert all(len(set(rows.tolist())) == len(rows) for rows in changed)
+    assert np.allclose(found.values, expected.values, atol=1e-4)
+
+
 @pytest.mark.parametrize("rows", [[], [(None,)], [(["rare", "words"],)]])
 def test_no_frequent_words(spark, rows):
     assert sg.train_word_vectors(spark.createDataFrame(rows, "tokens array<string>"), "tokens").collect() == []
