@@ -62,3 +62,26 @@ def test_probabilities_add_up(table):
 def test_no_training_and_no_rows(table):
     assert [r.base_score for r in score_texts(table([(1, "some words")]), table([])).collect()] == [0]
     assert score_texts(table([]), table([(1, "a")])).count() == 0
+
+
+def test_the_word_before_tells_the_next_one(table):
+    """Made-up texts of 300 pairs of words; words of other pairs are as frequent, but don't follow each other."""
+    draw = random.Random(5)
+
+    def text(shift):
+        return " ".join(f"first{k}x second{(k + shift) % 300}x" for k in (draw.randrange(300) for _ in range(50)))
+
+    training = table([(k, text(0)) for k in range(200)])
+    found = {r.doc_id: r.score / r.n_tokens for r in score_texts(table([(k, text(k % 2)) for k in range(40)]), training).collect()}
+    assert min(s for k, s in found.items() if k % 2 == 0) > max(s for k, s in found.items() if k % 2) + 0.5
+
+
+def test_chances_after_a_word_add_up():
+    share = np.array([0.5, 0.2, 0.2, 0.1])
+    group = np.uint64(7 << language_model.WORD_BITS)
+    seen = np.array([0, 0, 0, 2, 5 << language_model.WORD_BITS, 9 << language_model.WORD_BITS], np.uint64)
+    counts = language_model.PairCounts.of(np.where(seen < 4, seen + group, seen))
+    chances = counts.chance(np.arange(4, dtype=np.uint64) + group, share)
+    assert chances == pytest.approx([(3 - 0.75 + 1.5 * 0.5) / 4, 1.5 * 0.2 / 4, (1 - 0.75 + 1.5 * 0.2) / 4, 1.5 * 0.1 / 4])
+    assert chances.sum() == pytest.approx(1)
+    assert counts.chance(np.arange(4, dtype=np.uint64) + np.uint64(8 << language_model.WORD_BITS), share) == pytest.approx(share)
